@@ -73,3 +73,46 @@ def quantile_tiles(df: DataFrame, order: Sequence[Column], tiles: int, col: str)
     """Equal-count tiles over the whole table without a single-partition window."""
     seq = assign_sequence(df, order, "_pos", total_col="_total")
     return seq.withColumn(col, tile_of(F.col("_pos"), F.col("_total"), tiles)).drop("_pos", "_total")
+
+
+def _ranged(df: DataFrame, order_col: str, partitions: int | None) -> DataFrame:
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, order_col).withColumn("_pid", F.spark_partition_id())
+
+
+def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], totals: bool = False,
+                   partitions: int | None = None) -> DataFrame:
+    """Cumulative sums ``<c>_cum`` in ``order_col`` order over the whole table
+    (``order_col`` distinct), plus ``<c>_total`` on request.
+
+    Rows are range-partitioned; each partition sums locally and adds the total
+    of the partitions before it, read from a one-row-per-partition table.
+    """
+    r = _ranged(df, order_col, partitions)
+    w = Window.partitionBy("_pid").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    r = r.withColumns({f"_{c}_local": F.sum(c).over(w) for c in sum_cols})
+    per = r.groupBy("_pid").agg(*[F.sum(c).alias(f"_{c}_part") for c in sum_cols])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy(F.lit(0))
+    per = per.select("_pid", *[F.coalesce(F.sum(f"_{c}_part").over(before), F.lit(0)).alias(f"_{c}_off")
+                               for c in sum_cols],
+                     *[F.sum(f"_{c}_part").over(everything).alias(f"{c}_total") for c in sum_cols])
+    # One row per partition: a bounded table, safe to broadcast.
+    out = r.join(F.broadcast(per), "_pid")
+    out = out.withColumns({f"{c}_cum": F.col(f"_{c}_local") + F.col(f"_{c}_off") for c in sum_cols})
+    drop = ["_pid"] + [f"_{c}_local" for c in sum_cols] + [f"_{c}_off" for c in sum_cols]
+    if not totals:
+        drop += [f"{c}_total" for c in sum_cols]
+    return out.drop(*drop)
+
+
+def next_value(df: DataFrame, order_col: str, partitions: int | None = None) -> DataFrame:
+    """Add ``<order_col>_next``: the next greater value over the whole table
+    (``order_col`` distinct), null for the greatest."""
+    r = _ranged(df, order_col, partitions)
+    r = r.withColumn("_lead", F.lead(order_col).over(Window.partitionBy("_pid").orderBy(order_col)))
+    mins = r.groupBy("_pid").agg(F.min(order_col).alias("_min"))
+    mins = mins.select("_pid", F.min("_min").over(
+        Window.orderBy("_pid").rowsBetween(1, Window.unboundedFollowing)).alias("_next_min"))
+    out = r.join(F.broadcast(mins), "_pid")
+    return out.withColumn(f"{order_col}_next", F.coalesce("_lead", "_next_min")).drop("_pid", "_lead", "_next_min")
