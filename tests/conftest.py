@@ -97,3 +97,12 @@ def assert_same_rows(spark_df, base_dir: str, sql: str, digits: int = 6):
     assert len(got) == len(exp), (len(got), len(exp))
     for g, e in zip(got, exp):
         assert g == e, (g, e)
+
+
+def pytest_collection_modifyitems(config, items):
+    if os.environ.get("RUN_SLOW") == "1":
+        return
+    skip = pytest.mark.skip(reason="slow; set RUN_SLOW=1")
+    for item in items:
+        if "slow" in item.keywords:
+            item.add_marker(skip)
