@@ -7,7 +7,6 @@ declared schemas serve stream reads, which may not infer.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 TABLES = (
     "provinces", "shoppers", "products", "order_log", "payments", "behavior_log",
@@ -46,16 +45,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def schema_of(name: str) -> T.StructType:
-    return T._parse_datatype_string(SCHEMAS[name])
-
-
-def stream_table(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Incremental read of a folder of Parquet files with the table's declared schema."""
+def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None,
+                 file_glob: str | None = None) -> DataFrame:
+    """Incremental read of a folder of Parquet files with the table's declared
+    schema; new files are picked up as they land.  ``file_glob`` limits the
+    files read (for example ``"behavior_log*.parquet"``)."""
     reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(path)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.load(folder)
 
 
 class Tables:
