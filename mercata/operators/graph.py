@@ -204,3 +204,24 @@ def rank_neighbors(pairs: DataFrame, key: str, other: str, score: str, n: int) -
     w = Window.partitionBy(key).orderBy(F.col(score).desc(), F.col(other).asc())
     return pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n) \
         .withColumn("rank", F.col("rank").cast("int"))
+
+
+def entity_profile(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    """Neighbours of each vertex in ``ids(id)`` by edge type and direction:
+    ``edges(src, dst, type)``; returns ``(id, type, direction, neighbours)``."""
+    out = edges.select(F.col("src").alias("id"), "type", F.lit("out").alias("direction"), F.col("dst").alias("n"))
+    inc = edges.select(F.col("dst").alias("id"), "type", F.lit("in").alias("direction"), F.col("src").alias("n"))
+    both = out.unionByName(inc).join(ids.select("id").distinct(), "id", "left_semi")
+    return both.groupBy("id", "type", "direction").agg(F.sort_array(F.collect_set("n")).alias("neighbours"))
+
+
+def typed_paths(edges: DataFrame, edge_types: list[str]) -> DataFrame:
+    """Paths that follow a fixed chain of edge types, one join per hop.
+    Returns ``(path array)`` of vertex ids."""
+    first = edges.filter(F.col("type") == edge_types[0]).select(F.array("src", "dst").alias("path"),
+                                                                 F.col("dst").alias("last"))
+    for t in edge_types[1:]:
+        step = edges.filter(F.col("type") == t).select(F.col("src").alias("last"), "dst")
+        first = first.join(step, "last").select(F.concat("path", F.array("dst")).alias("path"),
+                                                F.col("dst").alias("last"))
+    return first.select("path")

@@ -248,3 +248,21 @@ def recommend(spark: SparkSession, base_dir: str, n: int = 5, out_dir: str | Non
 def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top five products per user from review ratings (ALS)."""
     return recommend(spark, base_dir)[0]
+
+
+def feature_importance(model, features_col_metadata_df: DataFrame, features_col: str = "features") -> DataFrame:
+    """Tree feature importances by feature name, named from the assembled
+    vector's metadata."""
+    meta = features_col_metadata_df.schema[features_col].metadata.get("ml_attr", {}).get("attrs", {})
+    names = {a["idx"]: a["name"] for group in meta.values() for a in group}
+    imp = model.featureImportances.toArray()
+    spark = features_col_metadata_df.sparkSession
+    return spark.createDataFrame([(names.get(i, f"f{i}"), float(v)) for i, v in enumerate(imp)],
+                                 "feature STRING, importance DOUBLE")
+
+
+def compare_variants(events: DataFrame, variant: str, metric: str, control: str) -> DataFrame:
+    """Mean of a per-entity 0/1 ``metric`` per ``variant`` and lift over ``control``."""
+    g = events.groupBy(variant).agg(F.count(F.lit(1)).alias("n"), F.avg(F.col(metric).cast("double")).alias("rate"))
+    base = F.max(F.when(F.col(variant) == control, F.col("rate"))).over(Window.partitionBy(F.lit(1)))
+    return g.withColumn("lift", F.when(F.col(variant) != control, F.col("rate") / base - 1.0))

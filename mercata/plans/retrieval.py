@@ -166,3 +166,50 @@ def review_embeddings(spark: SparkSession, base_dir: str, dim: int = 256) -> Dat
     """Title and body of every review encoded as a dense vector for retrieval."""
     r = Tables(spark, base_dir).reviews.dropDuplicates(["review_id"])
     return embed_texts(r, ["title", "body"], dim).select("review_id", "product_id", "embedding")
+
+
+def retrieval_metrics(results: DataFrame, truth: DataFrame, k: int) -> DataFrame:
+    """Precision and recall at ``k`` per query: ``results(query_id, rank,
+    doc_id)``, ``truth(query_id, doc_id)``."""
+    top = results.filter(F.col("rank") <= k).select("query_id", "doc_id").withColumn("_hit", F.lit(1))
+    rel = truth.groupBy("query_id").agg(F.count(F.lit(1)).alias("_rel"))
+    hits = top.join(truth.withColumn("_t", F.lit(1)), ["query_id", "doc_id"], "left") \
+        .groupBy("query_id").agg(F.count("_t").alias("_hits"))
+    j = rel.join(hits, "query_id", "left").fillna(0, ["_hits"])
+    return j.select("query_id", (F.col("_hits") / F.lit(k)).alias("precision"),
+                    (F.col("_hits") / F.col("_rel")).alias("recall"))
+
+
+def rerank(candidates: DataFrame, score: F.Column, n: int = 5, min_score: float | None = None) -> DataFrame:
+    """Second-stage scoring of ``candidates(query_id, doc_id, ...)`` and a cut at ``n``."""
+    c = candidates.withColumn("rerank_score", score)
+    if min_score is not None:
+        c = c.filter(F.col("rerank_score") >= min_score)
+    return top_n_per_group(c, ["query_id"], [F.col("rerank_score").desc(), F.col("doc_id").asc()], n)
+
+
+def assemble_context(hits: DataFrame, chunks: DataFrame, budget: int = 4096) -> DataFrame:
+    """Context per query: each hit chunk with one neighbour on either side
+    (``chunks(doc_id, pos, text, tokens)``), numbered by best hit rank, cut
+    where the running token count passes ``budget``."""
+    near = hits.select("query_id", "rank", "doc_id", F.explode(F.array(
+        F.col("pos") - 1, F.col("pos"), F.col("pos") + 1)).alias("pos"))
+    near = near.groupBy("query_id", "doc_id", "pos").agg(F.min("rank").alias("rank"))
+    j = near.join(chunks, ["doc_id", "pos"])
+    w = Window.partitionBy("query_id").orderBy("rank", "doc_id", "pos")
+    j = j.withColumn("_used", F.sum("tokens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    j = j.filter(F.col("_used") <= budget).withColumn("source_no", F.dense_rank().over(
+        Window.partitionBy("query_id").orderBy("rank")))
+    g = j.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("rank", "doc_id", "pos", "source_no",
+                                                                        "text"))).alias("_c"))
+    return g.select("query_id", F.array_join(F.transform("_c", lambda x: F.concat(
+        F.lit("["), x["source_no"].cast("string"), F.lit("] "), x["text"])), "\n").alias("context"))
+
+
+def sparse_search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """Inner product of sparse vectors ``(id, vec MAP<INT, FLOAT>)`` through
+    postings joined on the dimension."""
+    dp = docs.select(F.col("id").alias("doc_id"), F.explode("vec").alias("dim", "dw"))
+    qp = queries.select(F.col("id").alias("query_id"), F.explode("vec").alias("dim", "qw"))
+    s = qp.join(dp, "dim").groupBy("query_id", "doc_id").agg(F.sum(F.col("qw") * F.col("dw")).alias("score"))
+    return top_n_per_group(s, ["query_id"], [F.col("score").desc(), F.col("doc_id").asc()], k)
