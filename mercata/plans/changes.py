@@ -106,7 +106,7 @@ def order_price_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     order row.
     """
     t = Tables(spark, base_dir)
-    orders = latest_orders(t.order_log).select("order_id", "product_id", "create_time")
+    orders = latest_orders(t.order_log, ["product_id", "create_time"]).select("order_id", "product_id", "create_time")
     ch = product_price_changes(t.change_log)
     c_rows = ch.select("product_id", F.col("ts_ms").alias("_t"), F.lit(0).alias("_kind"),
                        F.lit(None).cast("bigint").alias("order_id"), F.lit(None).cast("timestamp").alias("create_time"),
@@ -198,7 +198,8 @@ def run_order_upsert(spark: SparkSession, base_dir: str, table_dir: str) -> list
 
 def order_snapshot_at(spark: SparkSession, base_dir: str, at: str = "2024-02-15 00:00:00") -> DataFrame:
     """Every order as it stood at ``at``."""
-    s = order_states_at(Tables(spark, base_dir).order_log, at)
+    s = order_states_at(Tables(spark, base_dir).order_log, at,
+                        ["user_id", "order_status", "total_amount", "pay_amount"])
     return s.select("order_id", "user_id", norm("order_status").alias("order_status"), "total_amount", "pay_amount",
                     "update_time")
 
@@ -209,7 +210,8 @@ def order_changes_between(spark: SparkSession, base_dir: str, t0: str = "2024-02
     log = Tables(spark, base_dir).order_log
     cols = lambda s: s.select("order_id", norm("order_status").alias("order_status"), "pay_amount",
                               "update_time")
-    a, b = cols(order_states_at(log, t0)), cols(order_states_at(log, t1))
+    keep = ["order_status", "pay_amount"]
+    a, b = cols(order_states_at(log, t0, keep)), cols(order_states_at(log, t1, keep))
     j = b.alias("b").join(a.alias("a"), "order_id", "left")
     j = j.withColumn("_new", F.col("a.update_time").isNull())
     changed = F.col("_new") | ~F.col("a.order_status").eqNullSafe(F.col("b.order_status")) | \
@@ -230,7 +232,8 @@ def order_state_diff(spark: SparkSession, base_dir: str, t0: str = "2024-03-01 0
     log = Tables(spark, base_dir).order_log
     cols = lambda s: s.select("order_id", norm("order_status").alias("status"), "pay_amount", "pay_type",
                               "user_id", F.lit(True).alias("present"))
-    a, b = cols(order_states_at(log, t0)).alias("a"), cols(order_states_at(log, t1)).alias("b")
+    keep = ["order_status", "pay_amount", "pay_type", "user_id"]
+    a, b = cols(order_states_at(log, t0, keep)).alias("a"), cols(order_states_at(log, t1, keep)).alias("b")
     j = a.join(b, "order_id", "full")
     differs = ~(F.col("a.status").eqNullSafe(F.col("b.status")) & F.col("a.pay_amount").eqNullSafe(F.col("b.pay_amount"))
                 & F.col("a.pay_type").eqNullSafe(F.col("b.pay_type")) & F.col("a.user_id").eqNullSafe(F.col("b.user_id")))

@@ -13,14 +13,27 @@ from mercata.functions.columns import SOLD_STATUSES, norm, ts_lit
 from mercata.operators.dedup import keep_latest
 
 
-def latest_orders(order_log: DataFrame) -> DataFrame:
-    """Each order's latest state: its row with the greatest update_time (then dt)."""
-    return keep_latest(order_log, ["order_id"], ["update_time", "dt"])
+def _narrow(order_log: DataFrame, cols) -> DataFrame:
+    if not cols:
+        return order_log
+    keep = ["order_id", "update_time", "dt", *[c for c in cols if c not in ("order_id", "update_time", "dt")]]
+    return order_log.select(*keep)
 
 
-def sold_orders(order_log: DataFrame) -> DataFrame:
+def latest_orders(order_log: DataFrame, cols=None) -> DataFrame:
+    """Each order's latest state: its row with the greatest update_time (then dt).
+
+    Pass ``cols`` to carry only those columns: the newest row is picked by
+    maximising a struct of the carried columns, which the optimizer cannot
+    prune afterwards, so naming them keeps the scan and the shuffle narrow.
+    """
+    return keep_latest(_narrow(order_log, cols), ["order_id"], ["update_time", "dt"])
+
+
+def sold_orders(order_log: DataFrame, cols=None) -> DataFrame:
     """Latest states that are paid, shipped or completed."""
-    return latest_orders(order_log).filter(norm("order_status").isin(*SOLD_STATUSES))
+    cols = None if cols is None else [*cols, "order_status"]
+    return latest_orders(order_log, cols).filter(norm("order_status").isin(*SOLD_STATUSES))
 
 
 def success_payments(payments: DataFrame) -> DataFrame:
@@ -32,6 +45,7 @@ def typed_events(behavior_log: DataFrame) -> DataFrame:
     return behavior_log.withColumn("type", norm("event_type"))
 
 
-def order_states_at(order_log: DataFrame, at) -> DataFrame:
+def order_states_at(order_log: DataFrame, at, cols=None) -> DataFrame:
     """Each order's state at time ``at``: the newest row with update_time <= at."""
-    return keep_latest(order_log.filter(F.col("update_time") <= ts_lit(at)), ["order_id"], ["update_time", "dt"])
+    return keep_latest(_narrow(order_log, cols).filter(F.col("update_time") <= ts_lit(at)), ["order_id"],
+                       ["update_time", "dt"])

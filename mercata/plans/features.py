@@ -26,7 +26,8 @@ def user_order_features(spark: SparkSession, base_dir: str, as_of: str = "2024-0
     category and payment type."""
     t = Tables(spark, base_dir)
     at = ts_lit(as_of)
-    o = latest_orders(t.order_log).filter(F.col("user_id").isNotNull() & (F.col("create_time") >= at - _days(days))
+    o = latest_orders(t.order_log, ["user_id", "product_id", "create_time", "total_amount", "pay_type"]).filter(
+        F.col("user_id").isNotNull() & (F.col("create_time") >= at - _days(days))
                                           & (F.col("create_time") < at))
     base = o.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("order_count"),
@@ -75,7 +76,7 @@ def rfm_table(order_log: DataFrame, as_of: str = "2024-04-01 00:00:00") -> DataF
     """Recency (whole days since the latest order), frequency and monetary value
     of sold orders per user."""
     at = ts_lit(as_of)
-    s = sold_orders(order_log).filter(F.col("user_id").isNotNull())
+    s = sold_orders(order_log, ["user_id", "create_time", "total_amount"]).filter(F.col("user_id").isNotNull())
     g = s.groupBy("user_id").agg(F.max("create_time").alias("_last"), F.count(F.lit(1)).alias("frequency"),
                                  F.sum("total_amount").cast("decimal(26,2)").alias("monetary"))
     return g.select("user_id", whole_days_between(F.col("_last"), at).alias("recency_days"), "frequency", "monetary")
@@ -164,7 +165,7 @@ def point_in_time_training_set(spark: SparkSession, base_dir: str, ttl_days: int
     t = Tables(spark, base_dir)
     log = t.order_log
     first = log.groupBy("order_id").agg(F.min("create_time").alias("create_time"))
-    last = latest_orders(log).select("order_id", "user_id", "order_status")
+    last = latest_orders(log, ["user_id", "order_status"]).select("order_id", "user_id", "order_status")
     ent = first.join(last, "order_id").filter(F.col("user_id").isNotNull())
     j = point_in_time_join(ent, daily_activity_view(t.behavior_log), "user_id", "create_time",
                            ["pv_day", "cart_day"], ttl_days * 86400)
@@ -196,7 +197,7 @@ FROM j
 def orders_view(order_log: DataFrame, as_of: str, days: int = 30) -> DataFrame:
     """Orders feature view at ``as_of``: 30-day count, spend and last order time."""
     at = ts_lit(as_of)
-    o = latest_orders(order_log.filter(F.col("update_time") < at))
+    o = latest_orders(order_log.filter(F.col("update_time") < at), ["user_id", "create_time", "total_amount"])
     o = o.filter(F.col("user_id").isNotNull() & (F.col("create_time") >= at - _days(days)) & (F.col("create_time") < at))
     return o.groupBy("user_id").agg(F.count(F.lit(1)).alias("order_count_30d"),
                                     F.sum("total_amount").cast("decimal(26,2)").alias("spend_30d"),

@@ -48,7 +48,8 @@ def churn_features(t: Tables, cutoff: str = "2024-03-01 00:00:00") -> DataFrame:
         F.coalesce(F.col("gender").cast("string"), F.lit("unknown")).alias("gender_s"),
         F.floor(F.months_between(at, F.col("birthday").cast("timestamp")) / 12).cast("double").alias("age"),
         F.datediff(at, "register_time").cast("double").alias("days_registered"))
-    o = latest_orders(t.order_log).filter(F.col("user_id").isNotNull() & (F.col("create_time") < at))
+    o = latest_orders(t.order_log, ["user_id", "create_time", "total_amount"]).filter(
+        F.col("user_id").isNotNull() & (F.col("create_time") < at))
     o = o.groupBy("user_id").agg(F.count(F.lit(1)).alias("orders"),
                                  F.sum(F.col("total_amount").cast("double")).alias("spend"),
                                  F.max("create_time").alias("_last"))
@@ -144,7 +145,7 @@ def daily_category_sales(t: Tables, start: str = "2024-01-01", end: str = "2024-
     """Sales per date and category, zero-filled over every date of the period."""
     cats = t.products.select("category").distinct()
     grid = cats.withColumn("dt", F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))))
-    sold = (sold_orders(t.order_log).join(t.products.select("product_id", "category"), "product_id")
+    sold = (sold_orders(t.order_log, ["product_id", "create_time", "total_amount"]).join(t.products.select("product_id", "category"), "product_id")
             .groupBy(utc_date("create_time").alias("dt"), "category")
             .agg(F.sum(F.col("total_amount").cast("double")).alias("sales")))
     s = grid.join(sold, ["dt", "category"], "left").withColumn("sales", F.coalesce("sales", F.lit(0.0)))

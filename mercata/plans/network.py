@@ -128,7 +128,7 @@ SELECT u AS user_id, CAST(rank AS INTEGER) AS rank, candidate, mutual FROM r WHE
 
 def also_bought(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """For each product, the other products with most shared buyers."""
-    buys = (sold_orders(Tables(spark, base_dir).order_log).filter(F.col("user_id").isNotNull())
+    buys = (sold_orders(Tables(spark, base_dir).order_log, ["user_id", "product_id"]).filter(F.col("user_id").isNotNull())
             .select("user_id", "product_id").distinct())
     pairs = (buys.join(buys.select("user_id", F.col("product_id").alias("other_product")), "user_id")
              .filter(F.col("product_id") != F.col("other_product")))
@@ -160,8 +160,8 @@ def shared_device_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
                          .filter(F.col("user_a") < F.col("user_b")))
     sd = pair(dev, "device_id").groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("shared_devices"))
     si = pair(ips, "ip").groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("shared_ips"))
-    spend = sold_orders(t.order_log).filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.sum("total_amount").alias("spend"))
+    spend = sold_orders(t.order_log, ["user_id", "total_amount"]).filter(F.col("user_id").isNotNull()) \
+        .groupBy("user_id").agg(F.sum("total_amount").alias("spend"))
     r = sd.join(si, ["user_a", "user_b"], "left")
     r = (r.join(spend.select(F.col("user_id").alias("user_a"), F.col("spend").alias("_sa")), "user_a", "left")
          .join(spend.select(F.col("user_id").alias("user_b"), F.col("spend").alias("_sb")), "user_b", "left"))
@@ -228,7 +228,7 @@ def fraud_rings(spark: SparkSession, base_dir: str) -> DataFrame:
 def interest_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Categories a user is not into but more than half of their friends are."""
     t = Tables(spark, base_dir)
-    sold = sold_orders(t.order_log).filter(F.col("user_id").isNotNull())
+    sold = sold_orders(t.order_log, ["user_id", "product_id"]).filter(F.col("user_id").isNotNull())
     per = (sold.join(t.products.select("product_id", "category"), "product_id")
            .groupBy("user_id", "category").agg(F.count(F.lit(1)).alias("n")))
     interested = per.filter((F.col("n") >= 2) & F.col("category").isNotNull()).select("user_id", "category")
@@ -267,7 +267,8 @@ def follow_communities(spark: SparkSession, base_dir: str, rounds: int = 10) ->
     both = w.unionByName(w.select(F.col("b").alias("a"), F.col("a").alias("b"), "w"))
     v = both.select(F.col("a").alias("id")).distinct()
     comm = g.louvain_level(v, both, rounds)
-    spend = sold_orders(t.order_log).filter(F.col("user_id").isNotNull()).groupBy(F.col("user_id").alias("id")) \
+    spend = sold_orders(t.order_log, ["user_id", "total_amount"]).filter(F.col("user_id").isNotNull()) \
+        .groupBy(F.col("user_id").alias("id")) \
         .agg(F.sum("total_amount").alias("spend"))
     m = comm.join(spend, "id", "left")
     out = m.groupBy("community").agg(F.count(F.lit(1)).alias("size"),

@@ -37,10 +37,14 @@ def bronze(order_log: DataFrame, batch_id: str, ingested_at=None) -> DataFrame:
     })
 
 
-def silver_orders(order_log: DataFrame) -> DataFrame:
+SILVER_COLUMNS = ["user_id", "quantity", "order_status", "total_amount", "create_time"]
+
+
+def silver_orders(order_log: DataFrame, cols=None) -> DataFrame:
     """Latest state per order, without null users or non-positive quantities;
-    status normalised with 'unknown' read as 'pending'; amount = total_amount."""
-    latest = latest_orders(order_log)
+    status normalised with 'unknown' read as 'pending'; amount = total_amount.
+    ``cols`` narrows the carried columns (all by default)."""
+    latest = latest_orders(order_log, cols)
     status = norm("order_status")
     return (latest.filter(F.col("user_id").isNotNull() & (F.col("quantity") > 0))
             .withColumn("status", F.when(status == "unknown", "pending").otherwise(status))
@@ -68,7 +72,7 @@ def gold_daily(silver: DataFrame) -> DataFrame:
 
 def orders_medallion_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gold layer of the order medallion: daily orders, buyers, GMV and rates."""
-    return gold_daily(silver_orders(Tables(spark, base_dir).order_log))
+    return gold_daily(silver_orders(Tables(spark, base_dir).order_log, SILVER_COLUMNS))
 
 
 def publish_medallion(spark: SparkSession, base_dir: str, out_dir: str, batch_id: str) -> None:
@@ -116,7 +120,8 @@ FROM silver GROUP BY 1
 def order_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wide order fact: latest state with user, product and region attributes."""
     t = Tables(spark, base_dir)
-    latest = latest_orders(t.order_log)
+    latest = latest_orders(t.order_log, ["user_id", "product_id", "province_id", "order_status", "channel",
+                                         "quantity", "total_amount", "discount_amount", "create_time"])
     first_pay = (success_payments(t.payments).groupBy("order_id")
                  .agg(F.min("pay_time").alias("first_pay_time")))
     users = t.shoppers.select("user_id", "username", "vip_level")
@@ -196,7 +201,7 @@ WHERE b.user_id IS NOT NULL AND b.event_time IS NOT NULL
 def payment_detail(spark: SparkSession, base_dir: str) -> DataFrame:
     """Successful payments with their order's product and region, any order day."""
     t = Tables(spark, base_dir)
-    orders = latest_orders(t.order_log).select(
+    orders = latest_orders(t.order_log, ["product_id", "province_id", "create_time"]).select(
         "order_id", "product_id", "province_id", F.col("create_time").alias("order_create_time"))
     d = (success_payments(t.payments).join(orders, "order_id", "inner")
          .join(t.products.select("product_id", "category", "brand"), "product_id", "left")
@@ -254,7 +259,8 @@ GROUP BY 1, 2
 def trade_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per pay date, category and province: orders, payments, amount, payers."""
     t = Tables(spark, base_dir)
-    orders = latest_orders(t.order_log).select("order_id", "product_id", "province_id")
+    orders = latest_orders(t.order_log, ["product_id", "province_id"]).select("order_id", "product_id",
+                                                                              "province_id")
     p = (success_payments(t.payments).join(orders, "order_id", "inner")
          .join(t.products.select("product_id", "category"), "product_id", "left")
          .join(F.broadcast(t.provinces.select("province_id", "province")), "province_id", "left"))
@@ -287,7 +293,7 @@ GROUP BY 1, 2, 3
 def product_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every product with paid revenue, views, cart and buy rates and its revenue rank."""
     t = Tables(spark, base_dir)
-    orders = latest_orders(t.order_log).select("order_id", "product_id")
+    orders = latest_orders(t.order_log, ["product_id"]).select("order_id", "product_id")
     sales = (success_payments(t.payments).join(orders, "order_id", "inner").groupBy("product_id")
              .agg(F.count(F.lit(1)).alias("sales_count"), F.sum("pay_amount").alias("revenue")))
     ev = typed_events(t.behavior_log).filter(F.col("item_id").isNotNull())
@@ -337,7 +343,9 @@ FROM j
 
 def customer_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per customer: orders by status and channel, spend, mean, first and last order."""
-    latest = latest_orders(Tables(spark, base_dir).order_log).filter(F.col("user_id").isNotNull())
+    latest = latest_orders(Tables(spark, base_dir).order_log,
+                           ["user_id", "order_status", "channel", "total_amount", "create_time"]) \
+        .filter(F.col("user_id").isNotNull())
     st, ch = norm("order_status"), norm("channel")
     g = latest.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -372,7 +380,7 @@ FROM latest WHERE user_id IS NOT NULL GROUP BY user_id
 def sales_leaders(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """Top products by revenue of sold orders."""
     t = Tables(spark, base_dir)
-    per = sold_orders(t.order_log).groupBy("product_id").agg(
+    per = sold_orders(t.order_log, ["product_id", "total_amount"]).groupBy("product_id").agg(
         F.sum("total_amount").cast("decimal(26,2)").alias("revenue"), F.count(F.lit(1)).alias("orders"))
     best = top_k(per, [F.col("revenue").desc(), F.col("product_id").asc()], n)
     return (best.join(t.products.select("product_id", "product_name"), "product_id", "left")
@@ -392,7 +400,7 @@ FROM r LEFT JOIN products p USING (product_id) WHERE rank <= 10
 def sales_grouping_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sold order amounts by province and category with subtotals and total."""
     t = Tables(spark, base_dir)
-    s = (sold_orders(t.order_log)
+    s = (sold_orders(t.order_log, ["province_id", "product_id", "total_amount"])
          .join(F.broadcast(t.provinces.select("province_id", "province")), "province_id", "left")
          .join(t.products.select("product_id", "category"), "product_id", "left"))
     g = s.groupingSets([["province", "category"], ["province"], ["category"], []], "province", "category").agg(
