@@ -18,13 +18,16 @@ from mercata.sources.tables import Tables
 
 
 def _vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vectors with a value in every dimension; a null vector has no similarity."""
     e = Tables(spark, base_dir).embeddings
+    e = e.filter(F.col("embedding").isNotNull() & ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x)))
     return e.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vec"))
 
 
 def vector_knn(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Exact ten nearest neighbours of every vector by cosine similarity."""
-    v = _vectors(spark, base_dir).withColumn("key", F.lit(0).cast("bigint"))
+    # Vectors only meet vectors of the same dimension.
+    v = _vectors(spark, base_dir).withColumn("key", F.size("vec").cast("bigint"))
     out = blocked_top_k(v, v, k)
     return out.select("query_id", "rank", "neighbor_id", "similarity")
 

@@ -522,8 +522,9 @@ def layer_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     src = (success_payments(t.payments).groupBy(utc_date("pay_time").alias("dt"))
            .agg(F.countDistinct("order_id").alias("source_count"), F.sum("pay_amount").alias("source_amount")))
     paid_rows = t.order_log.filter(norm("order_status") == "paid")
+    # Earliest 'paid' row per order; among equal times a row with an amount first.
     first_paid = paid_rows.groupBy("order_id").agg(
-        F.min(F.struct("update_time", "pay_amount")).alias("r"))
+        F.min(F.struct("update_time", F.col("pay_amount").isNull().alias("_no_amount"), "pay_amount")).alias("r"))
     tgt_amount = (first_paid.groupBy(utc_date("r.update_time").alias("_d0")).agg(F.sum("r.pay_amount").alias("a")))
     # Count distinct orders per date of any 'paid' row; amounts from each order's earliest such row.
     tgt_count = (paid_rows.groupBy(utc_date("update_time").alias("dt"))
@@ -547,7 +548,7 @@ WITH s AS (SELECT CAST(timezone('UTC', pay_time) AS DATE) AS dt, count(DISTINCT
 pr AS (SELECT * FROM order_log WHERE lower(trim(order_status)) = 'paid'),
 tc AS (SELECT CAST(timezone('UTC', update_time) AS DATE) AS dt, count(DISTINCT order_id) AS target_count
        FROM pr GROUP BY 1),
-fa AS (SELECT * FROM pr QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY update_time, pay_amount) = 1),
+fa AS (SELECT * FROM pr QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY update_time, pay_amount NULLS LAST) = 1),
 ta AS (SELECT CAST(timezone('UTC', update_time) AS DATE) AS dt, sum(pay_amount) AS target_amount FROM fa GROUP BY 1),
 t AS (SELECT coalesce(tc.dt, ta.dt) AS dt, target_count, target_amount FROM tc FULL JOIN ta ON tc.dt = ta.dt)
 SELECT coalesce(s.dt, t.dt) AS dt, coalesce(source_count, 0) AS source_count,
