@@ -80,3 +80,37 @@ def runs(df: DataFrame, by: Sequence[str], order: Sequence[Column], flag: Column
     d = d.withColumn("_nflag", F.sum(F.when(F.col("_flag"), 0).otherwise(1)).over(
         w.rowsBetween(Window.unboundedPreceding, 0)))
     return d.withColumn("_run", F.when(F.col("_flag"), F.col("_nflag"))).drop("_pos", "_nflag", "_flag")
+
+
+def leads_across_buckets(df: DataFrame, key: str, bucket: Column, order: Sequence[Column], cols: Sequence[str],
+                         n: int = 2) -> DataFrame:
+    """The next ``n`` rows of the same key (in ``order``) as struct columns
+    ``_lead1..n`` of ``cols``, without a window over the key's whole timeline.
+
+    Rows are numbered within (key, bucket), where ``bucket`` must grow with
+    ``order`` (for example the hour of the event time).  Rows near a bucket's
+    end take their followers from the first ``n`` rows of the next non-empty
+    buckets, read from a table with one row per (key, bucket) and a window
+    over those rows only - its size per key is bounded by the number of
+    buckets, not by the key's row count.
+    """
+    d = df.withColumn("_bkt", bucket).withColumn("_row", F.struct(*[F.col(c) for c in cols]))
+    w = Window.partitionBy(key, "_bkt").orderBy(*order)
+    d = d.withColumn("_rn", F.row_number().over(w))
+    d = d.withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(key, "_bkt")))
+    for i in range(1, n + 1):
+        d = d.withColumn(f"_in{i}", F.lead("_row", i).over(w))
+    heads = (d.filter(F.col("_rn") <= n).groupBy(key, "_bkt")
+             .agg(F.sort_array(F.collect_list(F.struct("_rn", "_row"))).alias("_h"))
+             .select(key, "_bkt", F.transform("_h", lambda x: x["_row"]).alias("_h")))
+    wb = Window.partitionBy(key).orderBy("_bkt")
+    empty = F.array().cast(heads.schema["_h"].dataType)
+    following = F.concat(*[F.coalesce(F.lead("_h", i).over(wb), empty) for i in range(1, n + 1)])
+    follow = heads.select(key, "_bkt", F.slice(following, 1, n).alias("_follow"))
+    d = d.join(follow, [key, "_bkt"], "left")
+    left_in_bucket = F.col("_cnt") - F.col("_rn")
+    for i in range(1, n + 1):
+        spill = F.element_at("_follow", (F.lit(i) - left_in_bucket).cast("int"))
+        d = d.withColumn(f"_lead{i}", F.when(F.lit(i) <= left_in_bucket, F.col(f"_in{i}")).otherwise(
+            F.when(F.size("_follow") >= F.lit(i) - left_in_bucket, spill)))
+    return d.drop("_bkt", "_row", "_rn", "_cnt", "_follow", *[f"_in{i}" for i in range(1, n + 1)])

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from mercata.functions.columns import count_where, date_lit, norm, ratio, ts_lit, utc_date
 from mercata.operators.ranking import top_k, top_n_per_group
 from mercata.operators.stats import exact_percentiles
-from mercata.operators.timeline import MICROS, count_in_trailing, previous_time, runs, with_halo
+from mercata.operators.timeline import (
+    MICROS, count_in_trailing, leads_across_buckets, previous_time, runs, with_halo,
+)
 from mercata.plans.common import success_payments, typed_events
 from mercata.sources.tables import Tables
 
@@ -525,16 +527,18 @@ FROM s GROUP BY user_id, sid
 
 
 def adjacent_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A view, then cart, then order as three consecutive events of a user."""
+    """A view, then cart, then order as three consecutive events of a user.
+
+    The two events after each row come from hour-bucketed windows stitched at
+    bucket edges, so a very active user is spread over many tasks.
+    """
     ev = _timed_user_events(spark, base_dir)
-    w = Window.partitionBy("user_id").orderBy("event_time", "server_time", "type", F.col("item_id").asc_nulls_first())
-    d = ev.select("user_id", "event_time", "server_time", "type", "item_id").withColumns({
-        "_t1": F.lead("type", 1).over(w), "_t2": F.lead("type", 2).over(w),
-        "_e1": F.lead("event_time", 1).over(w), "_e2": F.lead("event_time", 2).over(w),
-        "_i2": F.lead("item_id", 2).over(w)})
-    hit = d.filter((F.col("type") == "pv") & (F.col("_t1") == "cart") & (F.col("_t2") == "order"))
-    return hit.select("user_id", F.col("event_time").alias("view_time"), F.col("_e1").alias("cart_time"),
-                      F.col("_e2").alias("order_time"), F.col("_i2").alias("item_id"))
+    order = [F.col("event_time"), F.col("server_time"), F.col("type"), F.col("item_id").asc_nulls_first()]
+    d = leads_across_buckets(ev.select("user_id", "event_time", "server_time", "type", "item_id"), "user_id",
+                             F.date_trunc("hour", "event_time"), order, ["type", "event_time", "item_id"], n=2)
+    hit = d.filter((F.col("type") == "pv") & (F.col("_lead1.type") == "cart") & (F.col("_lead2.type") == "order"))
+    return hit.select("user_id", F.col("event_time").alias("view_time"), F.col("_lead1.event_time").alias("cart_time"),
+                      F.col("_lead2.event_time").alias("order_time"), F.col("_lead2.item_id").alias("item_id"))
 
 
 ADJACENT_CONVERSION_SQL = """

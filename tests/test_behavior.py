@@ -104,3 +104,21 @@ def test_variant_comparison_control_has_no_lift(spark, mid_dir):
     assert rows["A"].lift is None
     for r in rows.values():
         assert 0 <= r.rate <= 1 and r.converters <= r.users
+
+
+def test_adjacent_conversion_across_hour_edges(spark, scratch):
+    # Made-up events: patterns that cross hour buckets, an empty hour in between,
+    # a one-row bucket, an interrupted pattern and ties on time.
+    t = lambda h, m: dt.datetime(2024, 1, 1, h, m, tzinfo=dt.timezone.utc)
+    rows = [
+        (1, t(10, 59), "pv", 5), (1, t(11, 0), "cart", 5), (1, t(13, 0), "order", 5),
+        (2, t(10, 59), "pv", 6), (2, t(11, 30), "cart", 6), (2, t(12, 0), "fav", 6), (2, t(12, 1), "order", 6),
+        (3, t(9, 0), "pv", 7), (3, t(10, 0), "cart", 7), (3, t(11, 0), "order", 8), (3, t(11, 0), "pv", 9),
+        (4, t(9, 0), "pv", None), (4, t(9, 0), "cart", None), (4, t(9, 0), "order", None),
+    ]
+    df = spark.createDataFrame([(u, e, e, ty, i) for u, e, ty, i in rows],
+                               "user_id BIGINT, event_time TIMESTAMP, server_time TIMESTAMP, event_type STRING, "
+                               "item_id BIGINT")
+    df.write.parquet(f"{scratch}/behavior_log.parquet")
+    got = sorted((r.user_id, r.item_id) for r in b.adjacent_conversion(spark, scratch).collect())
+    assert got == [(1, 5), (3, 8), (4, None)]
