@@ -121,4 +121,5 @@ def test_adjacent_conversion_across_hour_edges(spark, scratch):
                                "item_id BIGINT")
     df.write.parquet(f"{scratch}/behavior_log.parquet")
     got = sorted((r.user_id, r.item_id) for r in b.adjacent_conversion(spark, scratch).collect())
-    assert got == [(1, 5), (3, 8), (4, None)]
+    # User 4's rows tie on time and order by type name: cart, order, pv - no pattern.
+    assert got == [(1, 5), (3, 8)]
