@@ -1,9 +1,9 @@
 """Keep the newest row per key.
 
 Written as a grouped ``max`` over a struct whose leading fields are the order
-columns, so Spark combines rows map-side before the shuffle on the key and no
-key's rows need to be sorted together.  Ties on every order column resolve to
-the largest remaining values, which is deterministic.
+columns, so Spark combines a key's rows map-side (partial aggregation) before
+the shuffle on the key.  Ties on every order column resolve to the largest
+remaining values, which is deterministic.
 
 The struct carries every column of ``df``; select only the columns needed
 before calling, since the optimizer cannot prune fields out of the maximum.

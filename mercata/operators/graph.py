@@ -2,7 +2,7 @@
 
 Edges are rows ``(src, dst)``; iterative algorithms checkpoint every round in
 the session's checkpoint folder so plans stay small and a lost executor only
-recomputes one round.  Loops run on the driver but only ever collect scalars.
+recomputes one round.  Loops run on the Spark driver but only ever collect scalars.
 """
 
 from __future__ import annotations

@@ -115,7 +115,8 @@ def changes_between(history: DataFrame, keys: Sequence[str], v0: int, v1: int) -
     same = F.lit(True)
     for c in data:
         same = same & F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
-    pick = lambda side: [F.col(f"{side}.{c}").alias(c) for c in data]
+    def pick(side):
+        return [F.col(f"{side}.{c}").alias(c) for c in data]
     ins = j.filter(F.col("_a").isNull()).select(*keys, *pick("b"), F.lit("insert").alias("_change_type"))
     dele = j.filter(F.col("_b").isNull()).select(*keys, *pick("a"), F.lit("delete").alias("_change_type"))
     upd = j.filter(F.col("_a") & F.col("_b") & ~same)
@@ -161,8 +162,9 @@ def evolve(old: DataFrame, new: DataFrame, renames: Mapping[str, str] | None = N
     out_types: dict[str, T.DataType] = {}
     for f in [*old.schema, *new.schema]:
         out_types[f.name] = _wider(out_types.get(f.name), f.dataType)
-    cast = lambda df: df.select(*[F.col(c).cast(t).alias(c) if c in df.columns
-                                  else F.lit(None).cast(t).alias(c) for c, t in out_types.items()])
+    def cast(df):
+        return df.select(*[F.col(c).cast(t).alias(c) if c in df.columns
+                                      else F.lit(None).cast(t).alias(c) for c, t in out_types.items()])
     return cast(old).unionByName(cast(new))
 
 

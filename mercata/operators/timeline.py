@@ -114,3 +114,20 @@ def leads_across_buckets(df: DataFrame, key: str, bucket: Column, order: Sequenc
         d = d.withColumn(f"_lead{i}", F.when(F.lit(i) <= left_in_bucket, F.col(f"_in{i}")).otherwise(
             F.when(F.size("_follow") >= F.lit(i) - left_in_bucket, spill)))
     return d.drop("_bkt", "_row", "_rn", "_cnt", "_follow", *[f"_in{i}" for i in range(1, n + 1)])
+
+
+def running_sums_by_key(df: DataFrame, key: str, bucket: Column, order: Sequence[Column],
+                        cols: Sequence[str]) -> DataFrame:
+    """Running sums of ``cols`` per key in ``order`` (``<c>_so_far``), computed
+    within (key, bucket) and offset by the totals of the key's earlier
+    buckets, so no task holds a whole key.  ``bucket`` must grow with ``order``."""
+    d = df.withColumn("_bkt", bucket)
+    w = Window.partitionBy(key, "_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumns({f"_{c}_in": F.sum(F.coalesce(F.col(c), F.lit(0))).over(w) for c in cols})
+    per = d.groupBy(key, "_bkt").agg(*[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(f"_{c}_b") for c in cols])
+    before = Window.partitionBy(key).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    per = per.select(key, "_bkt", *[F.coalesce(F.sum(f"_{c}_b").over(before), F.lit(0)).alias(f"_{c}_off")
+                                    for c in cols])
+    d = d.join(per, [key, "_bkt"], "left")
+    d = d.withColumns({f"{c}_so_far": F.col(f"_{c}_in") + F.col(f"_{c}_off") for c in cols})
+    return d.drop("_bkt", *[f"_{c}_in" for c in cols], *[f"_{c}_off" for c in cols])

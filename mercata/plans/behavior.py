@@ -13,7 +13,7 @@ from mercata.functions.columns import count_where, date_lit, norm, ratio, ts_lit
 from mercata.operators.ranking import top_k, top_n_per_group
 from mercata.operators.stats import exact_percentiles
 from mercata.operators.timeline import (
-    MICROS, count_in_trailing, leads_across_buckets, previous_time, runs, with_halo,
+    MICROS, count_in_trailing, leads_across_buckets, previous_time, running_sums_by_key, runs, with_halo,
 )
 from mercata.plans.common import success_payments, typed_events
 from mercata.sources.tables import Tables
@@ -64,7 +64,8 @@ def realtime_dashboard(spark: SparkSession, base_dir: str, as_of: str = "2024-03
     """Hourly intraday view up to ``as_of``: GMV, PV, UV, ratios and projected PV."""
     t = Tables(spark, base_dir)
     start = F.date_trunc("day", ts_lit(as_of))
-    in_day = lambda c: (F.col(c) >= start) & (F.col(c) < ts_lit(as_of))
+    def in_day(c):
+        return (F.col(c) >= start) & (F.col(c) < ts_lit(as_of))
     ev = typed_events(t.behavior_log).filter(in_day("event_time"))
     traffic = ev.groupBy(F.hour("event_time").alias("hour")).agg(
         count_where(F.col("type") == "pv").alias("pv"),
@@ -77,7 +78,8 @@ def realtime_dashboard(spark: SparkSession, base_dir: str, as_of: str = "2024-03
     last_hour = F.hour(ts_lit(as_of))
     hours = spark.range(24).select(F.col("id").cast("int").alias("hour")).filter(F.col("hour") <= last_hour)
     r = hours.join(traffic, "hour", "left").join(gmv, "hour", "left")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
     r = r.select("hour", z("pv"), z("uv"), z("clicks"), z("orders"), z("pays"),
                  F.coalesce(F.col("gmv"), F.lit(0)).cast("decimal(26,2)").alias("gmv"))
     # At most 24 rows: a single-partition running sum is fine here.
@@ -185,7 +187,8 @@ def window_funnel(spark: SparkSession, base_dir: str, within_secs: int = 3600,
     t = F.unix_micros("event_time")
     w = (Window.partitionBy("user_id", "_bucket").orderBy(t.desc())
          .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    is_ = lambda s: F.col("type") == s
+    def is_(s):
+        return F.col("type") == s
     h = h.withColumn("_t", t)
     h = h.withColumns({
         "_next_pay": F.min(F.when(is_("pay"), F.col("_t"))).over(w),
@@ -236,11 +239,13 @@ def period_compare(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily GMV against the previous day, a week and a calendar month earlier."""
     gmv = (success_payments(Tables(spark, base_dir).payments).groupBy(utc_date("pay_time").alias("dt"))
            .agg(F.sum("pay_amount").cast("decimal(26,2)").alias("gmv")))
-    prev = lambda name: gmv.select(F.col("dt").alias(f"_{name}_dt"), F.col("gmv").alias(f"prev_{name}_gmv"))
+    def prev(name):
+        return gmv.select(F.col("dt").alias(f"_{name}_dt"), F.col("gmv").alias(f"prev_{name}_gmv"))
     r = (gmv.join(prev("day"), F.date_sub("dt", 1) == F.col("_day_dt"), "left")
          .join(prev("week"), F.date_sub("dt", 7) == F.col("_week_dt"), "left")
          .join(prev("month"), F.add_months("dt", -1) == F.col("_month_dt"), "left"))
-    change = lambda c: ratio(F.col("gmv"), F.col(c)) - F.lit(1.0)
+    def change(c):
+        return ratio(F.col("gmv"), F.col(c)) - F.lit(1.0)
     return r.select("dt", "gmv", "prev_day_gmv", "prev_week_gmv", "prev_month_gmv",
                     change("prev_day_gmv").alias("dod"), change("prev_week_gmv").alias("wow"),
                     change("prev_month_gmv").alias("mom"))
@@ -727,3 +732,15 @@ def user_bucket_sample(spark: SparkSession, base_dir: str, bucket: int = 3, of:
 
 
 USER_BUCKET_SAMPLE_SQL = "SELECT * FROM shoppers WHERE ((user_id % 10) + 10) % 10 = 2"
+
+
+def running_user_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every event of a user: the user's clicks so far, up to and including
+    it in time order (ties broken by arrival, type and item)."""
+    ev = _timed_user_events(spark, base_dir).select("user_id", "event_time", "server_time", "type", "item_id")
+    ev = ev.withColumns({"click": (F.col("type") == "click").cast("long"),
+                         "_seq": F.xxhash64("server_time", "type", "item_id")})
+    order = [F.col("event_time"), F.col("server_time"), F.col("type"), F.col("item_id").asc_nulls_first(),
+             F.col("_seq")]
+    out = running_sums_by_key(ev, "user_id", F.date_trunc("day", "event_time"), order, ["click"])
+    return out.select("user_id", "event_time", "type", "item_id", F.col("click_so_far").alias("clicks_so_far"))

@@ -208,8 +208,9 @@ def order_changes_between(spark: SparkSession, base_dir: str, t0: str = "2024-02
                           t1: str = "2024-02-08 00:00:00") -> DataFrame:
     """Insert and update pre/post-image rows for orders that changed between t0 and t1."""
     log = Tables(spark, base_dir).order_log
-    cols = lambda s: s.select("order_id", norm("order_status").alias("order_status"), "pay_amount",
-                              "update_time")
+    def cols(s):
+        return s.select("order_id", norm("order_status").alias("order_status"), "pay_amount",
+                                  "update_time")
     keep = ["order_status", "pay_amount"]
     a, b = cols(order_states_at(log, t0, keep)), cols(order_states_at(log, t1, keep))
     j = b.alias("b").join(a.alias("a"), "order_id", "left")
@@ -230,8 +231,9 @@ def order_state_diff(spark: SparkSession, base_dir: str, t0: str = "2024-03-01 0
                      t1: str = "2024-03-02 00:00:00") -> DataFrame:
     """NEW, DELETED and CHANGED orders between two daily snapshots."""
     log = Tables(spark, base_dir).order_log
-    cols = lambda s: s.select("order_id", norm("order_status").alias("status"), "pay_amount", "pay_type",
-                              "user_id", F.lit(True).alias("present"))
+    def cols(s):
+        return s.select("order_id", norm("order_status").alias("status"), "pay_amount", "pay_type",
+                                  "user_id", F.lit(True).alias("present"))
     keep = ["order_status", "pay_amount", "pay_type", "user_id"]
     a, b = cols(order_states_at(log, t0, keep)).alias("a"), cols(order_states_at(log, t1, keep)).alias("b")
     j = a.join(b, "order_id", "full")

@@ -2,7 +2,7 @@
 forecasting, customer segmentation and product recommendations.
 
 Training and scoring run as Spark jobs; only metrics and small models reach
-the driver.  Splits are seeded hashes of the entity key, so they do not
+the Spark driver.  Splits are seeded hashes of the entity key, so they do not
 depend on how the input happens to be partitioned.
 """
 
@@ -171,7 +171,8 @@ def sales_forecast(spark: SparkSession, base_dir: str, split_date: str = "2024-0
     for name, reg in models.items():
         fitted = Pipeline(stages=[*prep, reg]).fit(train)
         pred = fitted.transform(test)
-        ev = lambda m: RegressionEvaluator(labelCol="sales", metricName=m).evaluate(pred)
+        def ev(m):
+            return RegressionEvaluator(labelCol="sales", metricName=m).evaluate(pred)
         rows.append((name, ev("rmse"), ev("mae"), ev("r2")))
         if out_dir:
             fitted.write().overwrite().save(f"{out_dir}/{name}")

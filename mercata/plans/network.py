@@ -155,9 +155,10 @@ def shared_device_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     ev = t.behavior_log.filter(F.col("user_id").isNotNull())
     dev = ev.filter(F.col("device_id").isNotNull()).select("user_id", "device_id").distinct()
     ips = ev.filter(F.col("ip").isNotNull()).select("user_id", "ip").distinct()
-    pair = lambda d, k: (d.select(F.col("user_id").alias("user_a"), k)
-                         .join(d.select(F.col("user_id").alias("user_b"), k), k)
-                         .filter(F.col("user_a") < F.col("user_b")))
+    def pair(d, k):
+        return (d.select(F.col("user_id").alias("user_a"), k)
+                             .join(d.select(F.col("user_id").alias("user_b"), k), k)
+                             .filter(F.col("user_a") < F.col("user_b")))
     sd = pair(dev, "device_id").groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("shared_devices"))
     si = pair(ips, "ip").groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("shared_ips"))
     spend = sold_orders(t.order_log, ["user_id", "total_amount"]).filter(F.col("user_id").isNotNull()) \
@@ -165,7 +166,8 @@ def shared_device_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     r = sd.join(si, ["user_a", "user_b"], "left")
     r = (r.join(spend.select(F.col("user_id").alias("user_a"), F.col("spend").alias("_sa")), "user_a", "left")
          .join(spend.select(F.col("user_id").alias("user_b"), F.col("spend").alias("_sb")), "user_b", "left"))
-    zero = lambda c: F.coalesce(F.col(c), F.lit(0))
+    def zero(c):
+        return F.coalesce(F.col(c), F.lit(0))
     return r.select("user_a", "user_b", "shared_devices", zero("shared_ips").cast("bigint").alias("shared_ips"),
                     (F.col("shared_devices") + zero("shared_ips")).cast("bigint").alias("risk"),
                     (zero("_sa") + zero("_sb")).cast("decimal(26,2)").alias("combined_spend"))

@@ -252,3 +252,25 @@ g AS (SELECT coalesce(service, 'ALL') AS service, count(*) AS requests,
       FROM d GROUP BY GROUPING SETS ((service), ()))
 SELECT *, denied::DOUBLE / requests AS deny_share, denied::DOUBLE / requests > 0.3 AS flagged FROM g
 """
+
+
+@dataclass(frozen=True)
+class ViewPolicy:
+    """What a role sees of a table: a row filter, masked and hidden columns."""
+    role: str
+    row_filter: Column | None = None
+    masks: tuple[tuple[str, str], ...] = ()
+    hidden: tuple[str, ...] = ()
+
+
+def secure_view(df: DataFrame, role: str, policies) -> DataFrame:
+    """The table as ``role`` may see it: rows filtered, columns masked by type
+    (``phone``, ``email``, ``name``, ...) and hidden columns dropped.  A role
+    without a policy sees nothing."""
+    policy = next((p for p in policies if p.role == role), None)
+    if policy is None:
+        return df.limit(0)
+    out = df.filter(F.coalesce(policy.row_filter, F.lit(False))) if policy.row_filter is not None else df
+    for col, kind in policy.masks:
+        out = out.withColumn(col, m.MASKS[kind](F.col(col)))
+    return out.drop(*policy.hidden)

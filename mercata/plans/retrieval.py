@@ -102,14 +102,21 @@ def tokens(text: F.Column) -> F.Column:
 
 def bm25(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
     """BM25 top ``k`` documents per query.  ``docs(doc_id, text)``,
-    ``queries(query_id, text)``.  Postings are joined to query terms by term."""
+    ``queries(query_id, text)``.
+
+    Only postings of terms that occur in some query are kept (a semi-join
+    against the distinct query terms, before any aggregation), so the shuffle
+    carries the matching postings rather than the whole corpus vocabulary.
+    Term and document frequencies of the kept terms are exact.
+    """
     d = docs.select("doc_id", tokens(F.col("text")).alias("toks")).withColumn("dl", F.size("toks"))
     stats = d.agg(F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl")).first()
     n, avgdl = stats["n"], stats["avgdl"] or 1.0
-    post = d.select("doc_id", "dl", F.explode("toks").alias("term")).groupBy("doc_id", "dl", "term").agg(
-        F.count(F.lit(1)).alias("f"))
-    df = post.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     qt = queries.select("query_id", F.explode(F.array_distinct(tokens(F.col("text")))).alias("term"))
+    wanted = qt.select("term").distinct()
+    post = (d.select("doc_id", "dl", F.explode("toks").alias("term")).join(wanted, "term", "left_semi")
+            .groupBy("doc_id", "dl", "term").agg(F.count(F.lit(1)).alias("f")))
+    df = post.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log(1 + (F.lit(n) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     tf = F.col("f") * (k1 + 1) / (F.col("f") + k1 * (1 - b + b * F.col("dl") / F.lit(avgdl)))
     hits = qt.join(df, "term").join(post, "term").withColumn("s", idf * tf)
@@ -216,3 +223,23 @@ def sparse_search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     qp = queries.select(F.col("id").alias("query_id"), F.explode("vec").alias("dim", "qw"))
     s = qp.join(dp, "dim").groupBy("query_id", "doc_id").agg(F.sum(F.col("qw") * F.col("dw")).alias("score"))
     return top_n_per_group(s, ["query_id"], [F.col("score").desc(), F.col("doc_id").asc()], k)
+
+
+def embed_with(df: DataFrame, text_cols: list[str], encoder, dim: int, batch: int = 32) -> DataFrame:
+    """Encode joined text columns with a caller's encoder in batches inside
+    the tasks: ``encoder(list[str]) -> array (n, dim)``.  Rows keep their columns
+    and gain ``embedding``."""
+    text = F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in text_cols])
+    src = df.withColumn("_text", text)
+    schema = T.StructType([*src.schema.fields, T.StructField("embedding", T.ArrayType(T.FloatType()))])
+
+    def run(frames):
+        for pdf in frames:
+            out = []
+            texts = pdf["_text"].tolist()
+            for i in range(0, len(texts), batch):
+                vecs = np.asarray(encoder(texts[i:i + batch]), dtype=np.float32).reshape(-1, dim)
+                out.extend(v.tolist() for v in vecs)
+            yield pdf.assign(embedding=out)
+
+    return src.mapInPandas(run, schema).drop("_text")

@@ -37,35 +37,31 @@ def count_states(states: DataFrame, keys: list, extra_aggs=()) -> DataFrame:
 # --------------------------------------------------------------------------- item view rollups
 
 
-def item_view_states(ev: DataFrame) -> dict[str, DataFrame]:
-    """Hourly states from rows; daily from hourly; monthly from daily."""
+def item_view_states(ev: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Per grain: ``(views, viewers)`` states.  Views are counts per
+    (period, item) that add up; viewers are the set of (period, item, user)
+    rows, coarsened exactly by a distinct over the truncated period.  Sparse
+    item-hours stay as small as their rows (a bitmap would cost 4 KiB each)."""
     pv = typed_events(ev).filter(F.col("item_id").isNotNull() & F.col("event_time").isNotNull()
                                  & (F.col("type") == "pv"))
-    views = lambda: F.count(F.lit(1)).alias("views")
-    # Rows without a user count as views but add no viewer bit.
     hour = pv.select(F.date_trunc("hour", "event_time").alias("period_start"), "item_id", "user_id")
-    with_user = hour.filter(F.col("user_id").isNotNull())
-    hourly = bitmap_states(with_user, ["period_start", "item_id"], "user_id")
-    hourly_views = hour.groupBy("period_start", "item_id").agg(views())
-    daily = merge_states(hourly.withColumn("period_start", F.date_trunc("day", "period_start")),
-                         ["period_start", "item_id"])
-    daily_views = (hourly_views.withColumn("period_start", F.date_trunc("day", "period_start"))
-                   .groupBy("period_start", "item_id").agg(F.sum("views").alias("views")))
-    monthly = merge_states(daily.withColumn("period_start", F.date_trunc("month", "period_start")),
-                           ["period_start", "item_id"])
-    monthly_views = (daily_views.withColumn("period_start", F.date_trunc("month", "period_start"))
-                     .groupBy("period_start", "item_id").agg(F.sum("views").alias("views")))
-    return {"hour": (hourly, hourly_views), "day": (daily, daily_views), "month": (monthly, monthly_views)}
+    views = {"hour": hour.groupBy("period_start", "item_id").agg(F.count(F.lit(1)).alias("views"))}
+    users = {"hour": hour.filter(F.col("user_id").isNotNull()).distinct()}
+    for finer, grain in (("hour", "day"), ("day", "month")):
+        views[grain] = (views[finer].withColumn("period_start", F.date_trunc(grain, "period_start"))
+                        .groupBy("period_start", "item_id").agg(F.sum("views").alias("views")))
+        users[grain] = users[finer].withColumn("period_start", F.date_trunc(grain, "period_start")).distinct()
+    return {g: (views[g], users[g]) for g in ("hour", "day", "month")}
 
 
 def item_view_rollups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Item views and exact viewers by hour, day and month, each from the finer grain."""
     out = None
-    for grain, (states, views) in item_view_states(Tables(spark, base_dir).behavior_log).items():
-        viewers = count_states(states, ["period_start", "item_id"])
+    for grain, (views, users) in item_view_states(Tables(spark, base_dir).behavior_log).items():
+        viewers = users.groupBy("period_start", "item_id").agg(F.count(F.lit(1)).alias("viewers"))
         g = views.join(viewers, ["period_start", "item_id"], "left").select(
             F.lit(grain).alias("grain"), "period_start", "item_id", F.col("views").cast("bigint"),
-            F.coalesce(F.col("distinct_ids"), F.lit(0)).cast("bigint").alias("viewers"))
+            F.coalesce(F.col("viewers"), F.lit(0)).cast("bigint").alias("viewers"))
         out = g if out is None else out.unionByName(g)
     return out
 
@@ -82,10 +78,13 @@ SELECT 'month', timezone('UTC', date_trunc('month', t)), item_id, count(*), coun
 """
 
 
-def refresh_grain(coarse: DataFrame, new_fine: DataFrame, grain: str) -> DataFrame:
-    """Fold new finer-grain states into a stored coarser-grain state table."""
-    fine = new_fine.withColumn("period_start", F.date_trunc(grain, "period_start"))
-    return merge_states(coarse.unionByName(fine.select(coarse.columns)), ["period_start", "item_id"])
+def refresh_grain(views: DataFrame, users: DataFrame, new_views: DataFrame, new_users: DataFrame,
+                  grain: str) -> tuple[DataFrame, DataFrame]:
+    """Fold new finer-grain states into stored coarser-grain states."""
+    nv = new_views.withColumn("period_start", F.date_trunc(grain, "period_start"))
+    nu = new_users.withColumn("period_start", F.date_trunc(grain, "period_start"))
+    merged_views = views.unionByName(nv).groupBy("period_start", "item_id").agg(F.sum("views").alias("views"))
+    return merged_views, users.unionByName(nu).distinct()
 
 
 # --------------------------------------------------------------------------- daily uv states
@@ -138,7 +137,8 @@ def account_balances(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.col("amount").alias("received")))).alias("leg"))
     g = legs.groupBy(F.col("leg.user_id").alias("user_id"), "currency").agg(
         F.sum("leg.sent").alias("sent"), F.sum("leg.received").alias("received"))
-    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("decimal(26,2)")
+    def zero(c):
+        return F.coalesce(F.col(c), F.lit(0)).cast("decimal(26,2)")
     return g.select("user_id", "currency", zero("sent").alias("sent"), zero("received").alias("received"),
                     (zero("received") - zero("sent")).cast("decimal(27,2)").alias("net"))
 

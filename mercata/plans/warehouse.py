@@ -445,7 +445,8 @@ def daily_report(order_log: DataFrame, payments: DataFrame, behavior_log: DataFr
     r = spine
     for part in (orders, pays, traffic, new):
         r = r.join(part, "dt", "left")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
     return r.select("dt", z("orders"), z("paid_orders"), zero_money(F.col("gmv")).alias("gmv"), z("payers"),
                     z("pv"), z("uv"), z("new_users"))
 
@@ -489,7 +490,8 @@ def core_kpis(spark: SparkSession, base_dir: str, start: str = "2024-01-01", end
         F.count(F.lit(1)).alias("dau"), F.sum("viewed").alias("viewers"), F.sum("bought").alias("buyers"))
     new = t.shoppers.groupBy(utc_date("register_time").alias("dt")).agg(F.count(F.lit(1)).alias("new_users"))
     r = date_spine(spark, start, end).join(pays, "dt", "left").join(traffic, "dt", "left").join(new, "dt", "left")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
     return r.select(
         "dt", zero_money(F.col("gmv")).alias("gmv"), z("payers").alias("payers"), z("dau").alias("dau"),
         z("viewers").alias("viewers"), z("buyers").alias("buyers"),

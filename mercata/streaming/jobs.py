@@ -99,25 +99,26 @@ def read_user_minutes(spark: SparkSession, root: str, shoppers: DataFrame) -> Da
 # --------------------------------------------------------------------------- running reach and tiers
 
 
+ITEM_REACH_KEYS = ["item_id", "user_id"]
+
+
 def run_item_reach(events: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running clicks and exact distinct clicking users per product (bitmap partials)."""
-    table = PartialAggregates(root, ["item_id", "_bucket"], {"clicks": total, "_bits": lambda c: F.bitmap_or_agg(c)})
+    """Running clicks and exact distinct clicking users per product.  Each
+    batch adds clicks per (item, user); merging sums them, and the users of an
+    item are its distinct non-null user rows."""
+    table = PartialAggregates(root, ITEM_REACH_KEYS, {"clicks": total})
 
     def aggregate(batch: DataFrame) -> DataFrame:
         c = typed_events(batch).filter(F.col("item_id").isNotNull() & (F.col("type") == "click"))
-        return c.groupBy("item_id", F.bitmap_bucket_number("user_id").alias("_bucket")).agg(
-            F.count(F.lit(1)).alias("clicks"),
-            F.bitmap_construct_agg(F.when(F.col("user_id").isNotNull(),
-                                          F.bitmap_bit_position("user_id"))).alias("_bits"))
+        return c.groupBy(*ITEM_REACH_KEYS).agg(F.count(F.lit(1)).alias("clicks"))
 
     return _start(events, checkpoint, trigger or {"availableNow": True}, table.sink(aggregate))
 
 
 def read_item_reach(spark: SparkSession, root: str) -> DataFrame:
-    table = PartialAggregates(root, ["item_id", "_bucket"], {"clicks": total, "_bits": lambda c: F.bitmap_or_agg(c)})
-    m = table.merged(spark)
+    m = PartialAggregates(root, ITEM_REACH_KEYS, {"clicks": total}).merged(spark)
     return m.groupBy("item_id").agg(F.sum("clicks").cast("bigint").alias("clicks"),
-                                    F.sum(F.bitmap_count("_bits")).cast("bigint").alias("users"))
+                                    F.count("user_id").cast("bigint").alias("users"))
 
 
 def run_user_tiers(events: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -304,3 +305,50 @@ def read_latest_order_status(spark: SparkSession, root: str) -> DataFrame:
 def await_all(queries) -> None:
     for q in queries if isinstance(queries, list) else [queries]:
         q.awaitTermination()
+
+
+# --------------------------------------------------------------------------- sessions and activity
+
+
+def run_user_sessions(events: DataFrame, out_dir: str, checkpoint: str, gap: str = "30 minutes",
+                      lateness: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
+    """Gap sessions per user, each emitted once the watermark passes its end."""
+    from mercata.plans.behavior import user_sessions_of
+
+    ev = typed_events(events).withWatermark("event_time", lateness)
+    sessions = user_sessions_of(ev, gap)
+    return _start(sessions, checkpoint, trigger or {"availableNow": True},
+                  lambda b, i: write_batch(b, out_dir, i), mode="append")
+
+
+ACTIVITY_MERGES = {"pv": total, "clicks": total, "carts": total, "_first": least, "_last": greatest,
+                   "_cat": greatest}
+
+
+def run_activity_features(events: DataFrame, root: str, checkpoint: str, trigger: dict | None = None
+                          ) -> StreamingQuery:
+    """Ten-minute activity features refreshed every minute, from the same
+    definition as the backfill; each batch adds mergeable partials."""
+    table = PartialAggregates(root, ["user_id", "window_start", "window_end"], ACTIVITY_MERGES)
+
+    def aggregate(batch: DataFrame) -> DataFrame:
+        from mercata.functions.columns import count_where
+
+        ev = typed_events(batch).filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+        g = ev.groupBy("user_id", F.window("event_time", "10 minutes", "1 minute").alias("w")).agg(
+            count_where(F.col("type") == "pv").alias("pv"), count_where(F.col("type") == "click").alias("clicks"),
+            count_where(F.col("type") == "cart").alias("carts"), F.min("event_time").alias("_first"),
+            F.max("event_time").alias("_last"),
+            F.max(F.when(F.col("category_id").isNotNull(), F.struct("event_time", "category_id"))).alias("_cat"))
+        return g.select("user_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                        "pv", "clicks", "carts", "_first", "_last", "_cat")
+
+    return _start(events, checkpoint, trigger or {"availableNow": True}, table.sink(aggregate))
+
+
+def read_activity_features(spark: SparkSession, root: str) -> DataFrame:
+    m = PartialAggregates(root, ["user_id", "window_start", "window_end"], ACTIVITY_MERGES).merged(spark)
+    return m.select("user_id", "window_start", "window_end", F.col("pv").cast("bigint"),
+                    F.col("clicks").cast("bigint"), F.col("carts").cast("bigint"),
+                    ((F.unix_micros("_last") - F.unix_micros("_first")) / F.lit(1e6)).alias("active_seconds"),
+                    F.col("_cat.category_id").alias("last_category"))

@@ -109,7 +109,8 @@ def test_variant_comparison_control_has_no_lift(spark, mid_dir):
 def test_adjacent_conversion_across_hour_edges(spark, scratch):
     # Made-up events: patterns that cross hour buckets, an empty hour in between,
     # a one-row bucket, an interrupted pattern and ties on time.
-    t = lambda h, m: dt.datetime(2024, 1, 1, h, m, tzinfo=dt.timezone.utc)
+    def t(h, m):
+        return dt.datetime(2024, 1, 1, h, m, tzinfo=dt.timezone.utc)
     rows = [
         (1, t(10, 59), "pv", 5), (1, t(11, 0), "cart", 5), (1, t(13, 0), "order", 5),
         (2, t(10, 59), "pv", 6), (2, t(11, 30), "cart", 6), (2, t(12, 0), "fav", 6), (2, t(12, 1), "order", 6),
@@ -123,3 +124,17 @@ def test_adjacent_conversion_across_hour_edges(spark, scratch):
     got = sorted((r.user_id, r.item_id) for r in b.adjacent_conversion(spark, scratch).collect())
     # User 4's rows tie on time and order by type name: cart, order, pv - no pattern.
     assert got == [(1, 5), (3, 8)]
+
+
+def test_running_user_stats_match_whole_timeline_window(spark, mid_dir):
+    from pyspark.sql import Window
+
+    got = b.running_user_stats(spark, mid_dir)
+    ev = (spark.read.parquet(f"{mid_dir}/behavior_log.parquet").where("user_id IS NOT NULL AND event_time IS NOT NULL")
+          .withColumn("type", F.lower(F.trim("event_type"))))
+    ev = ev.withColumn("_seq", F.xxhash64("server_time", "type", "item_id"))
+    w = Window.partitionBy("user_id").orderBy("event_time", "server_time", "type", F.col("item_id").asc_nulls_first(),
+                                              "_seq").rowsBetween(Window.unboundedPreceding, 0)
+    exp = ev.select("user_id", "event_time", "type", "item_id",
+                    F.sum((F.col("type") == "click").cast("long")).over(w).alias("clicks_so_far"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, exp.collect()), key=str)

@@ -336,3 +336,40 @@ def test_retrieval_helpers(spark):
     hits = spark.createDataFrame([(1, 1, 1, 2)], "query_id INT, rank INT, doc_id INT, pos INT")
     ctx = rt.assemble_context(hits, chunks, budget=25).first().context
     assert ctx == "[1] t1\n[1] t2"
+
+
+def test_format_round_trips(spark, scratch):
+    # Made-up rows with nested types, nulls and a null marker.
+    df = spark.createDataFrame([(1, ["a", "b"], {"k": 1.5}, ("x", 2)), (2, None, None, None)],
+                               "id INT, tags ARRAY<STRING>, props MAP<STRING, DOUBLE>, s STRUCT<a: STRING, b: INT>")
+    df.write.orc(f"{scratch}/orc")
+    assert rows(spark.read.orc(f"{scratch}/orc")) == rows(df)
+    df.write.json(f"{scratch}/json")
+    assert rows(spark.read.schema(df.schema).json(f"{scratch}/json")) == rows(df)
+    flat = spark.createDataFrame([(1, "a"), (2, None)], "id INT, v STRING")
+    flat.write.option("header", True).option("nullValue", "\\N").csv(f"{scratch}/csv")
+    back = spark.read.option("header", True).option("nullValue", "\\N").schema("id INT, v STRING").csv(f"{scratch}/csv")
+    assert rows(back) == rows(flat)
+
+
+def test_secure_view(spark):
+    from mercata.plans import privacy as pv
+
+    # Made-up personal data for the test.
+    df = spark.createDataFrame([(1, "13812345678", "north", "x"), (2, "13900000000", "south", "y")],
+                               "id INT, phone STRING, region STRING, secret STRING")
+    policies = [pv.ViewPolicy("analyst", F.col("region") == "north", (("phone", "phone"),), ("secret",))]
+    out = pv.secure_view(df, "analyst", policies).collect()
+    assert [(r.id, r.phone) for r in out] == [(1, "138****5678")] and "secret" not in out[0].asDict()
+    assert pv.secure_view(df, "guest", policies).count() == 0
+
+
+def test_embed_with_caller_encoder(spark):
+    import numpy as np
+
+    def encoder(texts):
+        return np.asarray([[len(t), t.count(" ")] for t in texts], dtype=np.float32)
+
+    df = spark.createDataFrame([(1, "a b", "c"), (2, None, "dd")], "id INT, title STRING, body STRING")
+    got = {r.id: list(r.embedding) for r in rt.embed_with(df, ["title", "body"], encoder, 2, batch=1).collect()}
+    assert got == {1: [5.0, 2.0], 2: [3.0, 1.0]}

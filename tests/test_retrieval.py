@@ -83,7 +83,8 @@ def test_quantized_recall_and_exact_scores(spark, mid_dir, truth):
 def test_bm25_matches_direct_formula(spark, small_dir):
     docs = pd.read_parquet(f"{small_dir}/documents.parquet")
     qs = pd.read_parquet(f"{small_dir}/benchmark.parquet")
-    tok = lambda s: [t for t in re.split(r"[^\w]+|_", s.lower()) if t]
+    def tok(s):
+        return [t for t in re.split(r"[^\w]+|_", s.lower()) if t]
     dt = {d: Counter(tok(t)) for d, t in zip(docs.doc_id, docs.text)}
     dl = {d: sum(c.values()) for d, c in dt.items()}
     avgdl = sum(dl.values()) / len(dl)

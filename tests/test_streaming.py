@@ -177,3 +177,24 @@ def test_batch_forms_match_sql(spark, mid_dir, job, sql):
     from tests.conftest import assert_same_rows
 
     assert_same_rows(job(spark, mid_dir), mid_dir, sql)
+
+
+def test_user_sessions_stream_equals_batch(spark, small_dir, tmp):
+    src = f"{small_dir}/behavior_log.parquet"
+    far = pd.Timestamp("2030-01-01", tz="UTC")
+    extra = _sentinels(pq.read_schema(src), lambda k: {"event_time": far + pd.Timedelta(days=k), "server_time": far,
+                                                      "user_id": -k, "event_type": "pv", "session_id": "x"})
+    land = _land(src, f"{tmp}/in", 3, order="event_time", extra=extra)
+    j.run_user_sessions(stream_table(spark, land, "behavior_log", max_files=1), f"{tmp}/out",
+                        f"{tmp}/ck").awaitTermination()
+    got = spark.read.parquet(f"{tmp}/out/batch_id=*").drop("batch_id").filter(F.col("user_id") > 0)
+    assert _rows(got) == _rows(b.user_sessions(spark, small_dir))
+
+
+def test_activity_features_stream_equals_backfill(spark, small_dir, tmp):
+    from mercata.plans import features
+
+    land = _land(f"{small_dir}/behavior_log.parquet", f"{tmp}/in", 3)
+    j.run_activity_features(stream_table(spark, land, "behavior_log", max_files=1), f"{tmp}/t",
+                            f"{tmp}/ck").awaitTermination()
+    assert _rows(j.read_activity_features(spark, f"{tmp}/t")) == _rows(features.activity_features(spark, small_dir))
