@@ -152,3 +152,19 @@ SELECT user_id, currency, CAST(coalesce(sum(sent), 0) AS DECIMAL(26,2)) AS sent,
        CAST(coalesce(sum(received), 0) - coalesce(sum(sent), 0) AS DECIMAL(27,2)) AS net
 FROM l GROUP BY 1, 2
 """
+
+
+def category_reach_monthly(spark: SparkSession, base_dir: str, lg_k: int = 12) -> DataFrame:
+    """Approximate distinct users per category and month, merged from daily
+    HLL sketches (mergeable, so days never need rescanning), with the exact
+    count beside it for comparison."""
+    ev = Tables(spark, base_dir).behavior_log.filter(F.col("user_id").isNotNull() & F.col("category_id").isNotNull()
+                                                     & F.col("event_time").isNotNull())
+    daily = ev.groupBy(utc_date("event_time").alias("dt"), "category_id").agg(
+        F.hll_sketch_agg("user_id", lg_k).alias("sketch"))
+    monthly = daily.groupBy(F.date_trunc("month", "dt").cast("date").alias("month"), "category_id").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("users_approx"))
+    exact = ev.groupBy(F.date_trunc("month", "event_time").cast("date").alias("month"), "category_id").agg(
+        F.countDistinct("user_id").alias("users_exact"))
+    return monthly.join(exact, ["month", "category_id"]).select(
+        "month", "category_id", F.col("users_approx").cast("bigint"), F.col("users_exact").cast("bigint"))

@@ -562,3 +562,39 @@ SELECT coalesce(s.dt, t.dt) AS dt, coalesce(source_count, 0) AS source_count,
                 ELSE coalesce(target_count, 0)::DOUBLE / source_count BETWEEN 0.95 AND 1.05 END, false) AS passed
 FROM s FULL JOIN t ON s.dt = t.dt
 """
+
+
+# Order channels reported as their own column; other values go to 'other'.
+CHANNELS = ("app", "web", "h5", "mini_program")
+
+
+def channel_gmv_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily GMV of sold orders by create date with one column per channel
+    (unlisted or null channels under 'other') and the day's total."""
+    s = sold_orders(Tables(spark, base_dir).order_log, ["channel", "total_amount", "create_time"])
+    ch = norm("channel")
+    s = s.withColumn("_ch", F.when(ch.isin(*CHANNELS), ch).otherwise(F.lit("other")))
+    p = s.groupBy(utc_date("create_time").alias("dt")).pivot("_ch", [*CHANNELS, "other"]).agg(
+        F.sum("total_amount"))
+    cols = [*CHANNELS, "other"]
+    out = p.select("dt", *[zero_money(F.col(c)).alias(c) for c in cols])
+    total = F.lit(0).cast("decimal(26,2)")
+    for c in cols:
+        total = total + F.col(c)
+    return out.withColumn("total", total.cast("decimal(26,2)"))
+
+
+CHANNEL_GMV_PIVOT_SQL = f"""
+WITH latest AS ({LATEST_ORDERS_SQL}),
+s AS (SELECT CAST(timezone('UTC', create_time) AS DATE) AS dt,
+             CASE WHEN lower(trim(channel)) IN ('app', 'web', 'h5', 'mini_program') THEN lower(trim(channel))
+                  ELSE 'other' END AS ch, total_amount
+      FROM latest WHERE lower(trim(order_status)) IN ('paid', 'shipped', 'completed'))
+SELECT dt, CAST(coalesce(sum(total_amount) FILTER (WHERE ch = 'app'), 0) AS DECIMAL(26,2)) AS app,
+       CAST(coalesce(sum(total_amount) FILTER (WHERE ch = 'web'), 0) AS DECIMAL(26,2)) AS web,
+       CAST(coalesce(sum(total_amount) FILTER (WHERE ch = 'h5'), 0) AS DECIMAL(26,2)) AS h5,
+       CAST(coalesce(sum(total_amount) FILTER (WHERE ch = 'mini_program'), 0) AS DECIMAL(26,2)) AS mini_program,
+       CAST(coalesce(sum(total_amount) FILTER (WHERE ch = 'other'), 0) AS DECIMAL(26,2)) AS other,
+       CAST(sum(total_amount) AS DECIMAL(26,2)) AS total
+FROM s GROUP BY dt
+"""

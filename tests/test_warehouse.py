@@ -39,3 +39,14 @@ def test_medallion_publish_rewrites_only_written_days(spark, small_dir, scratch)
     bronze = spark.read.parquet(f"{scratch}/bronze")
     assert {"_ingested_at", "_source_file", "_batch_id"} <= set(bronze.columns)
     assert bronze.count() == spark.read.parquet(f"{small_dir}/order_log.parquet").count()
+
+
+def test_channel_gmv_pivot_matches_sql(spark, mid_dir):
+    assert_same_rows(w.channel_gmv_pivot(spark, mid_dir), mid_dir, w.CHANNEL_GMV_PIVOT_SQL)
+
+
+def test_category_reach_within_sketch_error(spark, mid_dir):
+    from mercata.plans import rollups
+
+    for r in rollups.category_reach_monthly(spark, mid_dir).collect():
+        assert abs(r.users_approx - r.users_exact) <= max(2, 0.05 * r.users_exact)
