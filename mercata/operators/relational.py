@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercata.operators.timeline import running_max_by_key
+
 # --------------------------------------------------------------------------- projections
 
 
@@ -104,7 +106,8 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_t
 
     Both sides go into one time-ordered stream per key, right rows first on
     equal times, and a running maximum carries the latest right row forward,
-    so no range join and no per-key pairs are formed.
+    so no range join and no per-key pairs are formed; the maximum runs per
+    (key, day) with earlier days' maxima carried in, so no key is one task.
     """
     rs = right.select(F.col(key), F.unix_micros(F.col(right_ts).cast("timestamp")).alias("_t"),
                       F.lit(0).alias("_k"),
@@ -116,8 +119,8 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_t
     rs = rs.withColumn("_l", F.lit(None).cast(ls.schema["_l"].dataType))
     ls = ls.withColumn("_r", F.lit(None).cast(rs.schema["_r"].dataType))
     u = rs.unionByName(ls)
-    w = Window.partitionBy(key).orderBy("_t", "_k").rowsBetween(Window.unboundedPreceding, 0)
-    u = u.withColumn("_m", F.max("_r").over(w)).filter(F.col("_k") == 1)
+    day = F.floor(F.col("_t") / F.lit(86_400_000_000))
+    u = running_max_by_key(u, key, day, [F.col("_t"), F.col("_k")], "_r", "_m").filter(F.col("_k") == 1)
     return u.select(*[F.col(f"_l.{c}").alias(c) for c in left.columns],
                     *[F.col(f"_m.{c}").alias(c) for c in right_cols])
 

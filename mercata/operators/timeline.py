@@ -131,3 +131,20 @@ def running_sums_by_key(df: DataFrame, key: str, bucket: Column, order: Sequence
     d = d.join(per, [key, "_bkt"], "left")
     d = d.withColumns({f"{c}_so_far": F.col(f"_{c}_in") + F.col(f"_{c}_off") for c in cols})
     return d.drop("_bkt", *[f"_{c}_in" for c in cols], *[f"_{c}_off" for c in cols])
+
+
+def running_max_by_key(df: DataFrame, key: str, bucket: Column, order: Sequence[Column], col: str,
+                       out: str) -> DataFrame:
+    """Running maximum of ``col`` (nulls ignored) per key in ``order``, computed
+    within (key, bucket) and combined with the maximum of the key's earlier
+    buckets, so no task holds a whole key.  ``bucket`` must grow with ``order``."""
+    d = df.withColumn("_bkt", bucket)
+    w = Window.partitionBy(key, "_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("_in_max", F.max(col).over(w))
+    per = d.groupBy(key, "_bkt").agg(F.max(col).alias("_b_max"))
+    before = Window.partitionBy(key).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    per = per.select(key, "_bkt", F.max("_b_max").over(before).alias("_prior"))
+    d = d.join(per, [key, "_bkt"], "left")
+    best = F.when(F.col("_prior").isNull(), F.col("_in_max")).when(F.col("_in_max").isNull(), F.col("_prior")) \
+        .otherwise(F.greatest("_in_max", "_prior"))
+    return d.withColumn(out, best).drop("_bkt", "_in_max", "_prior")

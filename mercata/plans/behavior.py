@@ -13,7 +13,7 @@ from mercata.functions.columns import count_where, date_lit, norm, ratio, ts_lit
 from mercata.operators.ranking import top_k, top_n_per_group
 from mercata.operators.stats import exact_percentiles
 from mercata.operators.timeline import (
-    MICROS, count_in_trailing, leads_across_buckets, previous_time, running_sums_by_key, runs, with_halo,
+    MICROS, count_in_trailing, leads_across_buckets, previous_time, running_sums_by_key, with_halo,
 )
 from mercata.plans.common import success_payments, typed_events
 from mercata.sources.tables import Tables
@@ -312,12 +312,19 @@ FROM r WHERE rank <= 20
 
 
 def sequence_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Position in session, the user's events that day, seconds since the user's previous event."""
-    ev = _timed_user_events(spark, base_dir)
-    in_session = Window.partitionBy("session_id").orderBy(
-        "event_time", "server_time", "type", F.col("item_id").asc_nulls_first())
-    d = ev.withColumn("seq_in_session", F.row_number().over(in_session))
-    d = d.withColumn("user_day_events", F.count(F.lit(1)).over(Window.partitionBy("user_id", utc_date("event_time"))))
+    """Position in session, the user's events that day, seconds since the user's previous event.
+
+    Positions are running counts per session computed within (session, hour)
+    and offset by the session's earlier hours; day counts are an aggregate
+    joined back; previous times stitch per day.  No window spans a whole
+    session or user, so long sessions and very active users are spread out.
+    """
+    ev = _timed_user_events(spark, base_dir).withColumn("_one", F.lit(1))
+    order = [F.col("event_time"), F.col("server_time"), F.col("type"), F.col("item_id").asc_nulls_first()]
+    d = running_sums_by_key(ev, "session_id", F.date_trunc("hour", "event_time"), order, ["_one"])
+    d = d.withColumnRenamed("_one_so_far", "seq_in_session")
+    per_day = ev.groupBy("user_id", utc_date("event_time").alias("_d")).agg(F.count(F.lit(1)).alias("user_day_events"))
+    d = d.withColumn("_d", utc_date("event_time")).join(per_day, ["user_id", "_d"], "left")
     d = previous_time(d, "user_id", "event_time", "_prev", tiebreak=["session_id", "seq_in_session"])
     return d.select("user_id", "session_id", "event_time", F.col("type").alias("event_type"), "item_id",
                     F.col("seq_in_session").cast("int"), F.col("user_day_events").cast("bigint"),
@@ -559,10 +566,16 @@ WHERE a.type = 'pv' AND b.type = 'cart' AND c.type = 'order'
 
 
 def payment_failure_runs(spark: SparkSession, base_dir: str, min_len: int = 3) -> DataFrame:
-    """Runs of at least ``min_len`` consecutive failed payments of a user."""
-    p = Tables(spark, base_dir).payments
-    r = runs(p, ["user_id"], [F.col("pay_time"), F.col("payment_id")], norm("status") == "failed")
-    g = r.filter(F.col("_run").isNotNull()).groupBy("user_id", "_run").agg(
+    """Runs of at least ``min_len`` consecutive failed payments of a user.
+
+    Failed payments of one run share the number of the user's non-failed
+    payments before them; that running count is computed per (user, day)
+    with offsets from earlier days, so no window spans a user's history.
+    """
+    p = Tables(spark, base_dir).payments.withColumn("_failed", norm("status") == "failed")
+    p = p.withColumn("_ok", F.when(F.coalesce(F.col("_failed"), F.lit(False)), 0).otherwise(1))
+    r = running_sums_by_key(p, "user_id", F.to_date("pay_time"), [F.col("pay_time"), F.col("payment_id")], ["_ok"])
+    g = r.filter(F.coalesce(F.col("_failed"), F.lit(False))).groupBy("user_id", "_ok_so_far").agg(
         F.min(F.struct("pay_time", "payment_id")).alias("_f"), F.max(F.struct("pay_time", "payment_id")).alias("_l"),
         F.count(F.lit(1)).alias("failures"))
     return g.filter(F.col("failures") >= min_len).select(

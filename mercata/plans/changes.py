@@ -14,6 +14,7 @@ from mercata.functions.cdc import PRODUCT_TOPIC, USER_TOPIC, decode_changes
 from mercata.functions.columns import norm, ts_lit, whole_days_between
 from mercata.operators.dedup import keep_latest
 from mercata.operators.ranking import top_n_per_group
+from mercata.operators.timeline import running_max_by_key
 from mercata.plans.common import latest_orders, order_states_at
 from mercata.sources.tables import Tables
 
@@ -103,7 +104,8 @@ def order_price_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     As-of join without a range join: changes and orders of a product are put
     in one time-ordered stream (changes first on equal times); a running
     maximum of the change's log position carries the governing change to each
-    order row.
+    order row.  The running maximum is taken per (product, day) and combined
+    with earlier days' maxima, so a product with many orders is not one task.
     """
     t = Tables(spark, base_dir)
     orders = latest_orders(t.order_log, ["product_id", "create_time"]).select("order_id", "product_id", "create_time")
@@ -116,9 +118,10 @@ def order_price_asof(spark: SparkSession, base_dir: str) -> DataFrame:
                            F.lit(None).cast(c_rows.schema["_chg"].dataType).alias("_chg"))
     c_rows = c_rows.withColumn("_t", F.col("_t").cast("double"))
     u = c_rows.unionByName(o_rows)
-    w = (Window.partitionBy("product_id").orderBy("_t", "_kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    u = u.withColumn("_gov", F.max("_chg").over(w)).filter(F.col("_kind") == 1)
+    # Per (product, day) windows plus the best change of earlier days: hot
+    # products spread over many tasks.
+    u = running_max_by_key(u, "product_id", F.floor(F.col("_t") / F.lit(86_400_000.0)),
+                           [F.col("_t"), F.col("_kind")], "_chg", "_gov").filter(F.col("_kind") == 1)
     return u.select("order_id", "product_id", "create_time",
                     F.when(F.col("_gov.op") != "d", F.col("_gov.price")).cast("decimal(10,2)").alias("price_at_order"),
                     F.timestamp_millis("_gov.ts_ms").alias("price_time"))

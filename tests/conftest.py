@@ -27,6 +27,7 @@ def data_root() -> str:
 def spark():
     ckpt = tempfile.mkdtemp(prefix="mercata-test-ckpt-")
     s = local_session(shuffle_partitions=8, extra={"spark.checkpoint.dir": ckpt,
+                                                   "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="mercata-wh-"),
                                                    "spark.driver.memory": "8g"})
     yield s
 
