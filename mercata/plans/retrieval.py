@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercata.operators.ranking import top_n_per_group
+from mercata.operators.timeline import running_sums_by_key
 from mercata.operators.vectors import blocked_top_k, exact_cosine, norm_of
 from mercata.sources.tables import Tables
 
@@ -139,13 +140,21 @@ def rrf(rankings: DataFrame, key: str, item: str, k: int = 60) -> DataFrame:
 
 
 def review_rrf_ranking(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
-    """Each product's reviews ordered by fusing a usefulness and a recency ranking."""
-    r = Tables(spark, base_dir).reviews.dropDuplicates(["review_id"])
-    by_votes = Window.partitionBy("product_id").orderBy(F.col("helpful_votes").desc(), F.col("review_id").asc())
-    by_time = Window.partitionBy("product_id").orderBy(F.col("review_time").desc(), F.col("review_id").asc())
-    ranked = r.select("product_id", "review_id", F.row_number().over(by_votes).alias("rv"),
-                      F.row_number().over(by_time).alias("rt"))
-    long = ranked.select("product_id", "review_id", F.explode(F.array("rv", "rt")).alias("rank"))
+    """Each product's reviews ordered by fusing a usefulness and a recency ranking.
+
+    Rank positions are running counts per product computed within buckets
+    that follow each ranking's order (vote value and id range; review day) and
+    offset by the product's earlier buckets, so a product with very many
+    reviews is spread over many tasks.
+    """
+    r = Tables(spark, base_dir).reviews.dropDuplicates(["review_id"]).withColumn("_one", F.lit(1))
+    by_votes = [F.col("helpful_votes").desc(), F.col("review_id").asc()]
+    votes_bucket = F.struct((-F.col("helpful_votes")).alias("v"), F.floor(F.col("review_id") / 4096).alias("i"))
+    r = running_sums_by_key(r, "product_id", votes_bucket, by_votes, ["_one"]).withColumnRenamed("_one_so_far", "rv")
+    by_time = [F.col("review_time").desc(), F.col("review_id").asc()]
+    r = running_sums_by_key(r, "product_id", -F.unix_date(F.to_date("review_time")), by_time, ["_one"]) \
+        .withColumnRenamed("_one_so_far", "rt")
+    long = r.select("product_id", "review_id", F.explode(F.array("rv", "rt")).alias("rank"))
     fused = rrf(long, "product_id", "review_id")
     best = top_n_per_group(fused, ["product_id"], [F.col("score").desc(), F.col("review_id").asc()], n)
     return best.select("product_id", F.col("rank").cast("int"), "review_id", "score")
