@@ -60,9 +60,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's checkpoint folder and return it.
 
     Reliable checkpoints survive the loss of an executor, unlike local ones.
+    The input is cached while the checkpoint is written, so it is computed
+    once rather than once for the action and again for the files.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
