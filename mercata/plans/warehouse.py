@@ -205,6 +205,7 @@ def payment_detail(spark: SparkSession, base_dir: str) -> DataFrame:
         "order_id", "product_id", "province_id", F.col("create_time").alias("order_create_time"))
     d = (success_payments(t.payments).join(orders, "order_id", "inner")
          .join(t.products.select("product_id", "category", "brand"), "product_id", "left")
+         # provinces is a fixed table of 60 cities: a proven-small broadcast.
          .join(F.broadcast(t.provinces.select("province_id", "province")), "province_id", "left"))
     return d.select("payment_id", "order_id", "user_id", "pay_amount", "pay_type", "pay_time",
                     utc_date("pay_time").alias("dt"), "product_id", "order_create_time", "category", "brand",
@@ -263,6 +264,7 @@ def trade_daily(spark: SparkSession, base_dir: str) -> DataFrame:
                                                                               "province_id")
     p = (success_payments(t.payments).join(orders, "order_id", "inner")
          .join(t.products.select("product_id", "category"), "product_id", "left")
+         # provinces is a fixed table of 60 cities: a proven-small broadcast.
          .join(F.broadcast(t.provinces.select("province_id", "province")), "province_id", "left"))
     g = p.groupBy(utc_date("pay_time").alias("dt"), "category", "province").agg(
         F.countDistinct("order_id").alias("orders"),
