@@ -3,6 +3,8 @@ lag and erasure of data subjects."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,9 +47,10 @@ def compact_behavior_files(spark: SparkSession, base_dir: str, target_bytes: int
 # --------------------------------------------------------------------------- partitions
 
 
-def partition_row_counts(spark: SparkSession, base_dir: str, table: str = "order_log_by_dt") -> DataFrame:
+def partition_row_counts(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
     """Write the order extract partitioned by dt, register it, and list rows per partition."""
     root = files.scratch_dir(spark, "order-log-by-dt")
+    table = table or f"order_log_by_dt_{uuid.uuid4().hex[:8]}"
     files.write_partitioned(Tables(spark, base_dir).order_log, root, ["dt"])
     files.register_partitioned(spark, table, root, SCHEMAS["order_log"], "dt")
     return files.partition_counts(spark, table, "dt").select(F.col("dt").cast("string"),

@@ -42,9 +42,11 @@ def partition_counts(spark: SparkSession, table: str, by: str) -> DataFrame:
 
 
 def register_partitioned(spark: SparkSession, name: str, path: str, schema_ddl: str, by: str) -> None:
-    """Register a partitioned Parquet folder as a catalog table and discover its partitions."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({schema_ddl}) USING parquet PARTITIONED BY ({by}) LOCATION '{path}'")
+    """Register a partitioned Parquet folder as an external catalog table (if
+    the name is free) and discover its partitions.  An existing table is never
+    dropped."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING parquet PARTITIONED BY ({by}) "
+              f"LOCATION '{path}'")
     spark.catalog.recoverPartitions(name)
 
 
