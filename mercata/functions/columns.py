@@ -42,19 +42,11 @@ def zero_money(c: Column, precision: int = 26, scale: int = 2) -> Column:
     return F.coalesce(c, F.lit(0).cast(f"decimal({precision},{scale})")).cast(f"decimal({precision},{scale})")
 
 
-def epoch_ms_to_ts(c: str | Column) -> Column:
-    return F.timestamp_millis(col_of(c).cast("long"))
-
-
 def whole_days_between(start: Column, end: Column) -> Column:
     """Whole days from start to end, rounded down."""
     return F.floor((F.unix_micros(end) - F.unix_micros(start)) / F.lit(86_400_000_000)).cast("int")
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000.0)
-
-
 def ts_lit(value) -> Column:
     """A timestamp literal from text such as '2024-03-01 00:00:00' (UTC session)."""
     if isinstance(value, Column):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercata.functions.columns import (
-    SOLD_STATUSES, count_where, date_lit, norm, ratio, utc_date, zero_money,
+    count_where, date_lit, norm, ratio, utc_date, zero_money,
 )
 from mercata.operators.ranking import assign_sequence, top_k
 from mercata.plans.common import latest_orders, sold_orders, success_payments, typed_events

@@ -81,13 +81,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return line
 
 
-def list_names(spark: SparkSession, root: str) -> list[str]:
-    p, fs = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
-
-
 def current_version(spark: SparkSession, root: str) -> str | None:
     version = read_text(spark, f"{root}/{POINTER}")
     return f"{root}/{version.strip()}" if version else None
