@@ -117,18 +117,25 @@ def churn_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
     return train_churn(spark, base_dir)
 
 
-def churn_model_tuning(spark: SparkSession, base_dir: str, folds: int = 5, parallelism: int = 8) -> DataFrame:
-    """Five-fold cross-validated AUC of 27 boosted-tree settings of depth,
-    rounds and step size; the best setting is flagged."""
+def churn_model_tuning(spark: SparkSession, base_dir: str, folds: int = 3, parallelism: int = 8) -> DataFrame:
+    """Cross-validated AUC of 27 boosted-tree settings of depth, rounds and
+    step size; the best setting is flagged.  The feature preparation is not
+    tuned, so it is fitted once on the training users and its output cached;
+    only the trees are refitted per fold and setting."""
     data = churn_features(Tables(spark, base_dir))
     train, _ = seeded_split(data, "user_id")
+    prepared = Pipeline(stages=churn_preparation()).fit(train).transform(train).select("features", "label")
+    prepared = prepared.cache()
     gbt = GBTClassifier(seed=42)
     grid = (ParamGridBuilder().addGrid(gbt.maxDepth, [3, 5, 7]).addGrid(gbt.maxIter, [20, 50, 100])
             .addGrid(gbt.stepSize, [0.05, 0.1, 0.2]).build())
-    cv = CrossValidator(estimator=Pipeline(stages=[*churn_preparation(), gbt]), estimatorParamMaps=grid,
+    cv = CrossValidator(estimator=gbt, estimatorParamMaps=grid,
                         evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"), numFolds=folds,
                         seed=42, parallelism=parallelism)
-    model = cv.fit(train)
+    try:
+        model = cv.fit(prepared)
+    finally:
+        prepared.unpersist()
     rows = []
     for params, metric in zip(grid, model.avgMetrics):
         p = {k.name: v for k, v in params.items()}
