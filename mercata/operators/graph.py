@@ -19,33 +19,45 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
+def _large_star(links: DataFrame) -> DataFrame:
+    """Every vertex tells its larger neighbours the smallest vertex it knows."""
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("_least"))
+    return both.join(least, "u").filter(F.col("v") > F.col("u")).select(
+        F.col("v").alias("u"), F.least("u", "_least").alias("v")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Every vertex tells its smaller neighbours, and itself, the smallest one."""
+    least = links.groupBy("u").agg(F.min("v").alias("_least"))
+    told = links.join(least, "u").filter(F.col("v") > F.col("_least")).select(
+        F.col("v").alias("u"), F.col("_least").alias("v"))
+    return told.unionByName(least.withColumnRenamed("_least", "v")).distinct()
+
+
 def components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Weakly connected components labelled by their smallest vertex id.
 
-    Vertices are ``vertices`` plus every edge endpoint.  Each round takes the
-    minimum label over a vertex's neighbours, then jumps
-    every label to its own label's label (pointer jumping), which halves the
-    distance to the component minimum.  Stops when no label changes.
+    Alternates large-star and small-star rounds, which turn every component
+    into a star around its smallest vertex.  Both keep the number of links
+    near that of the input, and long paths shrink geometrically, so a path of
+    hundreds of vertices takes about ten rounds.  Vertices are ``vertices``
+    plus every edge endpoint; null endpoints link nothing.
     ``vertices(id)``, ``edges(src, dst)``; returns ``(id, component)``.
     """
-    nb = undirected(edges)
-    nb = cut_lineage(nb)
-    ids = vertices.select("id").unionByName(nb.select(F.col("a").alias("id"))).distinct()
-    labels = ids.withColumn("component", F.col("id"))
-    labels = cut_lineage(labels)
+    links = cut_lineage(edges.filter(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct())
+    ids = vertices.select("id").union(edges.select("src")).union(edges.select("dst")).filter(
+        F.col("id").isNotNull()).distinct()
+    before = None
     while True:
-        via = nb.join(labels.withColumnRenamed("id", "b"), "b").groupBy("a").agg(F.min("component").alias("_m"))
-        step = labels.join(via.withColumnRenamed("a", "id"), "id", "left").select(
-            "id", F.least("component", F.coalesce("_m", "component")).alias("component"))
-        jumped = step.alias("s").join(step.alias("p"), F.col("s.component") == F.col("p.id"), "left").select(
-            F.col("s.id").alias("id"), F.least(F.col("s.component"), F.coalesce(F.col("p.component"),
-                                                                              F.col("s.component"))).alias("component"))
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("component", "_old"), "id") \
-            .filter(F.col("component") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if state == before or not state[0]:
+            break
+        before = state
+        links = cut_lineage(_small_star(_large_star(links)))
+    return ids.join(links.select(F.col("u").alias("id"), F.col("v").alias("component")), "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component"))
 
 
 def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
