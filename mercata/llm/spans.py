@@ -6,35 +6,50 @@ A span is a struct of ``start`` and ``end`` (code points, end exclusive),
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CONTEXT = 48
+BLOCK = 200
 SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 MARKS = "array<struct<start:int,kind:int,end:int>>"
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body names it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def match_spans(text: Column, regex: str) -> Column:
     """All leftmost, non-overlapping matches of a regex that never matches the
-    empty string.  The text between matches gives their positions."""
+    empty string.  The text between matches gives their positions.
+
+    Matches are gathered in blocks, since adding to an array copies it."""
     found = F.regexp_extract_all(text, F.lit(regex), F.lit(0))
-    steps = F.zip_with(F.split(text, regex, -1), found, lambda gap, value: F.struct(
-        gap.alias("gap"), value.alias("value")))
-    steps = F.filter(steps, lambda s: s["value"].isNotNull())
-    start = F.lit(None).cast(f"struct<at:int,found:{SPANS}>")
-    start = F.coalesce(start, F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found")))
+    steps = F.filter(F.zip_with(F.split(text, regex, -1), found, lambda gap, value: F.struct(
+        F.substring(gap, -CONTEXT, CONTEXT).alias("before"), F.char_length(gap).alias("gap"),
+        F.char_length(value).alias("size"), value.alias("value"))), lambda s: s["value"].isNotNull())
 
     def step(so_far: Column, s: Column) -> Column:
-        at = so_far["at"] + F.char_length(s["gap"])
-        end = at + F.char_length(s["value"])
-        span = F.struct(at.alias("start"), end.alias("end"), s["value"].alias("value"),
-                        F.substring(s["gap"], -CONTEXT, CONTEXT).alias("before"))
-        return F.struct(end.alias("at"), F.concat(so_far["found"], F.array(span)).alias("found"))
-
-    return F.when(text.rlike(regex), F.aggregate(steps, start, step, lambda s: s["found"])).otherwise(
-        F.array().cast(SPANS))
+        start = so_far["at"] + s["gap"]
+        span = F.struct(start.alias("start"), (start + s["size"]).alias("end"), s["value"].alias("value"),
+                        s["before"].alias("before"))
+        return F.struct((start + s["size"]).alias("at"), F.concat(so_far["found"], F.array(span)).alias("found"))
+
+    def block(steps: Column, first: Column) -> Column:
+        return F.aggregate(F.slice(steps, first, BLOCK), F.struct(
+            F.lit(0).alias("at"), F.array().cast(SPANS).alias("found")), step)
+
+    def shifted(blocks: Column) -> Column:
+        return F.flatten(F.transform(blocks, lambda b, i: let(F.aggregate(F.slice(blocks, 1, i), F.lit(0), lambda n, x: (
+            n + x["at"])), lambda moved: F.transform(b["found"], lambda s: F.struct(
+                (s["start"] + moved).alias("start"), (s["end"] + moved).alias("end"), s["value"].alias("value"),
+                s["before"].alias("before"))))))
+
+    blocks = let(steps, lambda s: F.transform(F.sequence(F.lit(1), F.size(s), F.lit(BLOCK)), lambda i: block(s, i)))
+    return F.when(text.rlike(regex), let(blocks, shifted)).otherwise(F.array().cast(SPANS))
 
 
 def marks(spans: Column, kind: int) -> Column:
