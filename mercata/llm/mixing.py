@@ -56,54 +56,84 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
     return totals.select("source", "source_size", F.least(limit, F.col("_level") * F.col("_weight")).alias("target"))
 
 
-def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
-                weights: Sequence[float] = (1, 2, 3), most: float = 3.0) -> DataFrame:
-    """How many words of every document the mix takes.
-
-    Returns one row per row of ``docs``: ``key``, ``source``, ``size`` (words),
-    ``source_size``, ``target`` (of its source) and ``taken`` (words, repeats
-    counted; at most ``most`` times ``size``, rounded up).  At most one document
-    of a source is taken in part, so that its source meets the target.  A null
-    text has no words, null sources form one source, and rows that agree in
-    key and text share their last repeat evenly.  Reruns give equal results.
-    """
-    digits = F.array(*[F.pmod(F.shiftright("_hash", 10 * i), F.lit(BASE)).cast("int") for i in range(DIGITS)])
-    sized = docs.select(F.col(key).alias("key"), F.col(source).cast("string").alias("source"),
-                        word_count(F.col(text).cast("string")).alias("size"),
-                        F.xxhash64(F.col(key), F.col(text)).alias("_hash"))
-    sized = cut_lineage(sized.select("key", "source", "size", digits.alias("place")))
+def _sized(docs: DataFrame, key: str, source: str, text: str) -> DataFrame:
+    """``docs`` with ``_source``, ``size`` in words and ``place``, the digits of each row's hash."""
+    plain = F.col(text).cast("string")
+    hashed = F.xxhash64(F.col(key), plain)
+    return docs.withColumns({
+        "_source": F.col(source).cast("string"), "size": word_count(plain),
+        "place": F.array(*[F.pmod(F.shiftright(hashed, 10 * i), F.lit(BASE)).cast("int") for i in range(DIGITS)])})
+
+
+def thresholds(sized: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
+    """One row per source of ``sized(source, size, place)``: its ``target``, how
+    often it is taken ``whole``, and the ``path`` of hash digits to the bucket in
+    which ``left`` words of ``words`` complete the target."""
     targets = source_targets(sized, weights, most).withColumn(
         "whole", F.floor(F.col("target") / F.greatest("source_size", F.lit(1))))
     edges = targets.withColumn("left", F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("bigint"))
     edges = cut_lineage(edges.withColumn("path", F.array().cast("array<int>")))
     for digit in range(DIGITS):
-        # Sums of the buckets inside each source's boundary bucket only.
-        edge = edges.select(F.col("source").alias("_source"), "path", "left")
-        inside = sized.join(edge, sized["source"].eqNullSafe(edge["_source"]) & (
-            F.slice("place", 1, digit) == F.col("path"))) if digit else sized.join(
-            edge, sized["source"].eqNullSafe(edge["_source"]))
-        sums = inside.groupBy("_source", F.element_at("place", digit + 1).alias("bucket")).agg(
+        # Only the boundary bucket of each source is summed again.
+        edge = edges.select(F.col("source").alias("_edge"), "path", "left")
+        here = sized["source"].eqNullSafe(edge["_edge"])
+        inside = sized.join(edge, here & (F.slice("place", 1, digit) == F.col("path")) if digit else here)
+        sums = inside.groupBy("_edge", F.element_at("place", digit + 1).alias("bucket")).agg(
             F.sum("size").alias("words"), F.count(F.lit(1)).alias("docs"), F.first("left").alias("left"))
-        order = Window.partitionBy("_source").orderBy("bucket")
+        order = Window.partitionBy("_edge").orderBy("bucket")
         sums = sums.withColumn("_before", F.sum("words").over(order) - F.col("words"))
         found = sums.filter((F.col("_before") <= F.col("left")) & (
             F.col("left") < F.col("_before") + F.col("words"))).select(
-            "_source", "bucket", "docs", "words", (F.col("left") - F.col("_before")).alias("_left"))
+            "_edge", "bucket", "docs", "words", (F.col("left") - F.col("_before")).alias("_left"))
         edges = cut_lineage(edges.drop("docs", "words").join(
-            found, edges["source"].eqNullSafe(found["_source"]), "left").select(
+            found, edges["source"].eqNullSafe(found["_edge"]), "left").select(
             "source", "source_size", "target", "whole", F.coalesce("_left", "left").alias("left"),
             F.when(F.col("bucket").isNotNull(), F.concat("path", F.array("bucket"))).otherwise(
                 F.col("path")).alias("path"), "docs", "words"))
         if not edges.filter(F.col("docs") > 1).limit(1).count():
             break
-    edges = edges.withColumnRenamed("source", "_source")
+    return edges
+
+
+def _taken(sized: DataFrame, edges: DataFrame) -> DataFrame:
+    """Adds ``source_size``, ``target`` and ``taken`` to rows with ``_source``, ``size`` and ``place``."""
     at = F.slice("place", 1, F.greatest(F.size("path"), F.lit(1)))
     part = F.when(F.size("path") == 0, F.when(F.col("left") > 0, F.col("size")).otherwise(0)) \
         .when(at < F.col("path"), F.col("size")) \
         .when(at == F.col("path"), F.floor(F.col("left") * F.col("size") / F.greatest("words", F.lit(1)))).otherwise(0)
-    return sized.join(edges, sized["source"].eqNullSafe(edges["_source"])).select(
-        F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target",
-        (F.col("whole") * F.col("size") + part).cast("bigint").alias("taken"))
+    return sized.join(edges.withColumnRenamed("source", "_edge"), F.col("_source").eqNullSafe(F.col("_edge"))).withColumn(
+        "taken", (F.col("whole") * F.col("size") + part).cast("bigint"))
+
+
+def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
+                weights: Sequence[float] = (1, 2, 3), most: float = 3.0) -> DataFrame:
+    """How many words of every document the mix takes.
+
+    Returns one row per row of ``docs``: ``key``, ``source``, ``size`` (words),
+    ``source_size``, ``target`` (of its source) and ``taken`` (words, repeats
+    counted; at most ``most`` times ``size``, rounded up).  At most one document
+    of a source is taken in part, so that its source meets the target.  A null
+    text has no words, null sources form one source, and rows that agree in
+    key and text share their last repeat evenly.  Reruns give equal results.
+    """
+    named = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), F.col(text).alias("text"))
+    sized = cut_lineage(_sized(named, "key", "source", "text").select("key", "_source", "size", "place"))
+    edges = thresholds(sized.withColumnRenamed("_source", "source"), weights, most)
+    return _taken(sized, edges).select(F.col("key").alias(key), F.col("_source").alias(source), "size", "source_size",
+                                       "target", "taken")
+
+
+def mixed_documents(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
+                    weights: Sequence[float] = (1, 2, 3), most: float = 3.0) -> DataFrame:
+    """The mix itself: rows of ``docs``, whole, each as often as ``mix_sources``
+    takes it to the nearest repeat.  The thresholds are one row per source, so
+    the texts are filtered where they are read."""
+    sized = _sized(docs.select(F.col(key), F.col(source), F.col(text)), key, source, text)
+    edges = thresholds(cut_lineage(sized.select(F.col("_source").alias("source"), "size", "place")), weights, most)
+    times = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
+    packed = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("_row"), key, source, text)
+    packed = _taken(_sized(packed, key, source, text), edges).filter(times > 0)
+    return packed.select("_row", F.explode(F.sequence(F.lit(1), times)).alias("_")).select("_row.*")
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
