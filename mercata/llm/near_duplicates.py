@@ -4,13 +4,13 @@
     sets form a class, and only its smallest id goes on.
 2.  The minima of many universal hash functions over the set are cut into
     bands; documents that agree on a whole band meet in a bucket.
-3.  Every bucket compares its members with its smallest one, its hub, so a
-    bucket of thousands of copies costs thousands of comparisons, not millions.
-    A pair is dropped early if its minima rule the similarity out; the rest is
-    decided on the full shingle sets.
-4.  Large-star and small-star rounds join the links to groups.  Buckets whose
-    members are still in different groups then compare those across groups,
-    so no link is lost because both ends differ from the hub.
+3.  The smallest member of a bucket is its hub.  Each document is compared with
+    the smallest of its hubs first, so thousands of copies cost thousands of
+    comparisons, not millions.  A pair is dropped early if its minima rule the
+    similarity out; the rest is decided on the full shingle sets.
+4.  Large-star and small-star rounds join the links to groups.  Only documents
+    that are still in different groups are then compared with their other hubs,
+    and at last with all members of their buckets, so no link is lost.
 
 With 40 bands of 5 minima, a pair at a similarity of exactly 0.75 fails to meet
 with a probability of 2 in 100,000, and a more similar pair with less.
@@ -96,8 +96,6 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int,
         short.select(F.col("id").alias("dst"), F.col("minima").alias("_b")), "dst").filter(
         equal >= (percent / 100 - 0.2) * F.size("_a")).select("src", "dst")
     likely = cut_lineage(likely)
-    ends = likely.select(F.col("src").alias("id")).union(likely.select("dst")).distinct()
-    texts = cut_lineage(texts.join(ends, "id", "left_semi"))
     return likely.join(texts.select(F.col("id").alias("src"), F.col("text").alias("_a")), "src").join(
         texts.select(F.col("id").alias("dst"), F.col("text").alias("_b")), "dst").select(
         "src", "dst", "_a", "_b").mapInArrow(_confirm(words, percent), f"src {kind}, dst {kind}")
@@ -132,26 +130,36 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     members = sets.select("id", F.explode("bands").alias("band"))
     hubs = members.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("_last")).filter(
         F.col("hub") != F.col("_last")).select("band", "hub")
-    members = cut_lineage(members.join(hubs, "band"))
-    pairs = members.filter(F.col("id") != F.col("hub")).select(F.col("id").alias("src"), F.col("hub").alias("dst"))
-    links = cut_lineage(_similar(pairs.distinct(), sets, texts, percent, words).union(copies))
-
-    def grouped(links: DataFrame) -> DataFrame:
-        return cut_lineage(components(links.select(F.col("src").alias("id")), links))
-
-    groups = grouped(links)
-    of = groups.select("id", F.col("component").alias("group"))
-    members = members.join(of, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    members = members.join(of.select(F.col("id").alias("hub"), F.col("group").alias("_hub_group")), "hub", "left")
-    members = cut_lineage(members.withColumn("apart", F.col("group") != F.coalesce("_hub_group", "hub")).select(
-        "band", "id", "hub", "group", "apart"))
-    apart = members.filter("apart").select("band", F.col("id").alias("src"), F.col("group").alias("_group"))
-    across = members.filter(F.col("id") != F.col("hub")).join(apart, "band").filter(
+    members = cut_lineage(members.join(hubs, "band").distinct())
+    # The list of ids has no bound, so both sides are always shuffled.
+    texts = cut_lineage(texts.join(members.select("id").distinct().hint("merge"), "id", "left_semi"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return cut_lineage(_similar(pairs, sets, texts, percent, words))
+
+    def with_groups(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Groups of ``links``, and ``members`` with the groups of document and hub."""
+        groups = cut_lineage(components(links.select(F.col("src").alias("id")), links))
+        of = groups.select("id", F.col("component").alias("group"))
+        found = members.join(of, "id", "left").join(
+            of.select(F.col("id").alias("hub"), F.col("group").alias("_hub_group")), "hub", "left")
+        return groups, cut_lineage(found.select("band", "id", "hub", F.coalesce("group", "id").alias("group"), (
+            F.coalesce("group", "id") != F.coalesce("_hub_group", "hub")).alias("apart")))
+
+    smallest = members.filter(F.col("id") != F.col("hub")).groupBy("id").agg(F.min("hub").alias("hub"))
+    tested = cut_lineage(smallest.select(F.col("id").alias("src"), F.col("hub").alias("dst")))
+    links = linked(tested).union(copies)
+    _, placed = with_groups(links)
+    others = placed.filter("apart").select(F.col("id").alias("src"), F.col("hub").alias("dst")).distinct()
+    links = links.union(linked(others.join(tested, ["src", "dst"], "left_anti")))
+    groups, placed = with_groups(links)
+    apart = placed.filter("apart").select("band", F.col("id").alias("src"), F.col("group").alias("_group"))
+    across = placed.filter(F.col("id") != F.col("hub")).join(apart, "band").filter(
         (F.col("group") != F.col("_group")) & (~F.col("apart") | (F.col("id") < F.col("src")))).select(
         F.greatest("src", "id").alias("src"), F.least("src", "id").alias("dst")).distinct()
-    more = cut_lineage(_similar(across, sets, texts, percent, words))
+    more = linked(across)
     if more.limit(1).count():
-        groups = grouped(links.union(more))
+        groups, _ = with_groups(links.union(more))
     return signed.select("id", "n_shingles").join(groups, "id", "left").select(
         F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id"),
         F.col("id").eqNullSafe(F.coalesce("component", "id")).alias("kept"))
