@@ -24,7 +24,7 @@ from mercata.sources.tables import read_table
 def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents that ``verdicts(doc_id, kept)`` keeps; of rows with one id, all verdicts must agree."""
     kept = verdicts.groupBy("doc_id").agg(F.min("kept").alias("kept")).filter("kept").select(F.col("doc_id").alias("_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    return docs.join(kept.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -123,6 +123,6 @@ def document_quality(spark: SparkSession, base_dir: str, examples: int = 8000) -
     labels = read_table(spark, base_dir, "labels").filter(~in_holdout("doc_id") & F.col("quality").isNotNull())
     chosen = labels.select("doc_id", F.col("quality").alias("label"), F.xxhash64("doc_id").alias("order")).orderBy(
         "order", "doc_id").limit(examples)
-    weights = fit(docs.join(chosen, "doc_id"))
+    weights = fit(docs.join(F.broadcast(chosen), "doc_id"))  # at most ``examples`` ids
     return score(docs, weights).select("doc_id", F.coalesce(in_holdout("doc_id"), F.lit(False)).alias("held_out"), "score",
                                        (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -232,8 +232,9 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with(texts: DataFrame, places: DataFrame, how: str) -> DataFrame:
-    """Texts with the places found in them; ids may be null."""
-    places = places.select(F.col("id").alias("_id"), F.col("mark").alias("_mark"), "places")
+    """Texts with the places found in them; ids may be null.  The places have no
+    bound, so both sides are always shuffled."""
+    places = places.select(F.col("id").alias("_id"), F.col("mark").alias("_mark"), "places").hint("merge")
     return texts.join(places, (F.col("mark") == F.col("_mark")) & F.col("id").eqNullSafe(F.col("_id")), how)
 
 

@@ -126,7 +126,8 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", rules
     held = postings.groupBy(F.col(key).alias("_key")).agg(F.collect_set("trigram").alias("_held"))
     candidates = held.select("_key", F.array_compact(F.array(*[
         F.when(_holds(F.col("_held"), query), F.lit(kind)) for kind, query in queries.items()])).alias("_rules"))
-    joined = docs.join(candidates.filter(F.size("_rules") > 0), F.col(key).eqNullSafe(F.col("_key")), "left")
+    # The candidates have no bound, so both sides are always shuffled.
+    joined = docs.join(candidates.filter(F.size("_rules") > 0).hint("merge"), F.col(key).eqNullSafe(F.col("_key")), "left")
 
     def spans(rule: Rule) -> Column:
         found = match_spans(plain, rule.regex)
