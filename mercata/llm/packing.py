@@ -15,6 +15,8 @@ window, are laid out in sequences whose lengths are powers of two.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,8 +30,11 @@ from pyspark.sql import functions as F
 from mercata.sources.tables import read_table
 
 WINDOWS = (512, 1024, 2048, 4096)
-#: Python's split() also cuts at these, which tokenizers don't take for white space.
-SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: Texts with these are encoded whole: Python also splits at the first four, and
+#: its lower case of the last two depends on their neighbours or has more letters.
+SPECIAL = "\x1c\x1d\x1e\x1f\u03a3\u0130"
+#: A comma or full stop between a letter and white space is a token of its own.
+STOP = re.compile(r"(?<=[^\W\d_])([.,])(?=\s|$)")
 CACHED_WORDS = 1 << 19
 SLICE = 512
 PIECE = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, window bigint, " \
@@ -62,14 +67,18 @@ def _encode(texts: list[str], definition: str, by_word: bool, end_id: int) -> li
     end = end_id.to_bytes(4, "little")
     if not by_word:
         return [ids([text])[0] + end for text in texts]
-    split = [[text] if any(c in text for c in SEPARATORS) else text.split() for text in texts]
+    split = [[text] if any(c in text for c in SPECIAL) else STOP.sub(r" \1", text.lower()).split() for text in texts]
     if len(generations[0]) > CACHED_WORDS:
         generations[:] = {}, generations[0]
     known, older = generations
     new = set().union(*split).difference(known)
     known.update((w, older[w]) for w in new if w in older)
     new = [w for w in new if w not in known]
-    known.update(zip(new, ids(new)))
+    # Plain letters need no normalisation, so they go straight to the model.
+    plain = [w for w in new if w.isascii() and w.isalpha()]
+    known.update((w, array("I", [t.id for t in tokenizer.model.tokenize(w)]).tobytes()) for w in plain)
+    other = [w for w in new if w not in known]
+    known.update(zip(other, ids(other)))
     return [b"".join([known[w] for w in words]) + end for words in split]
 
 
@@ -174,8 +183,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", te
     """Token pieces of all documents and their places in training sequences.
 
     ``tokenizer_file`` is a ``tokenizers`` JSON file, read on the driver.  Set
-    ``by_word`` if it drops white space and never joins words across it: words
-    are then encoded once and looked up, with equal results.  A document's ids
+    ``by_word`` if it folds letters to lower case, drops white space, and never
+    joins letters with other signs or across white space: words are then encoded
+    once and looked up, with equal results.  A document's ids
     are those of its text, then ``end_id``; a null text counts as empty.
 
     Returns one row per piece: ``key``, ``start`` (ids of the document before

@@ -101,8 +101,14 @@ def long_matches(regions: list[bytes], length: int) -> Iterator[tuple[int, int,
     symbols[~inner] = np.arange(many)  # every region ends with a sign of its own
     levels, rank, step = [(1, symbols)], symbols, 1
     while True:
-        key = rank * np.int64(total + many + 256)
-        key[:-step] += rank[step:] + 1
+        if step == 1 and many < 50_000:  # four symbols fit into one key
+            padded = np.concatenate([symbols + 1, [0, 0, 0]])
+            key, step = np.zeros(total, dtype=np.int64), 2
+            for k in range(4):
+                key = key * (many + 257) + padded[k:k + total]
+        else:
+            key = rank * np.int64(total + many + 256)
+            key[:-step] += rank[step:] + 1
         order = np.argsort(key)
         ordered = key[order]
         fresh = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
