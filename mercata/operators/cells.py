@@ -101,17 +101,19 @@ def page_columns(cells: DataFrame, limit: int, offset: int = 0) -> DataFrame:
 
 def versions(cells: DataFrame, n: int | None = None, t0=None, t1=None, ttl_ms: int | None = None,
              now_ms: int | None = None, min_versions: int = 0) -> DataFrame:
-    """Cell versions: the last ``n``, those in ``[t0, t1)``, and under a TTL
+    """Cell versions: the last ``n`` of those in ``[t0, t1)``, and under a TTL
     (older than ``now - ttl`` expire, but ``min_versions`` newest always stay)."""
     puts = cells.filter(F.col("op") == "put")
     w = Window.partitionBy("row_key", "family", "qualifier").orderBy(F.col("ts").desc())
-    d = puts.withColumn("version", F.row_number().over(w))
+    d = puts
+    if ttl_ms is not None:
+        d = d.withColumn("_newest", F.row_number().over(w)).filter(
+            (F.col("ts") >= F.lit(now_ms - ttl_ms)) | (F.col("_newest") <= min_versions)).drop("_newest")
     if t0 is not None:
         d = d.filter(F.col("ts") >= t0)
     if t1 is not None:
         d = d.filter(F.col("ts") < t1)
-    if ttl_ms is not None:
-        d = d.filter((F.col("ts") >= F.lit(now_ms - ttl_ms)) | (F.col("version") <= min_versions))
+    d = d.withColumn("version", F.row_number().over(w))
     if n is not None:
         d = d.filter(F.col("version") <= n)
     return d

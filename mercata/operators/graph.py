@@ -65,23 +65,21 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     spread their rank evenly.  Returns ``(id, rank)``; ranks sum to 1."""
     links = links.select("src", "dst").distinct()
     vertices = links.select(F.col("src").alias("id")).union(links.select(F.col("dst").alias("id"))).distinct()
-    vertices = cut_lineage(vertices)
+    outdeg = cut_lineage(links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("_out")))
+    vertices = cut_lineage(vertices.join(outdeg, "id", "left").select("id", F.col("_out").isNull().alias("_ends")))
     n = vertices.count()
-    outdeg = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("_out"))
     weighted = cut_lineage(links.join(outdeg.withColumnRenamed("id", "src"), "src")
                            .select("src", "dst", (1.0 / F.col("_out")).alias("_w")))
     ranks = cut_lineage(vertices.withColumn("rank", F.lit(1.0 / n)))
-    has_out = outdeg.select("id", F.lit(True).alias("_has_out"))
     for _ in range(iterations):
-        dangling = (ranks.join(has_out, "id", "left").filter(F.col("_has_out").isNull())
-                    .agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0])
+        dangling = ranks.filter("_ends").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         contrib = (weighted.join(ranks.withColumnRenamed("id", "src"), "src")
                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("_w")).alias("_in")))
         ranks = vertices.join(contrib, "id", "left").select(
-            "id", (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0))
+            "id", "_ends", (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0))
                                                                + F.lit(dangling / n))).alias("rank"))
         ranks = cut_lineage(ranks)
-    return ranks
+    return ranks.drop("_ends")
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:

@@ -40,25 +40,23 @@ def merge(target: DataFrame, source: DataFrame, keys: Sequence[str],
     j = t_marks.join(s_marks, list(keys), "full")
     matched = F.coalesce(F.col("_tp"), F.lit(False)) & F.coalesce(F.col("_sp"), F.lit(False))
     only_s = F.col("_tp").isNull()
-    action = F.lit("keep")
-    for kind, cond, _ in reversed([c for c in clauses if c[0] in ("update", "delete")]):
-        action = F.when(matched & F.coalesce(cond if cond is not None else F.lit(True), F.lit(False)),
-                        F.lit(kind)).otherwise(action)
+    action, clause = F.lit("keep"), F.lit(-1)
+    for i, (kind, cond, _) in reversed([(i, c) for i, c in enumerate(clauses) if c[0] in ("update", "delete")]):
+        holds = matched & F.coalesce(cond if cond is not None else F.lit(True), F.lit(False))
+        action, clause = F.when(holds, F.lit(kind)).otherwise(action), F.when(holds, F.lit(i)).otherwise(clause)
     ins = [c for c in clauses if c[0] == "insert"]
     ins_cond = F.coalesce(ins[0][1] if ins and ins[0][1] is not None else F.lit(bool(ins)), F.lit(False))
     action = F.when(only_s, F.when(ins_cond, F.lit("insert")).otherwise(F.lit("drop"))).otherwise(action)
-    j = j.withColumn("_action", action)
+    j = j.withColumn("_action", action).withColumn("_clause", clause)
     out_cols = []
     for c in cols:
         if c in keys:
             out_cols.append(F.col(c))
             continue
         val = F.when(F.col("_action") == "insert", F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))
-        for kind, cond, sets in clauses:
+        for i, (kind, _, sets) in enumerate(clauses):
             if kind == "update" and sets and c in sets:
-                val = F.when((F.col("_action") == "update")
-                             & F.coalesce(cond if cond is not None else F.lit(True), F.lit(False)), sets[c]) \
-                    .otherwise(val)
+                val = F.when((F.col("_action") == "update") & (F.col("_clause") == i), sets[c]).otherwise(val)
         out_cols.append(val.alias(c))
     return j.filter(~F.col("_action").isin("delete", "drop")).select(*out_cols)
 

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercata.session import cut_lineage
+
 
 def top_n_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int,
                     rank_col: str = "rank", ties: bool = False) -> DataFrame:
@@ -44,6 +46,9 @@ def assign_sequence(df: DataFrame, order: Sequence[Column], col: str = "seq", st
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    # Spark samples the ranges anew each time it computes them, so the rows are
+    # written once; counts and numbers then belong to the same partitions.
+    tagged = cut_lineage(tagged)
     tagged = tagged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
@@ -76,8 +81,9 @@ def quantile_tiles(df: DataFrame, order: Sequence[Column], tiles: int, col: str)
 
 
 def _ranged(df: DataFrame, order_col: str, partitions: int | None) -> DataFrame:
+    """Rows with the number of their range, written once so that it stays the same."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, order_col).withColumn("_pid", F.spark_partition_id())
+    return cut_lineage(df.repartitionByRange(n, order_col).withColumn("_pid", F.spark_partition_id()))
 
 
 def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], totals: bool = False,

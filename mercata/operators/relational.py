@@ -8,6 +8,7 @@ and not wrapped.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -200,16 +201,14 @@ def period_start(ts: str, grain: str) -> Column:
 # --------------------------------------------------------------------------- layout
 
 
-def zorder_key(cols: Sequence[str], bits: int = 16) -> Column:
+def zorder_key(cols: Sequence[str]) -> Column:
     """Bit-interleaved key of several integer columns (Morton order), so a
-    range sort on it clusters rows that are close in every column."""
-    scaled = [F.pmod(F.col(c).cast("long"), F.lit(1 << bits)) for c in cols]
-    key = F.lit(0).cast("long")
-    for b in range(bits):
-        for i, c in enumerate(scaled):
-            bit = F.shiftright(c, b).bitwiseAND(F.lit(1))
-            key = key.bitwiseOR(F.shiftleft(bit, b * len(cols) + i))
-    return key
+    range sort on it clusters rows that are close in every column.  All 64 bits
+    count, from the highest down; the key is an array of numbers of 62 bits."""
+    bits = [F.shiftrightunsigned(F.col(c).cast("long"), b).bitwiseAND(F.lit(1)) if b < 63
+            else (F.col(c).cast("long") >= 0).cast("long") for b in reversed(range(64)) for c in reversed(cols)]
+    words = [bits[i:i + 62] for i in range(0, len(bits), 62)]
+    return F.array(*[reduce(lambda x, bit: F.shiftleft(x, 1).bitwiseOR(bit), word) for word in words])
 
 
 def cluster(df: DataFrame, cols: Sequence[str], zorder: bool = False, partitions: int | None = None) -> DataFrame:

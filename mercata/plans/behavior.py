@@ -503,18 +503,18 @@ GROUP BY 1, 2, 3
 """
 
 
-def user_sessions_of(ev: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Gap sessions per user.  ``session_window`` merges sessions inside each
+def user_sessions_of(ev: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Gap sessions per user; events ``gap_seconds`` apart are in different ones.  ``session_window`` merges sessions inside each
     input partition before the shuffle, so a hot user's rows arrive already
     collapsed into a few sessions."""
     ev = ev.filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    g = ev.groupBy("user_id", F.session_window("event_time", gap).alias("s")).agg(
+    g = ev.groupBy("user_id", F.session_window("event_time", f"{gap_seconds * 1_000_000 - 1} microseconds").alias("s")).agg(
         F.min("event_time").alias("session_start"),
         F.max("event_time").alias("_last"),
         F.count(F.lit(1)).alias("events"),
         F.size(F.collect_set("item_id")).alias("items"),
         count_where(F.col("type") == "pay").alias("pays"))
-    return g.select("user_id", "session_start", F.col("s.end").alias("session_end"), "events",
+    return g.select("user_id", "session_start", (F.col("_last") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("session_end"), "events",
                     F.col("items").cast("bigint"), "pays")
 
 
@@ -718,17 +718,17 @@ def variant_comparison(spark: SparkSession, base_dir: str, control: str = "A") -
     g = g.withColumn("rate", ratio(F.col("converters"), F.col("users")))
     # One row per arm: a tiny table.
     base = F.max(F.when(F.col("arm") == control, F.col("rate"))).over(Window.partitionBy(F.lit(1)))
-    lift = F.when(F.col("arm") != control, F.col("rate") / base - 1.0)
+    lift = F.when(F.col("arm") != control, F.try_divide(F.col("rate"), base) - 1.0)
     return g.select("arm", "users", "converters", "rate", lift.alias("lift"))
 
 
 def above_category_average(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products priced above the mean price of their category."""
     p = Tables(spark, base_dir).products
-    avg = p.groupBy("category").agg(F.avg("price").alias("_avg"))
+    avg = p.groupBy("category").agg(F.avg(F.col("price").cast("double")).alias("_avg"))
     j = p.join(avg, "category")
-    return j.filter(F.col("price") > F.col("_avg")).select(
-        "product_id", "category", "price", F.col("_avg").cast("double").alias("category_avg"))
+    return j.filter(F.col("price").cast("double") > F.col("_avg")).select(
+        "product_id", "category", "price", F.col("_avg").alias("category_avg"))
 
 
 ABOVE_CATEGORY_AVERAGE_SQL = """

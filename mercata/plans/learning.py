@@ -22,8 +22,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercata.functions.columns import ts_lit, utc_date
+from mercata.operators.ranking import assign_sequence
 from mercata.plans.common import latest_orders, sold_orders
 from mercata.plans.features import rfm_table
+from mercata.session import cut_lineage
 from mercata.sources.tables import Tables
 
 
@@ -93,7 +95,7 @@ def churn_classifiers() -> dict:
 def train_churn(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the three classifiers, score the held-out users, and compare them.
     With ``out_dir``, each fitted pipeline and its test predictions are saved."""
-    data = churn_features(Tables(spark, base_dir))
+    data = cut_lineage(churn_features(Tables(spark, base_dir)))
     train, test = seeded_split(data, "user_id")
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC")
     f1 = MulticlassClassificationEvaluator(metricName="f1")
@@ -227,10 +229,12 @@ def _als(seed: int = 42) -> ALS:
 
 
 def _int_ids(ratings: DataFrame) -> DataFrame:
-    bounds = ratings.agg(F.max("user_id"), F.max("product_id"), F.min("user_id"), F.min("product_id")).first()
-    if max(bounds[0], bounds[1]) > 2**31 - 1 or min(bounds[2], bounds[3]) < 0:
-        raise ValueError("ids exceed the 32-bit range the factorisation needs")
-    return ratings.withColumns({"_u": F.col("user_id").cast("int"), "_i": F.col("product_id").cast("int")})
+    """Ratings with dense numbers for users and products, as the factorisation
+    takes 32-bit ids only."""
+    for key, number in (("user_id", "_u"), ("product_id", "_i")):
+        ids = assign_sequence(ratings.select(key).distinct(), [F.col(key)], number)
+        ratings = ratings.join(ids.withColumn(number, F.col(number).cast("int")), key)
+    return cut_lineage(ratings)
 
 
 def recommend(spark: SparkSession, base_dir: str, n: int = 5, out_dir: str | None = None) -> tuple[DataFrame, float]:
@@ -241,15 +245,14 @@ def recommend(spark: SparkSession, base_dir: str, n: int = 5, out_dir: str | Non
     held = _als().fit(train).transform(test)
     rmse = RegressionEvaluator(metricName="rmse", labelCol="rating").evaluate(held) if held.head(1) else float("nan")
     model = _als().fit(ratings)
-    recs = model.recommendForAllUsers(n).select(
-        F.col("_u").cast("bigint").alias("user_id"), F.posexplode("recommendations").alias("pos", "r"))
-    recs = recs.select("user_id", (F.col("pos") + 1).cast("int").alias("rank"),
-                       F.col("r._i").cast("bigint").alias("product_id"), F.col("r.rating").cast("float").alias("score"))
+    users, products = ratings.select("_u", "user_id").distinct(), ratings.select("_i", "product_id").distinct()
+    recs = model.recommendForAllUsers(n).select("_u", F.posexplode("recommendations").alias("pos", "r"))
+    recs = recs.select("_u", (F.col("pos") + 1).cast("int").alias("rank"), "r._i", F.col("r.rating").cast("float").alias(
+        "score")).join(users, "_u").join(products, "_i").select("user_id", "rank", "product_id", "score")
     if out_dir:
-        users = model.recommendForAllItems(n).select(
-            F.col("_i").cast("bigint").alias("product_id"), F.posexplode("recommendations").alias("pos", "r"))
-        users.select("product_id", (F.col("pos") + 1).alias("rank"), F.col("r._u").cast("bigint").alias("user_id"),
-                     F.col("r.rating").alias("score")).write.mode("overwrite").parquet(f"{out_dir}/top_users")
+        best = model.recommendForAllItems(n).select("_i", F.posexplode("recommendations").alias("pos", "r")).select(
+            "_i", (F.col("pos") + 1).alias("rank"), "r._u", F.col("r.rating").alias("score"))
+        best.join(users, "_u").join(products, "_i").select("product_id", "rank", "user_id", "score").write.mode("overwrite").parquet(f"{out_dir}/top_users")
         spark.createDataFrame([(rmse,)], "test_rmse DOUBLE").write.mode("overwrite").parquet(f"{out_dir}/metrics")
     return recs, rmse
 

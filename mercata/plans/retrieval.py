@@ -53,15 +53,17 @@ def _nearest_clusters(centers: np.ndarray, n: int):
 
 
 def ivf_search(spark: SparkSession, base_dir: str, nlist: int = 16, nprobe: int = 4, k: int = 10,
-               seed: int = 7) -> DataFrame:
+               copies: int = 4, seed: int = 7) -> DataFrame:
     """Approximate neighbours: the corpus is clustered by k-means on unit
-    vectors; each query scores only the corpus rows of its nearest clusters."""
+    vectors; each query scores only the corpus rows of its nearest clusters.
+    Each row is stored in its ``copies`` nearest clusters, which finds more
+    neighbours across their borders for as many times the space."""
     v = _vectors(spark, base_dir).filter(norm_of("vec") > 0)
     unit = v.withColumn("features", array_to_vector(F.transform("vec", lambda x: x / norm_of("vec"))))
     model = KMeans(k=nlist, seed=seed, featuresCol="features", predictionCol="cluster").fit(unit)
     # The model is nlist centroids: small, bounded by the parameter.
     centers = np.asarray([c for c in model.clusterCenters()], dtype=np.float64)
-    corpus = model.transform(unit).select("id", "vec", F.col("cluster").cast("bigint").alias("key"))
+    corpus = v.select("id", "vec", F.explode(_nearest_clusters(centers, copies)(F.col("vec"))).alias("key"))
     probes = v.withColumn("key", F.explode(_nearest_clusters(centers, nprobe)(F.col("vec"))))
     out = blocked_top_k(probes.select("id", "vec", "key"), corpus, k)
     return out.select("query_id", "rank", "neighbor_id", "similarity")

@@ -40,16 +40,16 @@ def load_tolerant(raw: DataFrame, col: str, schema: str, max_bad_ratio: float =
     """Parse JSON text; rows that do not parse go to a dead-letter frame with
     the raw text.  Raises when the bad share exceeds ``max_bad_ratio``.
     Returns ``(good, dead_letter)``."""
-    parsed = raw.withColumn("_p", F.from_json(F.col(col), schema, {"mode": "PERMISSIVE"}))
+    parsed = raw.withColumn("_p", F.from_json(F.col(col), f"{schema}, _corrupt STRING", {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}))
     ok = F.col(col).isNotNull() & F.col("_p").isNotNull() & F.coalesce(F.trim(F.col(col)).startswith("{"),
                                                                       F.lit(False))
-    first = schema.split()[0].strip("`")
-    ok = ok & F.col(f"_p.{first}").isNotNull()
+    ok = ok & F.col("_p._corrupt").isNull()
     parsed = parsed.withColumn("_ok", ok)
     counts = parsed.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("_ok")).alias("bad")).first()
     if counts["n"] and counts["bad"] / counts["n"] > max_bad_ratio:
         raise ValueError(f"{counts['bad']} of {counts['n']} rows did not parse")
-    good = parsed.filter("_ok").select("_p.*")
+    good = parsed.filter("_ok").select("_p.*").drop("_corrupt")
     dead = parsed.filter(~F.col("_ok")).select(F.col(col).alias("raw"), F.lit("unparseable").alias("reason"))
     return good, dead
 

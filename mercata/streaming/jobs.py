@@ -310,13 +310,13 @@ def await_all(queries) -> None:
 # --------------------------------------------------------------------------- sessions and activity
 
 
-def run_user_sessions(events: DataFrame, out_dir: str, checkpoint: str, gap: str = "30 minutes",
+def run_user_sessions(events: DataFrame, out_dir: str, checkpoint: str, gap_seconds: int = 1800,
                       lateness: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
     """Gap sessions per user, each emitted once the watermark passes its end."""
     from mercata.plans.behavior import user_sessions_of
 
     ev = typed_events(events).withWatermark("event_time", lateness)
-    sessions = user_sessions_of(ev, gap)
+    sessions = user_sessions_of(ev, gap_seconds)
     return _start(sessions, checkpoint, trigger or {"availableNow": True},
                   lambda b, i: write_batch(b, out_dir, i), mode="append")
 

@@ -102,8 +102,11 @@ def test_windows_and_layout(spark):
     out = [x.v_sum for x in r.moving_range(df, ["k"], "t", "v", 60).orderBy("t").collect()]
     assert out == [1, 3, 3]
     pts = spark.createDataFrame([(x, y) for x in range(8) for y in range(8)], "x INT, y INT")
-    z = {(p.x, p.y): p.z for p in pts.select("x", "y", r.zorder_key(["x", "y"], bits=3).alias("z")).collect()}
-    assert sorted(z.values()) == list(range(64)) and z[(1, 0)] == 1 and z[(0, 1)] == 2
+    z = pts.union(spark.createDataFrame([(65537, 65537), (-1, -1)], "x INT, y INT")).orderBy(r.zorder_key(["x", "y"]))
+    order = [tuple(p) for p in z.collect()]
+    morton = sorted(((x, y) for x in range(8) for y in range(8)),
+                    key=lambda p: sum((p[0] >> b & 1) << 2 * b | (p[1] >> b & 1) << 2 * b + 1 for b in range(3)))
+    assert order == [(-1, -1), *morton, (65537, 65537)]
     assert r.cluster(pts, ["x", "y"], zorder=True).count() == 64
 
 

@@ -59,11 +59,9 @@ def test_ivf_probing_every_cluster_is_exact(spark, mid_dir, truth):
     assert _recall(got, truth) == 1.0
 
 
-def test_ivf_recall_beats_the_probed_share(spark, mid_dir, truth):
-    # The table's vectors carry almost no cluster structure, so four of sixteen
-    # clusters hold about 0.6 of the true neighbours; random probing would hold 0.25.
+def test_ivf_finds_nine_of_ten_neighbours(spark, mid_dir, truth):
     got = _grouped(rt.ivf_search(spark, mid_dir).collect())
-    assert _recall(got, truth) >= 0.5
+    assert _recall(got, truth) >= 0.9
     for q, rows in got.items():
         sims = [s for _, s in rows]
         assert sims == sorted(sims, reverse=True)
