@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercata.session import cut_lineage
+from mercata.session import cut_lineage, release_shuffles
 
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -24,7 +24,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy("u").agg(F.min("v").alias("_least"))
     return both.join(least, "u").filter(F.col("v") > F.col("u")).select(
-        F.col("v").alias("u"), F.least("u", "_least").alias("v")).distinct()
+        F.col("v").alias("u"), F.least("u", "_least").alias("v"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -56,6 +56,7 @@ def components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             break
         before = state
         links = cut_lineage(_small_star(_large_star(links)))
+        release_shuffles(links.sparkSession)
     return ids.join(links.select(F.col("u").alias("id"), F.col("v").alias("component")), "id", "left").select(
         "id", F.coalesce("component", "id").alias("component"))
 

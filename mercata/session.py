@@ -8,6 +8,7 @@ the shared folder the cluster names.
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 
@@ -71,6 +72,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.
+
+    It does so once the Spark driver's JVM has collected the plans that made
+    them, which may take half an hour; loops call this so that disks don't fill up.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's intermediate tables, beside the checkpoints."""
     base = checkpoint_dir(spark)
