@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from mercata.llm.text_hash import ODD, mix, text_shingles
 from mercata.operators.graph import components
-from mercata.session import cut_lineage
+from mercata.session import cut_lineage, release_shuffles
 from mercata.sources.tables import read_table
 
 BLOCK = 4096
@@ -135,6 +135,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     texts = cut_lineage(texts.join(members.select("id").distinct().hint("merge"), "id", "left_semi"))
 
     def linked(pairs: DataFrame) -> DataFrame:
+        release_shuffles(docs.sparkSession)
         return cut_lineage(_similar(pairs, sets, texts, percent, words))
 
     def with_groups(links: DataFrame) -> tuple[DataFrame, DataFrame]:
