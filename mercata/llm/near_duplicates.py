@@ -10,7 +10,10 @@
     similarity out; the rest is decided on the full shingle sets.
 4.  Large-star and small-star rounds join the links to groups.  Only documents
     that are still in different groups are then compared with their other hubs,
-    and at last with all members of their buckets, so no link is lost.
+    and at last with all members of their buckets, so no link is lost.  Large
+    families of texts below the wanted similarity share many buckets; that last
+    join itself tests set sizes, a bound on the shingles not shared and four bits
+    of every minimum, so that it writes few of their pairs.
 
 With 40 bands of 5 minima, a pair at a similarity of exactly 0.75 fails to meet
 with a probability of 2 in 100,000, and a more similar pair with less.
@@ -19,10 +22,12 @@ with a probability of 2 in 100,000, and a more similar pair with less.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercata.llm.text_hash import ODD, mix, text_shingles
@@ -31,6 +36,8 @@ from mercata.session import cut_lineage, release_shuffles
 from mercata.sources.tables import read_table
 
 BLOCK = 4096
+PLANES = 4
+PARITIES = 1024
 
 
 def _minima(shingles: np.ndarray, scale: np.ndarray, shift: np.ndarray) -> np.ndarray:
@@ -50,11 +57,12 @@ def _sign(words: int, bands: int, rows: int):
         scale = rng.integers(0, 2**32, (bands * rows, 1), dtype=np.uint32) | np.uint32(1)
         shift = rng.integers(0, 2**32, (bands * rows, 1), dtype=np.uint32)
         for batch in batches:
-            sizes, sums, minima = [], [], []
+            sizes, sums, minima, parity = [], [], [], []
             for shingles in text_shingles(batch.column(1), words):
                 sizes.append(len(shingles))
                 sums.append((shingles.sum(dtype=np.uint64), mix(shingles ^ ODD).sum(dtype=np.uint64)))
                 minima.append(_minima(shingles, scale, shift))
+                parity.append(np.bincount((shingles % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1)
             if not sizes:
                 continue
             minima = np.stack(minima)
@@ -64,12 +72,17 @@ def _sign(words: int, bands: int, rows: int):
             keys = mix(keys)
             sums = np.array(sums, dtype=np.uint64).view(np.int64)
             short = mix(minima.astype(np.uint64)).astype(np.uint8).view(np.int8)
+            planes = np.stack([np.packbits((short >> k) & 1, axis=1) for k in range(PLANES)], axis=1)
+            planes = np.pad(planes, ((0, 0), (0, 0), (0, -planes.shape[2] % 8))).view(np.int64).reshape(len(sizes), -1)
+            parity = np.packbits(np.array(parity, dtype=np.uint8), axis=1).view(np.int64)
             starts = np.arange(len(sizes) + 1, dtype=np.int32)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(sizes, pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]),
                 pa.ListArray.from_arrays(starts * bands, pa.array(keys.reshape(-1).view(np.int64))),
                 pa.ListArray.from_arrays(starts * bands * rows, pa.array(short.reshape(-1))),
-            ], names=["id", "n_shingles", "h1", "h2", "bands", "minima"])
+                pa.ListArray.from_arrays(starts * planes.shape[1], pa.array(planes.reshape(-1))),
+                pa.ListArray.from_arrays(starts * parity.shape[1], pa.array(parity.reshape(-1))),
+            ], names=["id", "n_shingles", "h1", "h2", "bands", "minima", "planes", "parity"])
     return run
 
 
@@ -85,6 +98,30 @@ def _confirm(words: int, percent: int):
     return run
 
 
+def _may_match(percent: int, minima: int) -> Column:
+    """Whether the brief forms ``_a`` and ``_b`` of two sets leave the similarity possible.
+
+    Sizes decide exactly.  So do parities: each shingle flips one of a set's
+    bits, so two sets differ in at least as many shingles as bits.  That tells
+    most in sets of up to a thousand shingles.  For longer ones, the limit of
+    differing minima lies five standard deviations above the expected count.
+    """
+    share = (1 - percent / 100) * (1 - 2**-PLANES)
+    limit = minima * share + 5 * sqrt(minima * share * (1 - share))
+    longs = -(-minima // 64)
+
+    def differing(k: int) -> Column:
+        planes = [F.col("_a.planes")[at].bitwiseXOR(F.col("_b.planes")[at]) for at in range(k, PLANES * longs, longs)]
+        return F.bit_count(reduce(Column.bitwiseOR, planes))
+
+    flipped = sum((F.bit_count(F.col("_a.parity")[k].bitwiseXOR(F.col("_b.parity")[k]))
+                   for k in range(PARITIES // 64)), F.lit(0))
+    a, b = F.col("_a.n_shingles"), F.col("_b.n_shingles")
+    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (
+        (100 + percent) * flipped <= (100 - percent) * (a + b)) & (
+        sum(map(differing, range(longs)), F.lit(0)) <= limit)
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
     """The ``pairs(src, dst)`` whose full shingle sets reach the similarity."""
     kind = dict(pairs.dtypes)["src"]
@@ -116,7 +153,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     texts = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
     signed = cut_lineage(texts.mapInArrow(
         _sign(words, bands, rows),
-        f"id {kind}, n_shingles bigint, h1 bigint, h2 bigint, bands array<bigint>, minima array<tinyint>"))
+        f"id {kind}, n_shingles bigint, h1 bigint, h2 bigint, bands array<bigint>, minima array<tinyint>, "
+        "planes array<bigint>, parity array<bigint>"))
     known = signed.filter((F.col("n_shingles") > 0) & F.col("id").isNotNull())
     first = known.groupBy("n_shingles", "h1", "h2").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("_n"))
     first = cut_lineage(first)
@@ -125,7 +163,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
         F.col("id").alias("src"), F.col("first").alias("dst"))
     sets = known.join(first.select("n_shingles", "h1", "h2", F.col("first").alias("id")),
                       ["id", "n_shingles", "h1", "h2"], "left_semi").dropDuplicates(["id", "h1", "h2"])
-    sets = cut_lineage(sets.select("id", "bands", "minima"))
+    sets = cut_lineage(sets.select("id", "bands", "minima", F.struct("n_shingles", "planes", "parity").alias("brief")))
 
     members = sets.select("id", F.explode("bands").alias("band"))
     hubs = members.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("_last")).filter(
@@ -154,9 +192,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     others = placed.filter("apart").select(F.col("id").alias("src"), F.col("hub").alias("dst")).distinct()
     links = links.union(linked(others.join(tested, ["src", "dst"], "left_anti")))
     groups, placed = with_groups(links)
-    apart = placed.filter("apart").select("band", F.col("id").alias("src"), F.col("group").alias("_group"))
-    across = placed.filter(F.col("id") != F.col("hub")).join(apart, "band").filter(
-        (F.col("group") != F.col("_group")) & (~F.col("apart") | (F.col("id") < F.col("src")))).select(
+    briefs = sets.select("id", "brief").hint("merge")
+    apart = placed.filter("apart").join(briefs, "id").select(
+        F.col("band").alias("_band"), F.col("id").alias("src"), F.col("group").alias("_group"), F.col("brief").alias("_a"))
+    inner = placed.filter(F.col("id") != F.col("hub")).join(
+        placed.filter("apart").select("band").distinct().hint("merge"), "band", "left_semi").join(
+        briefs, "id").withColumnRenamed("brief", "_b")
+    across = inner.join(apart.hint("merge"), (F.col("band") == F.col("_band")) & (F.col("group") != F.col("_group")) & (
+        ~F.col("apart") | (F.col("id") < F.col("src"))) & _may_match(percent, bands * rows)).select(
         F.greatest("src", "id").alias("src"), F.least("src", "id").alias("dst")).distinct()
     more = linked(across)
     if more.limit(1).count():
