@@ -74,6 +74,13 @@ def test_near_duplicates(spark):
             for _ in range(changes):
                 copy[rng.randrange(len(copy))] = rng.choice(words)
             texts.append(" ".join(copy))
+    # A family whose members are mostly just below the wanted similarity to each other.
+    base = [rng.choice(words) for _ in range(150)]
+    for _ in range(60):
+        copy = list(base)
+        for _ in range(rng.randint(3, 6)):
+            copy[rng.randrange(len(copy))] = rng.choice(words)
+        texts.append(" ".join(copy))
     sets = []
     for t in texts:
         w = (t or "").lower().split()
