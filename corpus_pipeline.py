@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercata.llm.mixing import mixed_documents
@@ -21,21 +21,32 @@ from mercata.session import checkpoint_dir
 from mercata.sources.tables import read_table
 
 
-def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents that ``verdicts(doc_id, kept)`` keeps; of rows with one id, all verdicts must agree."""
-    kept = verdicts.groupBy("doc_id").agg(F.min("kept").alias("kept")).filter("kept").select(F.col("doc_id").alias("_id"))
-    return docs.join(kept.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number ``_row`` for each row, since ids may be null or repeated.
+
+    Both are written together, so that every later reading finds the same numbers."""
+    path = f"{checkpoint_dir(spark)}/rows-{uuid4().hex}"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The ``rows`` whose number is in ``kept``."""
+    return rows.join(kept.select("_row").hint("merge"), "_row", "left_semi").drop("_row")
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _only(docs, apply_quality_rules(docs))
+    rows = _numbered(spark, docs)
+    return _only(rows, apply_quality_rules(rows, "_row").filter("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near duplicates, and one row of every document."""
-    first = Window.partitionBy("doc_id").orderBy("text")
-    return _only(docs, near_duplicates(docs)).withColumn("_n", F.row_number().over(first)).filter("_n = 1").drop("_n")
+    """Of every group of near duplicates, the document with the smallest id; null ids come last."""
+    rows = _numbered(spark, docs)
+    groups = near_duplicates(rows, "_row").select("_row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
+    return _only(rows, rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("first._row"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
