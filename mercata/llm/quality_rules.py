@@ -6,7 +6,8 @@ normal distributions, and each language and source gets a robust centre and
 covariance: the half-sample method of the minimum covariance determinant.  From
 two starts, steps alternate between measuring distances and refitting to the
 nearest three quarters, and the smaller determinant wins.  Texts far from the
-centre, in Mahalanobis distance, are rejected.
+centre, in Mahalanobis distance, are rejected.  Groups with few texts are judged
+by the centre of their language, or of all documents.
 """
 
 from __future__ import annotations
@@ -104,27 +105,49 @@ def _refit(rows: DataFrame, keys: list[str], scale: float) -> DataFrame:
           for i in AXES for j in range(i + 1)]))
 
 
-def robust_fits(rows: DataFrame, steps: int = 4) -> DataFrame:
-    """For each ``group`` of ``rows(group, x_0, ...)`` the fit with the least determinant."""
-    groups = rows.groupBy("group")
-    middle = groups.agg(F.count(F.lit(1)).alias("n"), *[F.percentile_approx(f"x_{i}", 0.5, 1000).alias(f"m_{i}") for i in AXES])
-    middle = middle.filter(F.col("n") >= FEWEST).drop("n")
-    spread = rows.join(middle, "group").groupBy("group").agg(
+def _samples(rows: DataFrame) -> DataFrame:
+    """``(group, fit, judges)``: the fits that each group's texts shape, and the one that judges them.
+
+    That is the group's own with FEWEST usable texts or more, else that of its
+    language, else that of all documents.  Wider fits are made only if needed."""
+    sizes = cut_lineage(rows.groupBy("group", "lang").agg(F.count_if(~F.col("base_failed")).alias("n")))
+    langs = sizes.groupBy("lang").agg(F.sum("n").alias("_of_lang"), F.min("n").alias("_least"))
+    whole = langs.agg(F.min("_of_lang").alias("_least_lang"))
+    sizes = sizes.join(langs.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang"))).crossJoin(whole)
+    own, wide = F.col("n") >= FEWEST, F.col("_of_lang") >= FEWEST
+    lang, everything = F.concat(F.lit("lang "), F.to_json(F.struct("lang"))), F.lit("all")
+    judge = F.when(own, F.col("group")).when(wide, lang).otherwise(everything)
+    fits = F.array_compact(F.array(F.when(own, F.col("group")), F.when(wide & (F.col("_least") < FEWEST), lang),
+                                   F.when(F.col("_least_lang") < FEWEST, everything)))
+    return cut_lineage(sizes.select("group", F.explode(fits).alias("fit"), judge.alias("_judge")).select(
+        "group", "fit", (F.col("fit") == F.col("_judge")).alias("judges")))
+
+
+def robust_fits(rows: DataFrame, samples: DataFrame, steps: int = 4) -> DataFrame:
+    """For each ``fit`` of ``samples(group, fit)`` the one with the least determinant over ``rows(group, x_0, ...)``."""
+    def beside(fits: DataFrame) -> DataFrame:
+        # Joined by group, so that the rows of a wide fit don't meet in one task.
+        return rows.join(samples.select("group", "fit").join(fits, "fit"), "group")
+
+    every = rows.join(samples.select("group", "fit"), "group")
+    middle = every.groupBy("fit").agg(F.count(F.lit(1)).alias("n"), *[
+        F.percentile_approx(f"x_{i}", 0.5, 1000).alias(f"m_{i}") for i in AXES])
+    middle = cut_lineage(middle.filter(F.col("n") >= FEWEST).drop("n"))
+    spread = beside(middle).groupBy("fit").agg(
         *[F.first(f"m_{i}").alias(f"m_{i}") for i in AXES],
         *[F.percentile_approx(F.abs(F.col(f"x_{i}") - F.col(f"m_{i}")), 0.5, 1000).alias(f"d_{i}") for i in AXES])
-    by_median = _factor(spread.select("group", F.lit(0).alias("start"), *[f"m_{i}" for i in AXES], *[
+    by_median = _factor(spread.select("fit", F.lit(0).alias("start"), *[f"m_{i}" for i in AXES], *[
         (F.pow(1.4826 * F.col(f"d_{i}"), 2) + FLOOR[i] ** 2 if i == j else F.lit(0.0)).alias(f"s_{i}{j}")
         for i in AXES for j in range(i + 1)]))
-    by_mean = _refit(rows.join(middle.select("group"), "group", "left_semi").withColumn("start", F.lit(1)),
-                     ["group", "start"], 1.0)
+    by_mean = _refit(beside(middle.select("fit", F.lit(1).alias("start"))), ["fit", "start"], 1.0)
     fits = cut_lineage(by_median.unionByName(by_mean))
     for _ in range(steps):
-        near = rows.join(fits, "group").select("group", "start", *[f"x_{i}" for i in AXES], _distance().alias("far"))
-        limit = near.groupBy("group", "start").agg(F.percentile_approx("far", NEAREST, 1000).alias("limit"))
-        fits = cut_lineage(_refit(near.join(limit, ["group", "start"]).filter(F.col("far") <= F.col("limit")),
-                                  ["group", "start"], CONSISTENCY))
-    best = fits.groupBy("group").agg(F.min(F.struct("volume", "start")).alias("best"))
-    return fits.join(best.select("group", "best.start"), ["group", "start"]).drop("start", "volume")
+        limit = beside(fits).withColumn("far", _distance()).groupBy("fit", "start").agg(
+            F.percentile_approx("far", NEAREST, 1000).alias("limit"))
+        near = beside(fits.join(limit, ["fit", "start"])).filter(_distance() <= F.col("limit"))
+        fits = cut_lineage(_refit(near, ["fit", "start"], CONSISTENCY))
+    best = fits.groupBy("fit").agg(F.min(F.struct("volume", "start")).alias("best"))
+    return fits.join(best.select("fit", "best.start"), ["fit", "start"]).drop("start", "volume")
 
 
 def apply_quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
@@ -134,15 +157,20 @@ def apply_quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text"
     Returns ``key``, the measures, ``distance`` (squared, from the centre of the
     row's language and source), ``base_failed`` and ``kept``.  A null text
     counts as empty and fails.  Null languages and sources are groups of their
-    own; groups of fewer than 20 usable texts have no distance and reject nothing.
+    own.  With fewer than 20 usable texts in a group, the centre is that of its
+    language; with fewer in the language too, that of all documents.  Only if
+    those are fewer than 20 as well is there no distance, and no outlier.
     """
     group = F.to_json(F.struct(F.col(lang).cast("string").alias("lang"), F.col(source).cast("string").alias("source")))
-    rows = measures(docs.select(F.col(key).alias("key"), group.alias("group"), F.col(text).alias("text")))
+    rows = measures(docs.select(F.col(key).alias("key"), group.alias("group"), F.col(lang).cast("string").alias("lang"),
+                                F.col(text).alias("text")))
     rows = rows.withColumn("base_failed", (F.col("n_words") < 10) | (
         100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
     rows = cut_lineage(rows.withColumns({f"x_{i}": x for i, x in enumerate(_vector())}))
-    fits = robust_fits(rows.filter(~F.col("base_failed")).select("group", *[f"x_{i}" for i in AXES]))
-    judged = rows.join(fits, "group", "left").withColumn("distance", _distance())
+    samples = _samples(rows)
+    fits = robust_fits(rows.filter(~F.col("base_failed")).select("group", *[f"x_{i}" for i in AXES]), samples)
+    judges = samples.filter("judges").select("group", "fit").join(fits, "fit")
+    judged = rows.join(judges, "group", "left").withColumn("distance", _distance())
     return judged.select(
         F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= farthest)).alias("kept"), "distance")
