@@ -4,8 +4,9 @@ Email addresses, network addresses, payment cards and phone numbers follow
 from their formats.  They are then the seeds of a bootstrap: the words before
 a seed form a pattern ("account number"), and other number-like words after
 the same pattern become instances.  Scores flow between the two sides of this
-graph, from instances to the patterns that hold them and back, and the
-patterns that end with a high confidence mark identifiers of unseen formats.
+graph, from instances to the patterns that hold them and back.  Patterns that
+end with a high confidence mark identifiers of unseen formats; confident
+instances become seeds for further patterns, until nothing new is learnt.
 """
 
 from __future__ import annotations
@@ -67,22 +68,36 @@ def _pattern(before: Column) -> Column:
     return F.when(F.char_length(found) > 1, found)
 
 
-def trusted_patterns(instances: DataFrame, rounds: int, least_seeds: int, trust: float) -> DataFrame:
-    """Patterns of high confidence from ``instances(pattern, value, seed)``.
+def learn(instances: DataFrame, rounds: int, least_seeds: int, trust: float) -> tuple[DataFrame, DataFrame]:
+    """Trusted patterns and confidently learnt values, from ``instances(pattern, value, seed)``.
 
     A seed scores 1.  A pattern's score is the mean score of its distinct
     values, lowered for few values; another value's score is the mean over its
-    patterns.  Only patterns with ``least_seeds`` distinct seeds count."""
-    edges = cut_lineage(instances.groupBy("pattern", "value").agg(F.max(F.col("seed").cast("double")).alias("seed")))
-    strong = edges.groupBy("pattern").agg(F.sum("seed").alias("_seeds")).filter(F.col("_seeds") >= least_seeds)
-    edges = cut_lineage(edges.join(strong.select("pattern"), "pattern", "left_semi").withColumn("score", F.col("seed")))
-    for left in reversed(range(rounds)):
-        patterns = edges.groupBy("pattern").agg((F.sum("score") / (F.count(F.lit(1)) + 1)).alias("trust"))
-        if left:
-            values = edges.join(patterns, "pattern").groupBy("value").agg(F.avg("trust").alias("_score"))
-            edges = cut_lineage(edges.join(values, "value").select(
-                "pattern", "value", "seed", F.greatest("seed", "_score").alias("score")))
-    return patterns.filter(F.col("trust") >= trust).select("pattern")
+    patterns.  After ``rounds`` of this, patterns with ``least_seeds`` distinct
+    seeds and a score of ``trust`` are accepted and score 1 from then on.  Values
+    that follow one of them and score ``trust`` over all their patterns become
+    seeds, so common numbers don't.  This repeats until nothing is added."""
+    edges = cut_lineage(instances.groupBy("pattern", "value").agg(F.max(F.col("seed").cast("double")).alias("seed")).withColumns(
+        {"known": F.col("seed"), "accepted": F.lit(0.0)}))
+    before, size = None, F.sum(F.col("known") + F.col("accepted"))
+    while before != (before := edges.agg(size).first()[0]):
+        scored = edges.withColumn("score", F.col("known"))
+        for _ in range(rounds):
+            patterns = scored.groupBy("pattern").agg(F.sum("known").alias("_seeds"), F.greatest(
+                F.max("accepted"), F.sum("score") / (F.count(F.lit(1)) + 1)).alias("_trust"))
+            patterns = patterns.withColumn("_accepted", (
+                (F.col("_seeds") >= least_seeds) & (F.col("_trust") >= trust)).cast("double"))
+            told = scored.drop("_accepted", "_learnt").join(patterns, "pattern")
+            values = told.groupBy("value").agg(F.avg("_trust").alias("_score"), F.max(
+                F.greatest("accepted", "_accepted")).alias("_follows"))
+            scored = cut_lineage(told.join(values, "value").select(
+                "pattern", "value", "seed", "known", "accepted", F.greatest("known", "_score").alias("score"),
+                F.greatest("accepted", "_accepted").alias("_accepted"),
+                ((F.col("_follows") > 0) & (F.col("_score") >= trust)).cast("double").alias("_learnt")))
+        edges = cut_lineage(scored.select("pattern", "value", "seed", F.greatest("known", "_learnt").alias("known"),
+                                          F.col("_accepted").alias("accepted")))
+    return (edges.filter("accepted > 0").select("pattern").distinct(),
+            edges.filter("known > seed").select("value").distinct())
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", rounds: int = 3,
@@ -90,7 +105,8 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """Personal data of every row of ``docs``.
 
     Returns ``key``, ``found`` (marks of the known formats) and ``learnt``
-    (marks of identifiers known only by context, as kind 4).  A null or empty
+    (marks of identifiers known only by context, as kind 4: all that follow a
+    trusted pattern, and confidently learnt ones wherever they stand).  A null or empty
     text has none; rows with equal or null keys stay apart; other columns are
     ignored.
     """
@@ -106,14 +122,16 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     spans = spans.withColumn("found", known).withColumn("other", F.filter("other", lambda s: ~F.exists(
         "found", lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"]))))
-    spans = spans.select("key", "found", F.filter(F.concat(*[context(F.col(k), True) for k in KINDS], context(
-        F.col("other"), False)), lambda s: s["pattern"].isNotNull()).alias("instances"))
+    spans = spans.select("key", "found", F.concat(*[context(F.col(k), True) for k in KINDS], context(
+        F.col("other"), False)).alias("instances"))
     spans = cut_lineage(spans.withColumn("row", F.monotonically_increasing_id()))
 
     instances = spans.select("row", F.explode("instances").alias("i")).select("row", "i.*")
-    patterns = trusted_patterns(instances, rounds, least_seeds, trust)
-    learnt = instances.filter(~F.col("seed")).join(patterns, "pattern").groupBy("row").agg(F.collect_list(
-        F.struct("start", F.lit(len(KINDS)).alias("kind"), "end")).cast(MARKS).alias("learnt"))
+    patterns, values = learn(instances.filter(F.col("pattern").isNotNull()), rounds, least_seeds, trust)
+    others = instances.filter(~F.col("seed"))
+    marked = others.join(patterns, "pattern", "left_semi").unionByName(others.join(values, "value", "left_semi"))
+    learnt = marked.groupBy("row").agg(F.sort_array(F.collect_set(
+        F.struct("start", F.lit(len(KINDS)).alias("kind"), "end"))).cast(MARKS).alias("learnt"))
     return spans.join(learnt, "row", "left").select(
         F.col("key").alias(key), "found", F.coalesce("learnt", F.array().cast(MARKS)).alias("learnt"))
 
