@@ -3,7 +3,8 @@
 A list's history says when an entry was added or removed.  It becomes validity
 intervals, and each capture is joined to the entries that were active when it
 was fetched, whatever the lists say today.  An entry is a host, which also
-covers its subdomains, or a host with the beginning of a path.
+covers its subdomains, or a host with the beginning of a path.  Hosts are
+compared without case, paths with it.
 """
 
 from __future__ import annotations
@@ -19,19 +20,27 @@ def url_host(url: Column) -> Column:
     return F.when(F.char_length(host) > 0, host)
 
 
-def url_keys(url: Column, most_labels: int = 127, most_folders: int = 16) -> Column:
+def url_keys(url: Column, most_labels: int = 127, most_folders: Column | None = None) -> Column:
     """Everything that an entry can name to cover ``url``: its host and parent
     domains, and its host with each leading part of the path.  A host name has
-    at most 127 labels; entries name at most ``most_folders`` folders."""
+    at most 127 labels; parts of more than ``most_folders`` folders are left out, none by default."""
     labels = F.slice(F.split(url_host(url), r"\."), 1, most_labels)
     domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
     path = F.regexp_extract(url, r"://[^/?#]*+/([^?#]*+)", 1)
-    folders = F.slice(F.filter(F.split(path, "/"), lambda p: p != ""), 1, most_folders)
+    folders = F.filter(F.split(path, "/"), lambda p: p != "")
+    if most_folders is not None:
+        folders = F.slice(folders, F.lit(1), most_folders)
     paths = F.transform(folders, lambda _, i: F.concat(url_host(url), F.lit("/"), F.array_join(
         F.slice(folders, 1, i + 1), "/")))
     return F.array_distinct(F.concat(domains, paths))
 
 
+def _entry(entry: Column) -> Column:
+    """An entry in the form of ``url_keys``."""
+    plain = F.regexp_replace(F.regexp_replace(F.trim(entry), "/+", "/"), "/$", "")
+    return F.concat(F.lower(F.substring_index(plain, "/", 1)), F.regexp_extract(plain, "(?s)/.*", 0))
+
+
 def list_intervals(history: DataFrame) -> DataFrame:
     """``(list, entry, valid_from, valid_to)`` from ``history(list, entry, at, listed)``.
 
@@ -39,8 +48,7 @@ def list_intervals(history: DataFrame) -> DataFrame:
     removed; ``valid_to`` is null while it stays.  Repeated additions or removals
     change nothing, and of several changes at one moment an addition wins.  Rows
     without list, entry, time or state are left out."""
-    entry = F.regexp_replace(F.lower(F.trim("entry")), r"/+$", "")
-    changes = history.select("list", entry.alias("entry"), "at", "listed").dropna().groupBy("list", "entry", "at").agg(
+    changes = history.select("list", _entry(F.col("entry")).alias("entry"), "at", "listed").dropna().groupBy("list", "entry", "at").agg(
         F.max("listed").alias("listed"))
     order = Window.partitionBy("list", "entry").orderBy("at")
     turns = changes.withColumn("_was", F.lag("listed", 1, False).over(order)).filter(F.col("_was") != F.col("listed"))
@@ -59,8 +67,9 @@ def filter_urls(captures: DataFrame, history: DataFrame, key: str = "page_id", u
     is never blocked; captures with equal keys, URLs and times are judged alike.
     """
     seen = captures.select(F.col(key).alias("_key"), F.col(url).alias("_url"), F.col(fetched).alias("_at"))
-    keys = seen.filter(F.col("_url").isNotNull() & F.col("_at").isNotNull()).distinct().select(
-        "_key", "_url", "_at", F.explode(url_keys(F.col("_url"))).alias("entry"))
+    deepest = history.agg(F.coalesce(F.max(F.size(F.split(_entry(F.col("entry")), "/")) - 1), F.lit(0)).alias("_deepest"))
+    keys = seen.filter(F.col("_url").isNotNull() & F.col("_at").isNotNull()).distinct().crossJoin(F.broadcast(deepest)).select(
+        "_key", "_url", "_at", F.explode(url_keys(F.col("_url"), most_folders=F.col("_deepest"))).alias("entry"))
     active = keys.join(list_intervals(history), "entry").filter(
         (F.col("valid_from") <= F.col("_at")) & (F.col("valid_to").isNull() | (F.col("_at") < F.col("valid_to"))))
     found = active.groupBy("_key", "_url", "_at").agg(
