@@ -17,16 +17,18 @@ from mercata.llm.near_duplicates import near_duplicates
 from mercata.llm.packing import pack_documents, word_tokenizer_file
 from mercata.llm.quality_rules import apply_quality_rules
 from mercata.llm.secret_scan import find_secrets, redact
-from mercata.session import checkpoint_dir
+from mercata.session import checkpoint_dir, release_shuffles
 from mercata.sources.tables import read_table
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with a number ``_row`` for each row, since ids may be null or repeated.
 
-    Both are written together, so that every later reading finds the same numbers."""
+    Both are written together, so that every later reading finds the same numbers.
+    Files that only the stage before needed are deleted first."""
     path = f"{checkpoint_dir(spark)}/rows-{uuid4().hex}"
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    release_shuffles(spark)
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 

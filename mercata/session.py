@@ -62,18 +62,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Reliable checkpoints survive the loss of an executor, unlike local ones.
     The input is cached while the checkpoint is written, so it is computed
-    once rather than once for the action and again for the files.
+    once rather than once for the action and again for the files.  Spark
+    deletes the files once no plan needs them any more; checkpoints that the
+    caller makes keep the setting of the session.
     """
-    checkpoint_dir(df.sparkSession)
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    conf, clean = spark.sparkContext._jsc.sc().conf(), "spark.cleaner.referenceTracking.cleanCheckpoints"
+    before = conf.get(clean, "false")
+    conf.set(clean, "true")
     df.persist()
     try:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+        conf.set(clean, before)
 
 
 def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps.
+    """Let Spark delete the shuffle files and checkpoints of finished steps.
 
     It does so once the Spark driver's JVM has collected the plans that made
     them, which may take half an hour; loops call this so that disks don't fill up.
