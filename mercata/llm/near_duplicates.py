@@ -122,6 +122,19 @@ def _may_match(percent: int, minima: int) -> Column:
         sum(map(differing, range(longs)), F.lit(0)) <= limit)
 
 
+def _among(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``texts`` without most of those that are in none of the ``pairs``.
+
+    Hashes of the ids in pairs are marked in 2^23 bits.  That is a table of
+    131,072 rows at most, so it is broadcast, and few other texts are shuffled."""
+    bit = F.pmod(F.xxhash64("id"), F.lit(1 << 23))
+    marks = pairs.select(F.explode(F.array("src", "dst")).alias("id")).select(
+        F.shiftright(bit, 6).alias("_word"), F.expr("shiftleft(1L, cast(pmod(xxhash64(id), 64) as int))").alias("_bit")).groupBy(
+        "_word").agg(F.bit_or("_bit").alias("_bits"))
+    return texts.withColumn("_word", F.shiftright(bit, 6)).join(F.broadcast(marks), "_word").filter(
+        F.expr("getbit(_bits, cast(pmod(xxhash64(id), 64) as int)) = 1")).select("id", "text")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
     """The ``pairs(src, dst)`` whose full shingle sets reach the similarity."""
     kind = dict(pairs.dtypes)["src"]
@@ -133,8 +146,10 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int,
         short.select(F.col("id").alias("dst"), F.col("minima").alias("_b")), "dst").filter(
         equal >= (percent / 100 - 0.2) * F.size("_a")).select("src", "dst")
     likely = cut_lineage(likely)
-    return likely.join(texts.select(F.col("id").alias("src"), F.col("text").alias("_a")), "src").join(
-        texts.select(F.col("id").alias("dst"), F.col("text").alias("_b")), "dst").select(
+    texts = _among(texts, likely)
+    # The texts have no bound, so both sides are always shuffled.
+    return likely.join(texts.select(F.col("id").alias("src"), F.col("text").alias("_a")).hint("merge"), "src").join(
+        texts.select(F.col("id").alias("dst"), F.col("text").alias("_b")).hint("merge"), "dst").select(
         "src", "dst", "_a", "_b").mapInArrow(_confirm(words, percent), f"src {kind}, dst {kind}")
 
 
@@ -169,8 +184,6 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     hubs = members.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("_last")).filter(
         F.col("hub") != F.col("_last")).select("band", "hub")
     members = cut_lineage(members.join(hubs, "band").distinct())
-    # The list of ids has no bound, so both sides are always shuffled.
-    texts = cut_lineage(texts.join(members.select("id").distinct().hint("merge"), "id", "left_semi"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         release_shuffles(docs.sparkSession)

@@ -14,13 +14,14 @@ group of texts that can share such a string:
     that of the position before it less one byte, so matching statistics stream
     from the sampled run ends, and the long matches at these ends cover all.
 3.  An anchor with very many different regions, as at the edges of a passage
-    that countless documents quote, would overfill a shard.  Its stretches are
-    counted by their hashes instead, which gives the same answer.
+    that countless documents quote, would overfill a shard.  Its regions are cut
+    into parts with longer anchors until few of them share one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -161,10 +162,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = np.repeat(np.arange(len(batch)), np.diff(places.offsets.to_numpy()))
         start = offsets[row] + fields[1].to_numpy()
         cut = [data[a:b].tobytes() for a, b in zip(start.tolist(), (start + fields[2].to_numpy()).tolist())]
+        lead = np.zeros(len(cut), dtype=np.int32)
+        anchors = fields[0].to_numpy().view(np.uint64) & ~LOW
+        for k in np.flatnonzero(fields[4].to_numpy(zero_copy_only=False)).tolist():
+            lead[k] = np.argmax(_hashes(np.frombuffer(cut[k], dtype=np.uint8))[0] & ~LOW == anchors[k])
         taken = pa.array(row)
-        yield pa.RecordBatch.from_arrays([batch.column(0).take(taken), batch.column(1).take(taken), *fields,
-                                          pa.array(cut, pa.binary())],
-                                         names=["id", "mark", "anchor", "start", "size", "copies", "hot", "region"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(taken), batch.column(1).take(taken), *fields, pa.array(lead), pa.array(cut, pa.binary())],
+            names=["id", "mark", "anchor", "start", "size", "copies", "hot", "lead", "region"])
 
 
 def _index(length: int):
@@ -193,26 +198,41 @@ def _index(length: int):
     return run
 
 
-def _stretches(length: int):
-    """Regions to the hash of every stretch of ``length`` bytes in them."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            regions = batch.column(batch.schema.get_field_index("region"))
-            sizes = np.array([len(r.as_buffer()) for r in regions])
-            begins = np.cumsum(sizes) - sizes
-            count = sizes - length + 1
-            row = np.repeat(np.arange(len(sizes)), count)
-            inner = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-            _, prints = _hashes(np.frombuffer(b"".join(regions.to_pylist()), dtype=np.uint8))
-            taken = pa.array(row)
-            yield pa.RecordBatch.from_arrays([
-                *[batch.column(batch.schema.get_field_index(c)).take(taken) for c in ("id", "mark", "anchor", "copies")],
-                pa.array(_print(prints, begins[row] + inner, length).view(np.int64)),
-                pa.array(batch.column(batch.schema.get_field_index("start")).to_numpy()[row] + inner)],
-                names=["id", "mark", "anchor", "copies", "print", "start"])
-    return run
+def _narrowed(rows: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Regions of crowded anchors to their repeated stretches and to shorter regions that few others can match.
+
+    A stretch begins up to ``length - ANCHOR`` bytes before its anchor.  That
+    range is halved again and again.  All stretches of a half share the bytes
+    around the anchor, which join the anchor, so only regions equal there stay
+    together.  Equal parts are merged and those without a partner go, which
+    leaves a region about two parts a round."""
+    found, ready, width = [], [], 1 << (length - ANCHOR).bit_length()
+    rows = rows.withColumn("low", F.lit(0))
+    while width > 1:
+        width //= 2
+        parts = rows.withColumn("low", F.explode(F.array("low", F.col("low") + width)))
+        parts = parts.withColumns({
+            "_most": F.least("lead", F.col("low") + width - 1),
+            "_least": F.greatest(F.col("lead") - F.octet_length("region") + length, "low")}).filter("_least <= _most")
+        parts = parts.select(
+            "id", "mark", "anchor", "copies", "low", (F.col("start") + F.col("lead") - F.col("_most")).alias("start"),
+            F.substr("region", F.col("lead") - F.col("_most") + 1, F.col("_most") - F.col("_least") + length).alias("region"),
+            F.col("_most").alias("lead"))
+        top = F.least(F.col("low") + width - 1, F.lit(length - ANCHOR))
+        shared = F.substr("region", F.col("lead") - F.col("low") + 1, F.col("low") + length - top)
+        parts = cut_lineage(parts.withColumns({"anchor": F.xxhash64("anchor", "low", shared), "print": F.xxhash64("region")}))
+        kinds = parts.groupBy("anchor", "print").agg(
+            F.min(F.struct("id", "mark", "start")).alias("first"), F.sum("copies").alias("copies"),
+            *[F.any_value(c).alias(c) for c in ("region", "lead", "low")])
+        found.append(parts.filter("copies = 1").join(kinds.filter("copies > 1").select("anchor", "print"), ["anchor", "print"]).select(
+            "id", "mark", "start", (F.col("start") + F.octet_length("region")).alias("end")))
+        others = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+        rows = cut_lineage(kinds.join(others, "anchor").select("first.*", "anchor", "copies", "region", "lead", "low", "_n"))
+        ready.append(rows.filter(F.col("_n") <= MOST_REGIONS).drop("low", "lead", "_n"))
+        rows = rows.filter(F.col("_n") > MOST_REGIONS).drop("_n")
+        if rows.isEmpty():
+            break
+    return reduce(DataFrame.union, found), reduce(DataFrame.union, ready)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -279,18 +299,19 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     # A text's regions gather in one row; they are in proportion to its length.
     cut = cut_lineage(_with(texts, different.groupBy("id", "mark").agg(F.collect_list("place").alias("places")), "inner")
                       .select("id", "mark", "text", "places").mapInArrow(
-        _cut, f"{owner}, anchor bigint, start bigint, size bigint, copies bigint, hot boolean, region binary"))
-    volume = cut.filter("not hot").agg(F.sum("size")).first()[0] or 0
-    shards = cut.filter("not hot").withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(1 + volume // SHARD_BYTES)))
+        _cut, f"{owner}, anchor bigint, start bigint, size bigint, copies bigint, hot boolean, lead int, region binary"))
+    columns = ["id", "mark", "start", "anchor", "copies", "region"]
+    joined, shards = None, cut.filter("not hot").select(columns)
+    if not cut.filter("hot").isEmpty():
+        joined, parts = _narrowed(cut.filter("hot").drop("hot", "size"), length)
+        shards = shards.union(parts.select(columns))
+    volume = shards.agg(F.sum(F.octet_length("region"))).first()[0] or 0
+    shards = shards.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(1 + volume // SHARD_BYTES)))
     indexed = shards.repartition("shard").sortWithinPartitions("shard").mapInArrow(
         _index(length), f"{owner}, start bigint, end bigint")
-    stretches = cut_lineage(cut.filter("hot").mapInArrow(
-        _stretches(length), f"{owner}, anchor bigint, copies bigint, print bigint, start bigint"))
-    often = stretches.groupBy("anchor", "print").agg(F.sum("copies").alias("_n")).filter("_n > 1").drop("_n")
-    counted = stretches.filter("copies = 1").join(often, ["anchor", "print"]).select(
-        "id", "mark", "start", (F.col("start") + length).alias("end"))
+    copied = copied.union(joined) if joined is not None else copied
 
-    found = copied.union(indexed).union(counted).groupBy("id", "mark").agg(
+    found = copied.union(indexed).groupBy("id", "mark").agg(
         F.collect_set(F.struct("start", "end")).alias("places"))
     return _with(texts, found, "left").select("id", "text", "places").mapInArrow(
         _remove, f"id {kind}, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary").withColumnRenamed(

@@ -63,6 +63,13 @@ def test_repeated_passages(spark, monkeypatch, most_regions):
     assert Counter(map(tuple, got.collect())) == Counter((i, *r) for i, r in zip(ids, removed(texts)))
 
 
+def test_repeats_of_the_document_table(spark, small_dir):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    got = repeated_passages.document_repeats(spark, small_dir).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in got} == dict(zip(texts, removed(texts.values())))
+    assert sum(r.n_removed for r in got) > 0 and len(got) == len(texts)
+
+
 def test_near_duplicates(spark):
     rng = random.Random(5)
     words = [f"w{i}" for i in range(400)]
