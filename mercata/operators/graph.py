@@ -236,3 +236,24 @@ def typed_paths(edges: DataFrame, edge_types: list[str]) -> DataFrame:
         first = first.join(step, "last").select(F.concat("path", F.array("dst")).alias("path"),
                                                 F.col("dst").alias("last"))
     return first.select("path")
+
+
+def nearest_paths(edges: DataFrame, sources: DataFrame, max_hops: int) -> DataFrame:
+    """Shortest way from any source to every vertex within ``max_hops`` undirected links.
+
+    All sources spread at once, and a vertex keeps one way only: of those with
+    the fewest links, the first when compared vertex by vertex.  The first way
+    to a vertex extends the first way to the vertex before it, so no other has
+    to be carried along.  ``edges(src, dst)``, ``sources(id)``; returns ``(id,
+    distance, path)``, where a path runs from the source to the vertex."""
+    links = cut_lineage(undirected(edges))
+    seen = last = cut_lineage(sources.select("id").distinct().select(
+        "id", F.lit(0).alias("distance"), F.array("id").alias("path")))
+    for hop in range(1, max_hops + 1):
+        reached = last.join(links, F.col("id") == F.col("a")).select(F.col("b").alias("id"), "path").join(
+            seen.select("id"), "id", "left_anti").groupBy("id").agg(F.min("path").alias("path"))
+        last = cut_lineage(reached.select("id", F.lit(hop).alias("distance"), F.concat("path", F.array("id")).alias("path")))
+        if last.isEmpty():
+            break
+        seen = seen.unionByName(last)
+    return seen

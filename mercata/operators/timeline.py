@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercata.session import cut_lineage
+
 MICROS = 1_000_000
 
 
@@ -148,3 +150,40 @@ def running_max_by_key(df: DataFrame, key: str, bucket: Column, order: Sequence[
     best = F.when(F.col("_prior").isNull(), F.col("_in_max")).when(F.col("_in_max").isNull(), F.col("_prior")) \
         .otherwise(F.greatest("_in_max", "_prior"))
     return d.withColumn(out, best).drop("_bkt", "_in_max", "_prior")
+
+
+def accept_while_enough(df: DataFrame, key: str, bucket: Column, order: Sequence[str], amount: str, start: str) -> DataFrame:
+    """Replay requests in order, accepting each only while enough is left.
+
+    A key begins with ``start``; an accepted request takes ``amount``, and a
+    rejected one changes nothing.  Amounts are whole numbers; those below 1 and
+    requests without a start are rejected.  ``order`` names the columns of a total
+    order that ends with a unique id.  Adds ``accepted`` and ``left`` (after the
+    request; null without a start).
+
+    All requests before the first that doesn't fit are accepted at once by a
+    running sum.  That one asks for more than is left then, so it and all equal
+    or larger ones are out, and the rest is tried again.  There are thus no more
+    rounds than different amounts, and no task holds all requests of a key."""
+    df = cut_lineage(df)
+    place = F.struct(*order)
+    tried = df.select(key, *order, amount, F.col(start).alias("_left"), bucket.alias("_day"))
+    accepted = None
+    while True:
+        tried = tried.filter((F.col(amount) >= 1) & (F.col(amount) <= F.col("_left")))
+        sums = running_sums_by_key(tried, key, F.col("_day"), [F.col(c) for c in order], [amount])
+        sums = cut_lineage(sums.withColumn("_place", place))
+        stops = sums.filter(F.col(f"{amount}_so_far") > F.col("_left")).groupBy(key).agg(
+            F.min(F.struct("_place", (F.col(f"{amount}_so_far") - F.col(amount)).alias("taken"))).alias("_stop"))
+        sums = sums.join(stops, key, "left")
+        fits = sums.filter(F.col("_stop").isNull() | (F.col("_place") < F.col("_stop._place"))).select(order[-1])
+        accepted = fits if accepted is None else accepted.union(fits)
+        if stops.isEmpty():
+            break
+        tried = sums.filter(F.col("_place") > F.col("_stop._place")).select(
+            key, *order, amount, (F.col("_left") - F.col("_stop.taken")).alias("_left"), "_day")
+    judged = df.join(accepted.withColumn("accepted", F.lit(True)), order[-1], "left").withColumn(
+        "accepted", F.coalesce("accepted", F.lit(False)))
+    judged = judged.withColumn("_taken", F.when(F.col("accepted"), F.col(amount)).otherwise(0))
+    return running_sums_by_key(judged, key, bucket, [F.col(c) for c in order], ["_taken"]).withColumn(
+        "left", F.col(start) - F.col("_taken_so_far")).drop("_taken", "_taken_so_far")

@@ -3,12 +3,14 @@ transfers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercata.functions.columns import norm
 from mercata.operators import graph as g
+from mercata.operators.timeline import MICROS, with_halo
 from mercata.plans.common import sold_orders
+from mercata.session import cut_lineage
 from mercata.sources.tables import Tables
 
 # Seed and source accounts of the influence and hop queries.
@@ -278,3 +280,82 @@ def follow_communities(spark: SparkSession, base_dir: str, rounds: int = 10) ->
                                      F.avg(F.coalesce(F.col("spend"), F.lit(0)).cast("double")).alias("mean_spend"))
     return out.select(F.col("community").alias("community_id"), F.col("size").cast("bigint"), "members",
                       "mean_spend")
+
+
+RISK_BY_DISTANCE = {1: 0.9, 2: 0.6, 3: 0.3}
+MOST_ACCOUNTS = 3
+
+
+def risk_propagation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts up to three links from one on a crowded device, with their risk and the linking path.
+
+    Every account on a device of more than three is flagged itself, so links
+    through devices only matter where at most three accounts share one, and no
+    device gives more than a few pairs."""
+    t = Tables(spark, base_dir)
+    uses = t.logins.select(F.lower(F.trim("device_id")).alias("device"), F.col("user_id").alias("id")).dropna().distinct()
+    crowds = uses.groupBy("device").agg((F.count(F.lit(1)) > MOST_ACCOUNTS).alias("crowded"))
+    uses = cut_lineage(uses.join(crowds, "device"))
+    few = uses.filter("not crowded")
+    links = few.select("device", F.col("id").alias("src")).join(few.select("device", F.col("id").alias("dst")), "device").filter(
+        "src < dst").select("src", "dst")
+    for table in (t.fund_transfers, t.wallet_transfers):
+        links = links.union(table.filter(norm("status") == "success").select("from_user", "to_user"))
+    near = g.nearest_paths(links, uses.filter("crowded").select("id"), max(RISK_BY_DISTANCE)).filter("distance > 0")
+    risk = F.create_map(*[F.lit(x) for pair in RISK_BY_DISTANCE.items() for x in pair])
+    return near.select(F.col("id").alias("user_id"), "distance", risk[F.col("distance")].alias("risk"), "path")
+
+
+RISK_PROPAGATION_SQL = """
+WITH u AS (SELECT DISTINCT lower(trim(device_id)) AS d, user_id AS a FROM logins WHERE device_id IS NOT NULL AND user_id IS NOT NULL),
+f AS (SELECT DISTINCT a FROM u WHERE d IN (SELECT d FROM u GROUP BY d HAVING count(*) > 3)),
+t AS (SELECT from_user AS a, to_user AS b, status FROM fund_transfers
+      UNION ALL SELECT from_user, to_user, status FROM wallet_transfers),
+s AS (SELECT a, b FROM t WHERE lower(trim(status)) = 'success'
+      UNION SELECT x.a, y.a FROM u x JOIN u y ON x.d = y.d),
+e AS (SELECT a, b FROM s WHERE a <> b UNION SELECT b, a FROM s WHERE a <> b),
+p1 AS (SELECT e.b AS a, min([f.a, e.b]) AS p FROM f JOIN e ON e.a = f.a WHERE e.b NOT IN (SELECT a FROM f) GROUP BY 1),
+p2 AS (SELECT e.b AS a, min(list_append(p1.p, e.b)) AS p FROM p1 JOIN e ON e.a = p1.a
+       WHERE e.b NOT IN (SELECT a FROM f UNION SELECT a FROM p1) GROUP BY 1),
+p3 AS (SELECT e.b AS a, min(list_append(p2.p, e.b)) AS p FROM p2 JOIN e ON e.a = p2.a
+       WHERE e.b NOT IN (SELECT a FROM f UNION SELECT a FROM p1 UNION SELECT a FROM p2) GROUP BY 1)
+SELECT a AS user_id, 1 AS distance, CAST(0.9 AS DOUBLE) AS risk, p AS path FROM p1
+UNION ALL SELECT a, 2, CAST(0.6 AS DOUBLE), p FROM p2 UNION ALL SELECT a, 3, CAST(0.3 AS DOUBLE), p FROM p3
+"""
+
+
+def transfer_velocity_alerts(spark: SparkSession, base_dir: str, most: int = 10, most_amount: int = 10_000) -> DataFrame:
+    """Moments at which an account sent too much or too often within the hour before, both ends included.
+
+    Transfers of a moment are added up first, and each hour also reads the hour
+    before it, so a very active account is spread over its hours."""
+    t = Tables(spark, base_dir)
+    columns = ["from_user", "to_user", "currency", "transfer_time", "amount", "status"]
+    sent = t.fund_transfers.select(columns).union(t.wallet_transfers.select(columns)).filter(
+        (norm("status") == "success") & (F.col("from_user") != F.col("to_user")))
+    moments = sent.groupBy("from_user", "currency", "transfer_time").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("sum"))
+    hour = 3600
+    window = Window.partitionBy("from_user", "currency", "_bucket").orderBy(F.unix_micros("transfer_time")).rangeBetween(
+        -hour * MICROS, 0)
+    found = with_halo(moments, "transfer_time", hour, back_secs=hour).withColumns({
+        "transfers": F.sum("n").over(window), "total": F.sum("sum").over(window)}).filter("_own")
+    many, much = F.col("transfers") > most, F.col("total") > most_amount
+    return found.filter(many | much).select(
+        F.col("from_user").alias("user_id"), "currency", F.col("transfer_time").alias("alert_time"), "transfers",
+        F.col("total").cast("decimal(26,2)").alias("amount"),
+        F.when(many & much, "both").when(much, "amount").otherwise("count").alias("reason"))
+
+
+TRANSFER_VELOCITY_ALERTS_SQL = """
+WITH t AS (SELECT from_user, to_user, currency, transfer_time, amount, status FROM fund_transfers
+           UNION ALL SELECT from_user, to_user, currency, transfer_time, amount, status FROM wallet_transfers),
+s AS (SELECT * FROM t WHERE lower(trim(status)) = 'success' AND from_user <> to_user),
+w AS (SELECT x.from_user, x.currency, x.transfer_time, count(*) AS n, sum(y.amount) AS total
+      FROM (SELECT DISTINCT from_user, currency, transfer_time FROM s) x JOIN s y
+      ON y.from_user = x.from_user AND y.currency = x.currency
+         AND y.transfer_time BETWEEN x.transfer_time - INTERVAL 1 HOUR AND x.transfer_time GROUP BY ALL)
+SELECT from_user AS user_id, currency, transfer_time AS alert_time, n AS transfers, total AS amount,
+       CASE WHEN n > 10 AND total > 10000 THEN 'both' WHEN total > 10000 THEN 'amount' ELSE 'count' END AS reason
+FROM w WHERE n > 10 OR total > 10000
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "provinces", "shoppers", "products", "order_log", "payments", "behavior_log",
     "change_log", "fund_transfers", "follows", "reviews", "access_requests", "logins", "run_events",
-    "documents", "embeddings", "benchmark",
+    "documents", "embeddings", "benchmark", "wallet_transfers", "coupon_log",
 )
 
 SCHEMAS: dict[str, str] = {

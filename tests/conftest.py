@@ -85,7 +85,7 @@ def duckdb_rows(base_dir: str, sql: str, tables):
 
 ALL_TABLES = ("provinces", "shoppers", "products", "order_log", "payments", "behavior_log", "change_log",
               "fund_transfers", "follows", "reviews", "access_requests", "logins", "run_events", "documents", "embeddings",
-              "benchmark")
+              "benchmark", "wallet_transfers", "coupon_log")
 
 
 def assert_same_rows(spark_df, base_dir: str, sql: str, digits: int = 6):
