@@ -29,6 +29,7 @@ SCHEMAS: dict[str, str] = {
         "item_id BIGINT, category_id INT, channel STRING, device_type STRING, device_id STRING, ip STRING, "
         "city STRING, session_id STRING, duration_ms INT, referrer STRING, props STRING"
     ),
+    "coupon_log": "msg_no BIGINT, msg_value STRING, msg_time TIMESTAMP",
     "change_log": (
         "topic STRING, kafka_partition INT, kafka_offset BIGINT, msg_key STRING, msg_value STRING, "
         "msg_time TIMESTAMP"
