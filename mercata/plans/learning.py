@@ -17,11 +17,11 @@ from pyspark.ml.evaluation import (
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercata.functions.columns import ts_lit, utc_date
+from mercata.operators.boosting import search_boosting
 from mercata.operators.ranking import assign_sequence
 from mercata.plans.common import latest_orders, sold_orders
 from mercata.plans.features import rfm_table
@@ -119,32 +119,16 @@ def churn_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
     return train_churn(spark, base_dir)
 
 
-def churn_model_tuning(spark: SparkSession, base_dir: str, folds: int = 3, parallelism: int = 8) -> DataFrame:
+def churn_model_tuning(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame:
     """Cross-validated AUC of 27 boosted-tree settings of depth, rounds and
-    step size; the best setting is flagged.  The feature preparation is not
-    tuned, so it is fitted once on the training users and its output cached;
-    only the trees are refitted per fold and setting."""
-    data = churn_features(Tables(spark, base_dir))
-    train, _ = seeded_split(data, "user_id")
-    prepared = Pipeline(stages=churn_preparation()).fit(train).transform(train).select("features", "label")
-    prepared = prepared.cache()
-    gbt = GBTClassifier(seed=42)
-    grid = (ParamGridBuilder().addGrid(gbt.maxDepth, [3, 5, 7]).addGrid(gbt.maxIter, [20, 50, 100])
-            .addGrid(gbt.stepSize, [0.05, 0.1, 0.2]).build())
-    cv = CrossValidator(estimator=gbt, estimatorParamMaps=grid,
-                        evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"), numFolds=folds,
-                        seed=42, parallelism=parallelism)
-    try:
-        model = cv.fit(prepared)
-    finally:
-        prepared.unpersist()
-    rows = []
-    for params, metric in zip(grid, model.avgMetrics):
-        p = {k.name: v for k, v in params.items()}
-        rows.append((int(p["maxDepth"]), int(p["maxIter"]), float(p["stepSize"]), float(metric)))
-    top = max(rows, key=lambda r: r[3])
-    return spark.createDataFrame([(*r, r == top) for r in rows],
-                                 "max_depth INT, rounds INT, step_size DOUBLE, cv_auc DOUBLE, best BOOLEAN")
+    step size; the best setting is flagged."""
+    train, _ = seeded_split(churn_features(Tables(spark, base_dir)), "user_id")
+    train = cut_lineage(train)
+    prepared = Pipeline(stages=churn_preparation()).fit(train).transform(train)
+    found = cut_lineage(search_boosting(prepared, "user_id", [3, 5, 7], [30, 50, 100], [0.05, 0.1, 0.2], folds))
+    best = found.agg(F.max(F.struct("cv_auc", -F.col("rounds"), -F.col("max_depth"), "step_size")).alias("_best"))
+    return found.join(F.broadcast(best)).withColumn("best", F.struct(
+        "cv_auc", -F.col("rounds"), -F.col("max_depth"), "step_size") == F.col("_best")).drop("_best")
 
 
 # --------------------------------------------------------------------------- sales forecast

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
-import pytest
 
+from mercata.operators import boosting
 from mercata.plans import learning as ml
 
 
@@ -54,7 +54,17 @@ def test_recommendation_laws(spark, mid_dir):
         assert len(g) <= 5
 
 
-@pytest.mark.slow
-def test_tuning_grid(spark, small_dir):
-    rows = ml.churn_model_tuning(spark, small_dir, folds=2).collect()
-    assert len(rows) == 27 and sum(r.best for r in rows) == 1
+def test_tuning_grid(spark, mid_dir):
+    rows = ml.churn_model_tuning(spark, mid_dir).collect()
+    assert {(r.max_depth, r.rounds, r.step_size) for r in rows} == {
+        (d, n, s) for d in (3, 5, 7) for n in (30, 50, 100) for s in (0.05, 0.1, 0.2)}
+    assert len(rows) == 27 and [r.cv_auc for r in rows if r.best] == [max(r.cv_auc for r in rows)] and max(r.cv_auc for r in rows) > 0.6
+
+
+def test_boosting_learns_an_exclusive_or():
+    rng = np.random.default_rng(1)
+    bins = rng.integers(0, 32, (4000, 3))
+    label = ((bins[:, 0] > 15) ^ (bins[:, 1] > 9)).astype(float)
+    scores = [m for _, m in zip(range(20), boosting.boosted_margins(bins, label, np.arange(2000), 3, 0.3))]
+    assert boosting.ranking_quality(scores[-1][2000:], label[2000:]) > 0.98
+    assert boosting.ranking_quality(np.array([1, 2, 2, 3]), np.array([0, 0, 1, 1])) == 0.875
