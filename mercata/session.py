@@ -11,6 +11,7 @@ from __future__ import annotations
 import gc
 import os
 import tempfile
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,7 +87,9 @@ def release_shuffles(spark: SparkSession) -> None:
     them, which may take half an hour; loops call this so that disks don't fill up.
     """
     gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for pause in (0.5, 0):  # the first collection only lets go of what the last job still held
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(pause)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
