@@ -138,41 +138,73 @@ def spread(edges: DataFrame, seeds: DataFrame, rounds: int, decay: float) -> Dat
     return total.withColumnRenamed("value", "influence")
 
 
-def louvain_level(vertices: DataFrame, edges: DataFrame, rounds: int = 10) -> DataFrame:
+def louvain_level(vertices: DataFrame, edges: DataFrame, rounds: int | None = None) -> DataFrame:
     """One level of modularity optimisation (the local-moving phase of the
     Louvain method) over weighted undirected edges ``(a, b, w)`` given in both
-    directions.
+    directions; a link from a vertex to itself counts once, with its full weight.
 
     Each round, a vertex may move to the neighbouring community with the best
-    positive modularity gain  k_i,in(C) - k_i * tot(C) / 2m.  To avoid two
-    neighbours swapping forever, only vertices whose id hash has the round's
-    parity move in a round.  Returns ``(id, community)``.
+    positive modularity gain  k_i,in(C) - k_i * tot(C) / 2m.  So that two
+    neighbours don't swap forever, a new half of the vertices may move in each round.
+    It ends when no vertex wants to move, when four rounds in a row brought no better
+    partition, or after ``rounds``.  Returns the best partition seen, ``(id, community)``.
     """
-    k = edges.groupBy(F.col("a").alias("id")).agg(F.sum("w").alias("k"))
+    k = edges.groupBy(F.col("a").alias("id")).agg(F.sum("w").alias("k"), F.sum(
+        F.when(F.col("a") == F.col("b"), F.col("w")).otherwise(0.0)).alias("own"))
     two_m = edges.agg(F.sum("w")).first()[0] or 1.0
-    comm = cut_lineage(vertices.select("id").join(k, "id", "left")
-                       .select("id", F.coalesce("k", F.lit(0.0)).alias("k"), F.col("id").alias("community")))
-    for r in range(rounds):
+    comm = best = cut_lineage(vertices.select("id").join(k, "id", "left").select(
+        "id", F.coalesce("k", F.lit(0.0)).alias("k"), F.coalesce("own", F.lit(0.0)).alias("own"), F.col("id").alias("community")))
+    highest, idle, done = float("-inf"), 0, 0
+    while True:
         tot = comm.groupBy("community").agg(F.sum("k").alias("tot"))
-        links = (edges.join(comm.select(F.col("id").alias("b"), F.col("community").alias("c")), "b")
-                 .groupBy("a", "c").agg(F.sum("w").alias("k_in")))
-        me = comm.select(F.col("id").alias("a"), "k", F.col("community").alias("own"))
-        cand = (links.join(me, "a").join(tot.withColumnRenamed("community", "c"), "c")
-                .withColumn("tot_ex", F.col("tot") - F.when(F.col("c") == F.col("own"), F.col("k")).otherwise(0.0))
-                .withColumn("gain", F.col("k_in") - F.col("k") * F.col("tot_ex") / F.lit(two_m)))
-        best = cand.groupBy("a").agg(F.max(F.struct("gain", F.negative("c").alias("neg_c"))).alias("best"),
-                                     F.max(F.when(F.col("c") == F.col("own"), F.col("gain"))).alias("stay"))
-        movers = best.filter((F.pmod(F.xxhash64("a"), F.lit(2)) == r % 2)
-                             & (F.col("best.gain") > F.coalesce("stay", F.lit(0.0)) + F.lit(1e-12)))
-        movers = movers.select(F.col("a").alias("id"), (-F.col("best.neg_c")).alias("_new"))
-        nxt = comm.join(movers, "id", "left").select("id", "k", F.coalesce("_new", "community").alias("community"))
-        nxt = cut_lineage(nxt)
-        moved = nxt.join(comm.select("id", F.col("community").alias("_old")), "id") \
-            .filter(F.col("community") != F.col("_old")).limit(1).count()
-        comm = nxt
-        if moved == 0 and r % 2 == 1:
+        links = (edges.filter(F.col("a") != F.col("b")).join(comm.select(F.col("id").alias("b"), F.col("community").alias("c")), "b")
+                 .groupBy(F.col("a").alias("id"), "c").agg(F.sum("w").alias("k_in")))
+        here = F.col("c") == F.col("community")
+        offers = links.join(comm, "id").join(tot.withColumnRenamed("community", "c"), "c").groupBy("id").agg(
+            F.max(F.when(~here, F.struct((F.col("k_in") - F.col("k") * F.col("tot") / two_m).alias("gain"),
+                                         F.negative("c").alias("neg_c")))).alias("best"),
+            F.sum(F.when(here, F.col("k_in")).otherwise(0.0)).alias("k_in"))
+        stay = F.coalesce("k_in", F.lit(0.0)) - F.col("k") * (F.col("tot") - F.col("k")) / two_m
+        state = cut_lineage(comm.join(tot, "community").join(offers, "id", "left").select(
+            "id", "k", "own", "community", (F.coalesce("k_in", F.lit(0.0)) + F.col("own")).alias("inside"),
+            F.when(F.col("best.gain") > stay + 1e-12, -F.col("best.neg_c")).alias("better")))
+        wishes, inside = state.agg(F.count("better"), F.sum("inside")).first()
+        squares = tot.agg(F.sum(F.col("tot") * F.col("tot"))).first()[0]
+        reached = (inside or 0.0) / two_m - (squares or 0.0) / (two_m * two_m)
+        if reached > highest + 1e-9:
+            highest, best, idle = reached, state, 0
+        else:
+            idle += 1
+        if not wishes or idle == 4 or done == rounds:
+            return best.select("id", "community")
+        done += 1
+        moves = F.col("better").isNotNull() & (F.pmod(F.xxhash64("id", F.lit(done)), F.lit(2)) == 0)
+        comm = state.select("id", "k", "own", F.when(moves, F.col("better")).otherwise(F.col("community")).alias("community"))
+
+
+def communities(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Communities of high modularity on several levels (the Louvain method).
+
+    The communities of one level become the vertices of the next, with the
+    weights between and inside them added up, until no two of them are better off
+    together.  Every level starts from the partition before it and never returns a worse
+    one.  ``vertices(id)``, ``edges(a, b, w)`` in both directions; returns
+    ``(id, community)``, each community named after its smallest member."""
+    found = nodes = None
+    while True:
+        level = louvain_level(vertices if nodes is None else nodes, edges)
+        before = found.select("community").distinct().count() if found is not None else -1
+        names = level.withColumnRenamed("id", "_node").withColumnRenamed("community", "_up")
+        found = level if found is None else cut_lineage(
+            found.join(names, F.col("community") == F.col("_node")).select("id", F.col("_up").alias("community")))
+        nodes = level.select(F.col("community").alias("id")).distinct()
+        if nodes.count() == before:
             break
-    return comm.select("id", "community")
+        ends = [names.select(F.col("_node").alias(end), F.col("_up").alias(f"_{end}")) for end in "ab"]
+        edges = cut_lineage(edges.join(ends[0], "a").join(ends[1], "b").groupBy(
+            F.col("_a").alias("a"), F.col("_b").alias("b")).agg(F.sum("w").alias("w")))
+    least = found.groupBy("community").agg(F.min("id").alias("_least"))
+    return found.join(least, "community").select("id", F.col("_least").alias("community"))
 
 
 def modularity(assign: DataFrame, edges: DataFrame) -> float:

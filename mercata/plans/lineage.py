@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mercata.functions.columns import norm
+from mercata.operators.timeline import leads_across_buckets
 from mercata.session import cut_lineage
 from mercata.sources.tables import Tables
 
@@ -190,3 +192,90 @@ def histogram_quantile(buckets: DataFrame, q: float, keys: Sequence[str] = ("met
     frac = F.try_divide(rank - F.col("_prev_c"), (F.col("count") - F.col("_prev_c")).cast("double"))
     return hit.select(*keys, (F.col("_prev_le") + (F.col("le") - F.col("_prev_le")) * F.coalesce(frac, F.lit(0.0)))
                       .alias("quantile"))
+
+
+# --------------------------------------------------------------------------- columns
+
+
+def column_links(run_events: DataFrame) -> DataFrame:
+    """Which column is computed from which, over all completed runs: ``(src, dst)``
+    structs of dataset and field.  Entries with a missing part or from a column to itself are left out."""
+    links = run_events.filter(norm("event_type") == "complete").select(F.explode("column_lineage").alias("e")).select(
+        F.struct(F.col("e.input_dataset").alias("dataset"), F.col("e.input_field").alias("field")).alias("src"),
+        F.struct(F.col("e.output_dataset").alias("dataset"), F.col("e.output_field").alias("field")).alias("dst"))
+    parts = [F.col(f"{end}.{part}").isNotNull() for end in ("src", "dst") for part in ("dataset", "field")]
+    return links.filter(parts[0] & parts[1] & parts[2] & parts[3] & (F.col("src") != F.col("dst"))).distinct()
+
+
+def column_origins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every computed column with the source columns it comes from, and the fewest steps between them.
+
+    Tracing starts at the columns that nothing feeds, so circles end by themselves
+    and each round only follows pairs found in the round before."""
+    links = cut_lineage(column_links(Tables(spark, base_dir).run_events))
+    sources = links.select(F.col("src").alias("root")).join(
+        links.select(F.col("dst").alias("root")), "root", "left_anti").distinct()
+    return trace(links, sources).select(
+        "node.dataset", "node.field", F.col("root.dataset").alias("origin_dataset"),
+        F.col("root.field").alias("origin_field"), "hops")
+
+
+COLUMN_ORIGINS_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT x.output_dataset AS od, x.output_field AS ofd, x.input_dataset AS id, x.input_field AS ifd
+  FROM (SELECT unnest(column_lineage) AS x FROM run_events WHERE lower(trim(event_type)) = 'complete')
+  WHERE x.output_dataset IS NOT NULL AND x.output_field IS NOT NULL AND x.input_dataset IS NOT NULL
+    AND x.input_field IS NOT NULL AND (x.output_dataset <> x.input_dataset OR x.output_field <> x.input_field)),
+r AS (SELECT od, ofd, id, ifd, 1 AS hops FROM e WHERE (id, ifd) NOT IN (SELECT (od, ofd) FROM e)
+      UNION SELECT e.od, e.ofd, r.id, r.ifd, hops + 1 FROM r JOIN e ON e.id = r.od AND e.ifd = r.ofd WHERE hops < 40)
+SELECT od AS dataset, ofd AS field, id AS origin_dataset, ifd AS origin_field, min(hops) AS hops FROM r GROUP BY ALL
+"""
+
+
+def dataset_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields added, dropped or retyped between successive versions of each dataset.
+
+    Every completed run gives a version of the datasets it wrote.  Each version's
+    fields meet those of the next one in a single grouping by version and field."""
+    fields = Tables(spark, base_dir).run_events.filter(norm("event_type") == "complete").select(
+        "event_id", "event_time", F.posexplode("output_fields").alias("_at", "_f")).filter(
+        F.col("_f.dataset").isNotNull() & F.col("_f.field").isNotNull()).groupBy(
+        "event_id", "event_time", F.col("_f.dataset").alias("dataset"), F.col("_f.field").alias("field")).agg(
+        F.max(F.struct("_at", F.col("_f.type").alias("type"))).getField("type").alias("type"))
+    fields = cut_lineage(fields)
+    versions = leads_across_buckets(
+        fields.select("dataset", "event_id", "event_time").distinct(), "dataset", F.to_date("event_time"),
+        [F.col("event_time"), F.col("event_id")], ["event_time", "event_id"], 1)
+    first = versions.groupBy("dataset").agg(F.min(F.struct("event_time", "event_id")).getField("event_id").alias("event_id"))
+    kind = F.struct("type").alias("kind")
+    new = fields.join(first, ["dataset", "event_id"], "left_anti").select(
+        "dataset", "event_id", "event_time", "field", kind, F.lit(True).alias("new"))
+    old = fields.join(versions.select("dataset", "event_id", "_lead1").filter("_lead1 IS NOT NULL"), ["dataset", "event_id"]).select(
+        "dataset", F.col("_lead1.event_id"), F.col("_lead1.event_time"), "field", kind, F.lit(False))
+    both = new.union(old).groupBy("event_id", "event_time", "dataset", "field").agg(
+        F.max(F.when(F.col("new"), F.col("kind"))).alias("_new"), F.max(F.when(~F.col("new"), F.col("kind"))).alias("_old"))
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "dropped").when(
+        ~F.col("_old.type").eqNullSafe(F.col("_new.type")), "retyped")
+    return both.withColumn("change", change).filter(F.col("change").isNotNull()).select(
+        "event_id", "event_time", "dataset", "field", "change", F.col("_old.type").alias("old_type"),
+        F.col("_new.type").alias("new_type"), (F.col("change") != "added").alias("breaking"))
+
+
+DATASET_SCHEMA_DRIFT_SQL = """
+WITH f AS (SELECT event_id, event_time, output_fields AS o, unnest(range(len(output_fields))) + 1 AS k FROM run_events
+           WHERE lower(trim(event_type)) = 'complete'),
+v AS (SELECT event_id, event_time, o[k].dataset AS dataset, o[k].field AS field, o[k].type AS type FROM f
+      WHERE o[k].dataset IS NOT NULL AND o[k].field IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY event_id, o[k].dataset, o[k].field ORDER BY k DESC) = 1),
+n AS (SELECT *, lag(event_id) OVER (PARTITION BY dataset ORDER BY event_time, event_id) AS before
+      FROM (SELECT DISTINCT dataset, event_id, event_time FROM v)),
+a AS (SELECT n.event_id, n.event_time, n.dataset, field, type, true AS new FROM n JOIN v USING (dataset, event_id)
+      WHERE before IS NOT NULL
+      UNION ALL SELECT n.event_id, n.event_time, n.dataset, field, type, false FROM n JOIN v
+      ON v.dataset = n.dataset AND v.event_id = n.before),
+g AS (SELECT event_id, event_time, dataset, field, bool_or(new) AS has_new, bool_or(NOT new) AS has_old,
+             max(type) FILTER (NOT new) AS old_type, max(type) FILTER (new) AS new_type FROM a GROUP BY 1, 2, 3, 4)
+SELECT event_id, event_time, dataset, field,
+       CASE WHEN NOT has_old THEN 'added' WHEN NOT has_new THEN 'dropped' ELSE 'retyped' END AS change,
+       old_type, new_type, has_old AS breaking
+FROM g WHERE NOT has_old OR NOT has_new OR old_type IS DISTINCT FROM new_type
+"""

@@ -261,7 +261,7 @@ WHERE v.interested_friends * 2 > n.friends
 """
 
 
-def follow_communities(spark: SparkSession, base_dir: str, rounds: int = 10) -> DataFrame:
+def follow_communities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weighted modularity communities of the follow graph, with size, members
     and mean spend of the members' sold orders."""
     t = Tables(spark, base_dir)
@@ -270,7 +270,7 @@ def follow_communities(spark: SparkSession, base_dir: str, rounds: int = 10) ->
                  F.coalesce("w", F.lit(1.0)).alias("w")).groupBy("a", "b").agg(F.sum("w").alias("w"))
     both = w.unionByName(w.select(F.col("b").alias("a"), F.col("a").alias("b"), "w"))
     v = both.select(F.col("a").alias("id")).distinct()
-    comm = g.louvain_level(v, both, rounds)
+    comm = g.communities(v, both)
     spend = sold_orders(t.order_log, ["user_id", "total_amount"]).filter(F.col("user_id").isNotNull()) \
         .groupBy(F.col("user_id").alias("id")) \
         .agg(F.sum("total_amount").alias("spend"))

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from mercata.operators.ranking import top_n_per_group
 from mercata.operators.timeline import running_sums_by_key
 from mercata.operators.vectors import blocked_top_k, exact_cosine, norm_of
+from mercata.session import cut_lineage
 from mercata.sources.tables import Tables
 
 
@@ -103,13 +104,15 @@ def tokens(text: F.Column) -> F.Column:
     return F.filter(F.split(F.lower(text), TOKEN_SPLIT), lambda t: t != "")
 
 
-def bm25(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+def bm25(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75,
+         digits: int | None = None) -> DataFrame:
     """BM25 top ``k`` documents per query.  ``docs(doc_id, text)``,
-    ``queries(query_id, text)``.
+    ``queries(query_id, text)``.  Scores are rounded to ``digits`` before they are ranked, if given.
 
     Only postings of terms that occur in some query are kept (a semi-join
     against the distinct query terms, before any aggregation), so the shuffle
     carries the matching postings rather than the whole corpus vocabulary.
+    They are written once and serve both the document frequencies and the scores.
     Term and document frequencies of the kept terms are exact.
     """
     d = docs.select("doc_id", tokens(F.col("text")).alias("toks")).withColumn("dl", F.size("toks"))
@@ -119,11 +122,13 @@ def bm25(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2, b: f
     wanted = qt.select("term").distinct()
     post = (d.select("doc_id", "dl", F.explode("toks").alias("term")).join(wanted, "term", "left_semi")
             .groupBy("doc_id", "dl", "term").agg(F.count(F.lit(1)).alias("f")))
+    post = cut_lineage(post)
     df = post.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log(1 + (F.lit(n) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     tf = F.col("f") * (k1 + 1) / (F.col("f") + k1 * (1 - b + b * F.col("dl") / F.lit(avgdl)))
     hits = qt.join(df, "term").join(post, "term").withColumn("s", idf * tf)
-    scores = hits.groupBy("query_id", "doc_id").agg(F.sum("s").alias("score")).filter(F.col("score") > 0)
+    total = F.sum("s") if digits is None else F.round(F.sum("s"), digits)
+    scores = hits.groupBy("query_id", "doc_id").agg(total.alias("score")).filter(F.col("score") > 0)
     best = top_n_per_group(scores, ["query_id"], [F.col("score").desc(), F.col("doc_id").asc()], k)
     return best.select("query_id", F.col("rank").cast("int"), "doc_id", "score")
 
@@ -254,3 +259,66 @@ def embed_with(df: DataFrame, text_cols: list[str], encoder, dim: int, batch: in
             yield pdf.assign(embedding=out)
 
     return src.mapInPandas(run, schema).drop("_text")
+
+
+# --------------------------------------------------------------------------- context for questions
+
+WORD_GAP = r"[\x20\x09-\x0D]+"
+
+
+def word_chunks(docs: DataFrame, size: int) -> DataFrame:
+    """Consecutive pieces of ``size`` words, the last one shorter: ``(part(doc_id, chunk, doc_words), text)``.
+
+    Documents without words have none.  ``docs(doc_id, text)``."""
+    d = docs.select("doc_id", F.filter(F.split("text", WORD_GAP), lambda w: w != "").alias("_w")).filter(F.size("_w") > 0)
+    pieces = F.transform(F.sequence(F.lit(0), F.floor((F.size("_w") - 1) / size).cast("int")),
+                         lambda n: F.array_join(F.slice("_w", n * size + 1, size), " "))
+    return d.select("doc_id", F.size("_w").alias("doc_words"), F.posexplode(pieces).alias("chunk", "text")).select(
+        F.struct("doc_id", "chunk", "doc_words").alias("part"), "text")
+
+
+def fill_context(hits: DataFrame, size: int, budget: int) -> DataFrame:
+    """The chunks to show for each question: every hit between its two neighbours, none twice.
+
+    Hits come in order of ``rank``, and the context ends before it exceeds
+    ``budget`` words.  Neighbours follow from the document's length, so no text is
+    read again.  ``hits(query_id, rank, part)``; returns one row per chunk with its position."""
+    near = hits.select("query_id", F.col("rank").alias("source"), "part.doc_id", "part.doc_words",
+                       F.explode(F.sequence(F.col("part.chunk") - 1, F.col("part.chunk") + 1)).alias("chunk"))
+    words = F.least(F.lit(size), F.col("doc_words") - F.col("chunk") * size)
+    near = near.withColumn("words", words).filter((F.col("chunk") >= 0) & (F.col("words") > 0)).groupBy(
+        "query_id", "doc_id", "chunk", "words").agg(F.min("source").alias("source"))
+    order = Window.partitionBy("query_id").orderBy("source", "chunk")
+    return near.withColumn("_used", F.sum("words").over(order)).withColumn("position", F.row_number().over(order)).filter(
+        F.col("_used") <= budget).select("query_id", "position", "source", "doc_id", "chunk", "words")
+
+
+def answer_context(spark: SparkSession, base_dir: str, size: int = 512, sources: int = 5, budget: int = 4096) -> DataFrame:
+    """For each question, the passages to answer it from: its best chunks by BM25 and their neighbours, within a budget."""
+    t = Tables(spark, base_dir)
+    chunks = word_chunks(t.documents.select("doc_id", "text"), size).withColumnRenamed("part", "doc_id")
+    hits = bm25(chunks, t.benchmark.select(F.col("item_id").alias("query_id"), "text"), sources, digits=6)
+    return fill_context(hits.withColumnRenamed("doc_id", "part"), size, budget)
+
+
+ANSWER_CONTEXT_SQL = r"""
+WITH d AS (SELECT doc_id, list_filter(regexp_split_to_array(text, '[\x20\x09-\x0D]+'), lambda x: x <> '') AS w FROM documents),
+c AS (SELECT doc_id, w, unnest(range((len(w) + 511) // 512)) AS chunk FROM d),
+p AS (SELECT doc_id, chunk, len(w[chunk * 512 + 1:chunk * 512 + 512]) AS words, list_filter(regexp_split_to_array(
+        lower(array_to_string(w[chunk * 512 + 1:chunk * 512 + 512], ' ')), '[^\p{L}\p{N}]+'), lambda x: x <> '') AS t FROM c),
+s AS (SELECT count(*) AS n, avg(len(t)) AS mean FROM p),
+f AS (SELECT doc_id, chunk, dl, term, count(*) AS f FROM (SELECT doc_id, chunk, len(t) AS dl, unnest(t) AS term FROM p) GROUP BY ALL),
+q AS (SELECT DISTINCT item_id AS query_id, unnest(list_filter(regexp_split_to_array(lower(text), '[^\p{L}\p{N}]+'), lambda x: x <> '')) AS term
+      FROM benchmark),
+k AS (SELECT term, count(*) AS df FROM f GROUP BY term),
+b AS (SELECT query_id, doc_id, chunk, round(sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * f * 2.2
+             / (f + 1.2 * (0.25 + 0.75 * dl / mean))), 6) AS score
+      FROM q JOIN f USING (term) JOIN k USING (term), s GROUP BY ALL),
+h AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_id, chunk) AS source FROM b WHERE score > 0
+      QUALIFY source <= 5),
+x AS (SELECT query_id, p.doc_id, p.chunk, words, min(source) AS source FROM h JOIN p
+      ON p.doc_id = h.doc_id AND p.chunk BETWEEN h.chunk - 1 AND h.chunk + 1 GROUP BY ALL),
+y AS (SELECT *, row_number() OVER o AS position, sum(words) OVER o AS used FROM x
+      WINDOW o AS (PARTITION BY query_id ORDER BY source, chunk))
+SELECT query_id, position, source, doc_id, chunk, words FROM y WHERE used <= 4096
+"""

@@ -95,3 +95,15 @@ def test_communities_raise_modularity(spark, small_dir):
     singletons = v.withColumn("community", F.col("id"))
     found = g.louvain_level(v, both, rounds=6)
     assert g.modularity(found, both) > g.modularity(singletons, both)
+    merged = g.communities(v, both)
+    assert g.modularity(merged, both) >= g.modularity(g.louvain_level(v, both), both)
+    assert merged.count() == v.count() == merged.select("id").distinct().count()
+
+
+def test_communities_find_groups_joined_by_single_links(spark):
+    groups = [range(10 * n, 10 * n + 6) for n in range(5)]
+    links = [(a, b, 1.0) for group in groups for a in group for b in group if a != b]
+    links += [(x, y, 1.0) for n in range(5) for x, y in [(10 * n, 10 * ((n + 1) % 5) + 5), (10 * ((n + 1) % 5) + 5, 10 * n)]]
+    edges = spark.createDataFrame(links, "a BIGINT, b BIGINT, w DOUBLE")
+    found = g.communities(spark.createDataFrame([(a,) for group in groups for a in group] + [(99,)], "id BIGINT"), edges).collect()
+    assert {r.id: r.community for r in found} == {a: group[0] for group in groups for a in group} | {99: 99}
