@@ -8,13 +8,16 @@ failure replaces what it wrote, and a change delivered twice counts once.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mercata.functions.cdc import PRODUCT_TOPIC, batch_rows, parse_batches, parse_envelopes, quarantine
+from mercata.functions.cdc import (
+    PRODUCT_TOPIC, batch_rows, batched_changes, changed_columns, parse_batches, parse_envelopes, quarantine, single_changes,
+)
 from mercata.operators.dedup import keep_latest
 from mercata.session import checkpoint_dir
 from mercata.sources.tables import read_table, stream_table
@@ -181,3 +184,67 @@ SELECT campaign, count(*) FILTER (type = 'INSERT') AS issued, count(*) FILTER (m
        (SELECT count(*) FROM l WHERE l.campaign = x.campaign AND s = 'issued' AND type <> 'DELETE') AS open
 FROM x GROUP BY campaign
 """
+
+
+# --------------------------------------------------------------------------- audit of all changes
+
+
+def audited_columns(root: str) -> PartialAggregates:
+    """Every changed column once, by its row and the place of the change in the log."""
+    return PartialAggregates(f"{root}/columns", ["table_name", "row_id", "position", "place", "column_name"], {"change": greatest})
+
+
+def run_change_audit(messages: DataFrame, decode: Callable[[DataFrame], tuple[DataFrame, DataFrame]], root: str,
+                     checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Store the changed columns of a log under ``root``, and messages that are no JSON in ``root/quarantine``.
+
+    ``decode`` is ``single_changes`` or ``batched_changes``, as the capture tool writes them."""
+    table = audited_columns(root)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changes, bad = decode(batch)
+        write_batch(bad, f"{root}/quarantine", batch_id)
+        table.write(changed_columns(changes).groupBy(*table.keys).agg(
+            F.max(F.struct("changed_at", "op", "old_value", "new_value")).alias("change")), batch_id)
+
+    return _apply(messages, checkpoint, trigger, write)
+
+
+def audit_trail(spark: SparkSession, roots: list[str]) -> DataFrame:
+    """The changes stored under all ``roots``."""
+    parts = [audited_columns(root).merged(spark) for root in roots]
+    return reduce(DataFrame.unionByName, parts).select(
+        "table_name", "row_id", "position", "place", "change.changed_at", "change.op", "column_name", "change.old_value", "change.new_value")
+
+
+def change_audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which column of which row changed, when, from what and to what, over the logs of two capture tools."""
+    root, roots = f"{checkpoint_dir(spark)}/audit-{uuid4().hex}", []
+    for name, decode in (("change_log", single_changes), ("coupon_log", batched_changes)):
+        roots.append(f"{root}/{name}")
+        run_change_audit(stream_table(spark, base_dir, name, file_glob=f"{name}.parquet"), decode, roots[-1],
+                         f"{roots[-1]}/position").awaitTermination()
+    audit_trail(spark, roots).write.parquet(f"{root}/trail")
+    return spark.read.parquet(f"{root}/trail")
+
+
+CHANGE_AUDIT_TRAIL_SQL = """
+WITH m AS (SELECT CAST(msg_value AS JSON) AS v FROM change_log WHERE msg_value IS NOT NULL AND json_valid(msg_value)),
+n AS (SELECT CAST(msg_value AS JSON) AS v FROM coupon_log WHERE msg_value IS NOT NULL AND json_valid(msg_value)),
+d AS (SELECT v, unnest(range(CAST(json_array_length(v->'$.data') AS BIGINT))) AS k FROM n WHERE coalesce(v->>'$.isDdl', 'false') <> 'true'),
+r AS (SELECT v, k, upper(v->>'$.type') AS type, v->'$.data'->CAST(k AS INTEGER) AS r, v->'$.old'->CAST(k AS INTEGER) AS o FROM d),
+a AS (SELECT v->>'$.source.table' AS table_name, (v->>'$.source.file') || ':' || (v->>'$.source.pos') AS position, 0 AS place,
+             CAST(v->>'$.source.ts_ms' AS BIGINT) AS ms, v->>'$.op' AS op, v->'$.before' AS o, v->'$.after' AS n,
+             coalesce(v->>'$.after.id', v->>'$.before.id') AS id, false AS part FROM m WHERE v->>'$.op' IN ('c', 'u', 'd')
+      UNION ALL SELECT v->>'$.table', v->>'$.id', k, CAST(v->>'$.es' AS BIGINT), lower(type[1]).replace('i', 'c'),
+             CASE type WHEN 'DELETE' THEN r WHEN 'UPDATE' THEN o END, CASE WHEN type <> 'DELETE' THEN r END, r->>'$.id', type = 'UPDATE'
+      FROM r WHERE type IN ('INSERT', 'UPDATE', 'DELETE')),
+c AS (SELECT *, unnest(list_distinct(list_concat(CASE WHEN json_type(o) = 'OBJECT' THEN json_keys(o) ELSE [] END,
+             CASE WHEN json_type(n) = 'OBJECT' AND NOT part THEN json_keys(n) ELSE [] END))) AS name FROM a),
+x AS (SELECT *, json_extract_string(o, '$."' || name || '"') AS a, json_extract_string(n, '$."' || name || '"') AS b FROM c)
+SELECT DISTINCT table_name, CAST(id AS BIGINT) AS row_id, position, place, make_timestamp(ms * 1000) AS changed_at,
+       CASE op WHEN 'c' THEN 'insert' WHEN 'u' THEN 'update' ELSE 'delete' END AS op, name AS column_name,
+       CASE WHEN name = 'phone' THEN a[1:3] || '****' || a[8:] ELSE a END AS old_value,
+       CASE WHEN name = 'phone' THEN b[1:3] || '****' || b[8:] ELSE b END AS new_value
+FROM x WHERE a IS DISTINCT FROM b
+"""

@@ -7,12 +7,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from mercata.functions.cdc import batched_changes
 from mercata.sources.tables import stream_table
 from mercata.streaming import captures as c
 from mercata.streaming import sinks
 from tests.conftest import assert_same_rows
 
-CASES = [(c.product_cdc_state, c.PRODUCT_CDC_STATE_SQL), (c.coupon_campaign_report, c.COUPON_CAMPAIGN_REPORT_SQL)]
+CASES = [(c.product_cdc_state, c.PRODUCT_CDC_STATE_SQL), (c.coupon_campaign_report, c.COUPON_CAMPAIGN_REPORT_SQL),
+         (c.change_audit_trail, c.CHANGE_AUDIT_TRAIL_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j[0].__name__ for j in CASES])
@@ -43,3 +45,16 @@ def test_folded_batches_keep_reads_short(spark, monkeypatch, scratch):
     assert {r.k: r.n for r in table.merged(spark).collect()} == {0: 16, 1: 16}
     assert [f.split("/")[-2:] for f in table.folders(spark)] == [
         ["partials", "batch_id=31"], ["partials", "batch_id=30"], ["merged-1", "batch_id=29"], ["merged-3", "batch_id=26"]]
+
+
+def test_audit_goes_on_after_a_stop_and_keeps_bad_messages(spark, small_dir, scratch):
+    """The second run reads the rest and the first messages once more."""
+    log = spark.read.parquet(f"{small_dir}/coupon_log.parquet")
+    middle, = log.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY msg_no)")).first()
+    for run in (log.filter(F.col("msg_no") <= middle), log):
+        run.withColumn("msg_no", F.col("msg_no").cast("bigint")).write.mode("append").parquet(f"{scratch}/in")
+        c.run_change_audit(stream_table(spark, f"{scratch}/in", "coupon_log"), batched_changes, f"{scratch}/out",
+                           f"{scratch}/position").awaitTermination()
+    sql = c.CHANGE_AUDIT_TRAIL_SQL + " AND table_name = 'coupon'"
+    assert_same_rows(c.audit_trail(spark, [f"{scratch}/out"]), small_dir, sql)
+    assert sinks.written_batches(spark, f"{scratch}/out/quarantine") == {0, 1}
