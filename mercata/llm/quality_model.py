@@ -108,7 +108,7 @@ def score(docs: DataFrame, weights: bytes, text: str = "text", to: str = "score"
 
     names = [c for c in docs.columns if c not in (text, to)]
     schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in names), f"`{to}` double"])
-    return docs.select(*names, F.col(text).cast("string").alias("_text")).mapInArrow(run, schema)
+    return docs.select(*names, F.col(text).cast("string").alias(to)).mapInArrow(run, schema)
 
 
 def in_holdout(key: str, folds: int = 5) -> Column:

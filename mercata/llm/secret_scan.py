@@ -103,7 +103,7 @@ def trigram_index(docs: DataFrame, key: str, text: str, trigrams: list[str]) ->
     """Postings ``(trigram, key)`` of the given trigrams, letters folded to lower case."""
     low = F.lower(F.col(text))
     held = F.array_compact(F.array(*[F.when(low.contains(t), F.lit(t)) for t in trigrams]))
-    return docs.select(F.explode(held).alias("trigram"), F.col(key).alias(key))
+    return docs.select(F.explode(held).alias("trigram"), F.col(key).alias("key"))
 
 
 def _holds(found: Column, query: Query) -> Column:
@@ -114,20 +114,22 @@ def _holds(found: Column, query: Query) -> Column:
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with a column ``secrets``: for each rule an array of its spans.
 
-    All columns and rows stay.  A null or empty text has no secrets.  Rows with
+    All columns and rows stay, whatever the columns are called; one named
+    ``secrets`` is replaced.  A null or empty text has no secrets.  Rows with
     equal keys share index entries, which only adds candidates; a null key is a
     key of its own.
     """
     queries = {r.kind: trigram_query(r.regex) for r in rules}
     queries = {kind: query for kind, query in queries.items() if frozenset() not in query}
-    plain = F.coalesce(F.col(text).cast("string"), F.lit(""))
+    plain = F.coalesce(F.col("_row")[text].cast("string"), F.lit(""))
     postings = trigram_index(docs, key, text, sorted({t for q in queries.values() for s in q for t in s}))
     # At most as many trigrams as the rules name gather in one row.
-    held = postings.groupBy(F.col(key).alias("_key")).agg(F.collect_set("trigram").alias("_held"))
+    held = postings.groupBy(F.col("key").alias("_key")).agg(F.collect_set("trigram").alias("_held"))
     candidates = held.select("_key", F.array_compact(F.array(*[
         F.when(_holds(F.col("_held"), query), F.lit(kind)) for kind, query in queries.items()])).alias("_rules"))
     # The candidates have no bound, so both sides are always shuffled.
-    joined = docs.join(candidates.filter(F.size("_rules") > 0).hint("merge"), F.col(key).eqNullSafe(F.col("_key")), "left")
+    joined = docs.select(F.struct("*").alias("_row")).join(
+        candidates.filter(F.size("_rules") > 0).hint("merge"), F.col("_row")[key].eqNullSafe(F.col("_key")), "left")
 
     def spans(rule: Rule) -> Column:
         found = match_spans(plain, rule.regex)
@@ -136,7 +138,8 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", rules
         value = (lambda s: F.regexp_replace(s["value"], rule.value, "")) if rule.value else (lambda s: s["value"])
         return F.filter(found, lambda s: F.char_length(value(s)) >= rule.least).alias(rule.kind)
 
-    return joined.withColumn("secrets", F.struct(*[spans(r) for r in rules])).drop("_key", "_rules")
+    return joined.select(*[F.col("_row")[c].alias(c) for c in docs.columns if c != "secrets"],
+                         F.struct(*[spans(r) for r in rules]).alias("secrets"))
 
 
 def redact(docs: DataFrame, text: str = "text", secrets: str = "secrets", mark: str = "[secret]") -> Column:
