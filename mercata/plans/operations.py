@@ -1,4 +1,4 @@
-"""Daily operations reports: shipping delays, review quality, shared devices and job health."""
+"""Daily operations reports: shipping delays, review quality, shared devices, job health and drift of payments."""
 
 from __future__ import annotations
 
@@ -142,3 +142,53 @@ SELECT job, count(*) FILTER (ok) AS completed, count(*) FILTER (bad) AS failed,
        coalesce(max(f.n), 0) AS fail_streak, coalesce(max(f.n), 0) >= 2 AS alert
 FROM r LEFT JOIN f USING (job) GROUP BY job
 """
+
+
+def windowed_medians(values: DataFrame, days: DataFrame) -> DataFrame:
+    """Exact medians of ``values(dt, value, n)`` over ranges of days: ``days(group, dt)`` lists each group's.
+
+    Counts of whole units first tell which unit holds the middle of a group; only
+    values of that unit are then looked at one by one.  Returns ``(group, median)``."""
+    unit = F.floor("value").alias("unit")
+    line = Window.partitionBy("group").orderBy("unit")
+    units = values.groupBy("dt", unit).agg(F.sum("n").alias("n")).join(days, "dt").groupBy("group", "unit").agg(
+        F.sum("n").alias("n")).withColumn("upto", F.sum("n").over(line)).withColumn("all", F.sum("n").over(Window.partitionBy("group")))
+    low, high = F.expr("(`all` + 1) div 2"), F.expr("`all` div 2 + 1")
+    middle = units.filter((F.col("upto") >= low) & (F.col("upto") - F.col("n") < high)).select(
+        "group", "unit", "all", (F.col("upto") - F.col("n")).alias("below"))
+    fine = middle.join(days, "group").join(values.select("dt", unit, "value", "n"), ["dt", "unit"]).groupBy(
+        "group", "unit", "all", "below", "value").agg(F.sum("n").alias("n")).withColumn(
+        "upto", F.col("below") + F.sum("n").over(Window.partitionBy("group", "unit").orderBy("value")))
+    ends = [F.min(F.when(F.col("upto") >= rank, F.col("value"))) for rank in (low, high)]
+    return fine.groupBy("group").agg(((ends[0] + ends[1]) / 2).cast("decimal(18,3)").alias("median"))
+
+
+def payment_drift(spark: SparkSession, base_dir: str, before: int = 29) -> DataFrame:
+    """Each day's payments against those of the ``before`` days before it: median amount, missing cities and new types."""
+    paid = Tables(spark, base_dir).payments.select(utc_date("pay_time").alias("dt"), "pay_amount", "pay_city", "pay_type")
+    daily = paid.groupBy("dt").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("pay_city").isNull()).alias("gaps"),
+                                   F.collect_set("pay_type").alias("types"))
+    # A day belongs to its own group and to the baselines of the days after it.
+    days = daily.select(F.col("dt").alias("day"), F.explode(F.sequence(F.lit(0), F.lit(before))).alias("_back")).select(
+        F.struct("day", (F.col("_back") > 0).alias("base")).alias("group"), F.expr("date_sub(day, _back)").alias("dt"))
+    values = paid.groupBy("dt", F.col("pay_amount").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    groups = days.join(daily, "dt").groupBy("group").agg(
+        ratio(F.sum("gaps"), F.sum("rows")).alias("rate"), F.array_distinct(F.flatten(F.collect_list("types"))).alias("types"))
+    both = groups.join(windowed_medians(values, days), "group").select("group.*", "rate", "types", "median")
+    base = both.filter("base").select("day", *[F.col(c).alias(f"base_{c}") for c in ("rate", "types", "median")])
+    shifted = F.abs(F.col("median") - F.col("base_median")) * 2 > F.abs("base_median")
+    return both.filter("NOT base").join(base, "day", "left").select(
+        F.col("day").alias("dt"), "median", "base_median", F.when(F.col("base_median") != 0, shifted).alias("shifted"),
+        F.col("rate").alias("null_city_rate"), F.col("base_rate").alias("base_null_city_rate"),
+        F.sort_array(F.array_except("types", "base_types")).alias("new_pay_types"))
+
+
+PAYMENT_DRIFT_SQL = """
+WITH p AS (SELECT CAST(timezone('UTC', pay_time) AS DATE) AS dt, CAST(pay_amount AS DECIMAL(18,3)) AS amount, pay_city, pay_type FROM payments),
+d AS (SELECT dt, median(amount) AS m, avg(CAST(pay_city IS NULL AS INT)) AS r, list(DISTINCT pay_type) AS t FROM p GROUP BY dt),
+b AS (SELECT d.dt, median(amount) AS bm, avg(CAST(pay_city IS NULL AS INT)) AS br, list(DISTINCT pay_type) AS bt
+      FROM d JOIN p ON p.dt BETWEEN d.dt - 29 AND d.dt - 1 GROUP BY d.dt)
+SELECT dt, m AS median, bm AS base_median, CASE WHEN bm <> 0 THEN abs(m - bm) * 2 > abs(bm) END AS shifted, r AS null_city_rate,
+       br AS base_null_city_rate, CASE WHEN bt IS NOT NULL THEN list_sort(list_filter(t, lambda x: NOT list_contains(bt, x))) END AS new_pay_types
+FROM d LEFT JOIN b USING (dt)
+"""

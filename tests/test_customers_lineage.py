@@ -1,4 +1,4 @@
-"""Customer value, settlement, column lineage and answer contexts against plain SQL."""
+"""Customer value, settlement, drift, column lineage and answer contexts against plain SQL."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import pytest
 
 from mercata.plans import customers as c
 from mercata.plans import lineage as ln
+from mercata.plans import operations as op
 from mercata.plans import retrieval as rt
 from tests.conftest import assert_same_rows
 
@@ -16,6 +17,7 @@ CASES = [
     (c.customer_360, c.CUSTOMER_360_SQL),
     (ln.column_origins, ln.COLUMN_ORIGINS_SQL),
     (ln.dataset_schema_drift, ln.DATASET_SCHEMA_DRIFT_SQL),
+    (op.payment_drift, op.PAYMENT_DRIFT_SQL),
     (rt.answer_context, rt.ANSWER_CONTEXT_SQL),
 ]
 
