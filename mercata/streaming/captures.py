@@ -20,7 +20,7 @@ from mercata.functions.cdc import (
 )
 from mercata.operators.dedup import keep_latest
 from mercata.session import checkpoint_dir
-from mercata.sources.tables import read_table, stream_table
+from mercata.sources.tables import read_table, stream_stored_table, stream_table
 from mercata.streaming.sinks import PartialAggregates, greatest, write_batch
 
 PRODUCT_COLUMNS = ("product_name", "price", "stock", "status")
@@ -222,7 +222,7 @@ def change_audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
     root, roots = f"{checkpoint_dir(spark)}/audit-{uuid4().hex}", []
     for name, decode in (("change_log", single_changes), ("coupon_log", batched_changes)):
         roots.append(f"{root}/{name}")
-        run_change_audit(stream_table(spark, base_dir, name, file_glob=f"{name}.parquet"), decode, roots[-1],
+        run_change_audit(stream_stored_table(spark, base_dir, name), decode, roots[-1],
                          f"{roots[-1]}/position").awaitTermination()
     audit_trail(spark, roots).write.parquet(f"{root}/trail")
     return spark.read.parquet(f"{root}/trail")
