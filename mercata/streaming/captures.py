@@ -162,7 +162,7 @@ def campaign_report(images: DataFrame, coupons: DataFrame) -> DataFrame:
 def coupon_campaign_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Campaign figures from the coupon change stream, beside the current coupon table that it writes."""
     root = f"{checkpoint_dir(spark)}/coupons-{uuid4().hex}"
-    run_coupon_changes(stream_table(spark, base_dir, "coupon_log", file_glob="coupon_log.parquet"), root, f"{root}/position").awaitTermination()
+    run_coupon_changes(stream_stored_table(spark, base_dir, "coupon_log"), root, f"{root}/position").awaitTermination()
     images = coupon_rows(root).merged(spark).select("id", "place", "image.*")
     current_coupons(images).write.parquet(f"{root}/coupons")
     return campaign_report(images, spark.read.parquet(f"{root}/coupons"))
