@@ -20,7 +20,7 @@ from mercata.functions.cdc import (
 )
 from mercata.operators.dedup import keep_latest
 from mercata.session import checkpoint_dir
-from mercata.sources.tables import read_table, stream_stored_table, stream_table
+from mercata.sources.tables import read_table, stream_stored_table
 from mercata.streaming.sinks import PartialAggregates, greatest, write_batch
 
 PRODUCT_COLUMNS = ("product_name", "price", "stock", "status")
@@ -91,7 +91,7 @@ def write_products(spark: SparkSession, root: str, products: DataFrame) -> tuple
 def product_cdc_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current products after the change stream, each with the prices it had, oldest first."""
     root = f"{checkpoint_dir(spark)}/products-{uuid4().hex}"
-    run_product_changes(stream_table(spark, base_dir, "change_log", file_glob="change_log.parquet"), root, f"{root}/position").awaitTermination()
+    run_product_changes(stream_stored_table(spark, base_dir, "change_log"), root, f"{root}/position").awaitTermination()
     products, prices = write_products(spark, root, read_table(spark, base_dir, "products"))
     history = prices.groupBy("product_id").agg(F.sort_array(F.collect_list(F.struct("number", "price"))).alias("_p"))
     return products.join(history, "product_id", "left").select(
