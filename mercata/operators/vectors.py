@@ -1,8 +1,8 @@
 """Cosine top-k search as blocked Spark jobs.
 
-Queries and corpus are cut into blocks of at most ``block_rows`` rows; each
-(query block, corpus block) pair meets in one ``cogroup`` task, where NumPy
-scores the block pair and keeps each query's best ``k``.  A final per-query
+Queries and corpus are cut into blocks of bounded size; each (query block,
+corpus block) pair meets in one ``cogroup`` task, where NumPy scores the block
+pair tile by tile and keeps each query's best ``k``.  A final per-query
 ranking merges the blocks.  No task ever holds all queries or the whole
 corpus, and only ``k`` rows per query and block leave a task.
 """
@@ -19,50 +19,73 @@ from pyspark.sql import functions as F
 RESULT_SCHEMA = "query_id BIGINT, neighbor_id BIGINT, similarity DOUBLE"
 
 
+BLOCK_VALUES = 2**22
+QUERY_TILE, CORPUS_TILE = 1024, 4096
+
+
+def _unit_rows(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and unit vectors of the rows that have a direction."""
+    vectors = np.stack(part["vec"].to_numpy()).astype(np.float64)
+    norms = np.linalg.norm(vectors, axis=1)
+    kept = norms > 0
+    return part["id"].to_numpy()[kept], vectors[kept] / norms[kept, None]
+
+
+def _best_of_tile(qid: np.ndarray, qv: np.ndarray, cid: np.ndarray, cv: np.ndarray, k: int, exclude_self: bool) -> list[np.ndarray]:
+    """The best ``k`` corpus rows of each query, as places in ``qid``, ids and similarities.
+
+    After the first rows only those count that reach a query's ``k``-th best so far."""
+    rows, ids, best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    least = np.full(len(qid), -np.inf)
+    for start in range(0, len(cid), CORPUS_TILE):
+        other = cid[start:start + CORPUS_TILE]
+        sims = qv @ cv[start:start + CORPUS_TILE].T
+        if exclude_self:
+            same = np.flatnonzero(np.isin(other, qid))
+            r, c = np.nonzero(qid[:, None] == other[same][None, :])
+            sims[r, same[c]] = -np.inf
+        if start == 0 and len(other) > k:
+            least = np.partition(sims, len(other) - k, axis=1)[:, len(other) - k]
+        r, c = np.nonzero(sims >= least[:, None])
+        rows, ids, best = np.concatenate([rows, r]), np.concatenate([ids, other[c]]), np.concatenate([best, sims[r, c]])
+        order = np.lexsort((ids, -best, rows))
+        order = order[np.isfinite(best[order])]
+        rows, ids, best = rows[order], ids[order], best[order]
+        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        least[rows[place == k - 1]] = best[place == k - 1]
+        rows, ids, best = rows[place < k], ids[place < k], best[place < k]
+    return [rows, ids, best]
+
+
 def _top_block(k: int, exclude_self: bool):
     def run(_key, q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or c.empty:
-            return pd.DataFrame({"query_id": [], "neighbor_id": [], "similarity": []})
-        qv = np.stack(q["vec"].to_numpy()).astype(np.float64)
-        cv = np.stack(c["vec"].to_numpy()).astype(np.float64)
-        qn = np.linalg.norm(qv, axis=1)
-        cn = np.linalg.norm(cv, axis=1)
-        qkeep, ckeep = qn > 0, cn > 0
-        qv, qn, qid = qv[qkeep], qn[qkeep], q["id"].to_numpy()[qkeep]
-        cv, cn, cid = cv[ckeep], cn[ckeep], c["id"].to_numpy()[ckeep]
-        if len(qid) == 0 or len(cid) == 0:
-            return pd.DataFrame({"query_id": [], "neighbor_id": [], "similarity": []})
-        sims = (qv / qn[:, None]) @ (cv / cn[:, None]).T
-        if exclude_self:
-            sims[qid[:, None] == cid[None, :]] = -np.inf
-        out_q, out_c, out_s = [], [], []
-        take = min(k, sims.shape[1])
-        for i in range(sims.shape[0]):
-            row = sims[i]
-            if take < len(row):
-                cut = np.partition(row, len(row) - take)[len(row) - take]
-                idx = np.nonzero(row >= cut)[0]
-            else:
-                idx = np.arange(len(row))
-            idx = idx[np.isfinite(row[idx])]
-            order = np.lexsort((cid[idx], -row[idx]))[:take]
-            sel = idx[order]
-            out_q.extend([qid[i]] * len(sel))
-            out_c.extend(cid[sel].tolist())
-            out_s.extend(row[sel].tolist())
-        return pd.DataFrame({"query_id": np.asarray(out_q, dtype=np.int64),
-                             "neighbor_id": np.asarray(out_c, dtype=np.int64),
-                             "similarity": np.asarray(out_s, dtype=np.float64)})
+        found = []
+        if not q.empty and not c.empty:
+            (qid, qv), (cid, cv) = _unit_rows(q), _unit_rows(c)
+            for start in range(0, len(qid), QUERY_TILE):
+                tile = qid[start:start + QUERY_TILE]
+                rows, ids, best = _best_of_tile(tile, qv[start:start + QUERY_TILE], cid, cv, k, exclude_self)
+                found.append(pd.DataFrame({"query_id": tile[rows], "neighbor_id": ids, "similarity": best}))
+        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "neighbor_id": [], "similarity": []})
     return run
 
 
+def blocks_of(queries: int, corpus: int, block_rows: int, tasks: int) -> tuple[int, int]:
+    """Into how many blocks to cut queries and corpus: as few as fit into memory, since each
+    row is sent once per block of the other side, but enough for ``tasks`` tasks."""
+    corpus_blocks = max(1, math.ceil(corpus / block_rows))
+    wanted = min(math.ceil(tasks / corpus_blocks), math.ceil(queries / QUERY_TILE))
+    return max(1, math.ceil(queries / block_rows), wanted), corpus_blocks
+
+
 def blocked_top_k(queries: DataFrame, corpus: DataFrame, k: int, exclude_self: bool = True,
-                  block_rows: int = 1024) -> DataFrame:
+                  block_rows: int | None = None) -> DataFrame:
     """Top ``k`` corpus rows by cosine similarity for every query.
 
     ``queries(id, vec, key)`` and ``corpus(id, vec, key)``: a query only meets
     corpus rows of equal ``key`` (one constant key for exhaustive search, a
     cluster id for partitioned search; a query may carry several keys).
+    Blocks hold ``BLOCK_VALUES`` numbers unless ``block_rows`` is given.
     Returns ``(query_id, neighbor_id, similarity, rank)``.
     """
     spark = queries.sparkSession
@@ -70,27 +93,29 @@ def blocked_top_k(queries: DataFrame, corpus: DataFrame, k: int, exclude_self: b
     queries = queries.select(F.col("id").alias("id"), F.col("vec").alias("vec"), F.col("key").alias("key"))
     corpus = corpus.select((F.col("id") + 0).alias("id"), F.transform("vec", lambda x: x).alias("vec"),
                            (F.col("key") + 0).alias("key"))
-    sizes = {r["key"]: (r["nq"], r["nc"]) for r in (
-        queries.groupBy("key").agg(F.count(F.lit(1)).alias("nq"))
-        .join(corpus.groupBy("key").agg(F.count(F.lit(1)).alias("nc")), "key", "full")
-        .fillna(0).collect())}
+    sizes = (queries.groupBy("key").agg(F.count(F.lit(1)).alias("nq"))
+             .join(corpus.groupBy("key").agg(F.count(F.lit(1)).alias("nc"), F.max(F.size("vec")).alias("dim")), "key", "full")
+             .fillna(0).collect())
+    tasks = math.ceil(2 * spark.sparkContext.defaultParallelism / max(1, len(sizes)))
     # One row per key: the key table is bounded by the number of clusters.
     plan = spark.createDataFrame(
-        [(key, max(1, math.ceil(nq / block_rows)), max(1, math.ceil(nc / block_rows)))
-         for key, (nq, nc) in sizes.items()] or [(0, 1, 1)], "key BIGINT, qb INT, cb INT")
+        [(r["key"], *blocks_of(r["nq"], r["nc"], block_rows or max(QUERY_TILE, BLOCK_VALUES // max(1, r["dim"])), tasks))
+         for r in sizes] or [(0, 1, 1)], "key BIGINT, qb INT, cb INT")
     plan = F.broadcast(plan)
+    # Block numbers have one type on both sides, or equal ones would be dealt to different tasks.
     q = (queries.join(plan, "key")
-         .withColumn("_qb", F.pmod(F.xxhash64("id"), F.col("qb")))
+         .withColumn("_qb", F.pmod(F.xxhash64("id"), F.col("qb")).cast("int"))
          .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.col("cb") - 1)))
          .select("key", "_qb", "_cb", "id", "vec"))
     c = (corpus.join(plan, "key")
-         .withColumn("_cb", F.pmod(F.xxhash64("id"), F.col("cb")))
+         .withColumn("_cb", F.pmod(F.xxhash64("id"), F.col("cb")).cast("int"))
          .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("qb") - 1)))
          .select("key", "_qb", "_cb", "id", "vec"))
     part = (q.groupBy("key", "_qb", "_cb").cogroup(c.groupBy("key", "_qb", "_cb"))
             .applyInPandas(_top_block(k, exclude_self), RESULT_SCHEMA))
+    # Dealt by query once, for both the repeats and the ranks.
     w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("neighbor_id").asc())
-    best = part.dropDuplicates(["query_id", "neighbor_id"]).withColumn("rank", F.row_number().over(w))
+    best = part.repartition("query_id").dropDuplicates(["query_id", "neighbor_id"]).withColumn("rank", F.row_number().over(w))
     return best.filter(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))
 
 
