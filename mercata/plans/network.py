@@ -16,6 +16,7 @@ from mercata.sources.tables import Tables
 # Seed and source accounts of the influence and hop queries.
 INFLUENCE_SEEDS = (100000000, 100000001, 100000002, 100000003, 100000004)
 HOP_SOURCES = (100000000, 100000001, 100000002)
+WAYS_PER_TASK = 1_000_000
 
 
 def follow_edges(follows: DataFrame) -> DataFrame:
@@ -108,12 +109,15 @@ def influence_spread(spark: SparkSession, base_dir: str, seeds=INFLUENCE_SEEDS,
 
 def friend_recommendations(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """Friends of friends who are not yet friends, ranked by mutual friends."""
-    fr = friendships(Tables(spark, base_dir).follows)
+    fr = cut_lineage(friendships(Tables(spark, base_dir).follows))
     two = (fr.select(F.col("a").alias("u"), F.col("b").alias("f"))
            .join(fr.select(F.col("a").alias("f"), F.col("b").alias("candidate")), "f")
-           .filter(F.col("u") != F.col("candidate")))
-    two = two.join(fr.select(F.col("a").alias("u"), F.col("b").alias("candidate")), ["u", "candidate"], "left_anti")
-    mutual = two.groupBy("u", "candidate").agg(F.countDistinct("f").alias("mutual"))
+           .filter(F.col("u") != F.col("candidate")).select("u", "candidate", F.lit(1).alias("via")))
+    # A user's candidates, friends among them, are counted and ranked in one task, and the
+    # number of ways to them is known beforehand, so more ways make more tasks, not larger ones.
+    ways = fr.groupBy("b").agg(F.count(F.lit(1)).alias("n")).agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0
+    both = two.union(fr.withColumn("via", F.lit(0))).repartition(1 + ways // WAYS_PER_TASK, "u")
+    mutual = both.groupBy("u", "candidate").agg(F.sum("via").alias("mutual"), F.min("via").alias("_new")).filter("_new = 1")
     best = g.rank_neighbors(mutual, "u", "candidate", "mutual", n)
     return best.select(F.col("u").alias("user_id"), "rank", "candidate", "mutual")
 
