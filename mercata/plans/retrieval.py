@@ -97,6 +97,7 @@ def quantized_search(spark: SparkSession, base_dir: str, shortlist: int = 50, k:
 # --------------------------------------------------------------------------- keyword search
 
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
+SCORES_PER_TASK = 1_000_000
 
 
 def tokens(text: F.Column) -> F.Column:
@@ -113,6 +114,8 @@ def bm25(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2, b: f
     against the distinct query terms, before any aggregation), so the shuffle
     carries the matching postings rather than the whole corpus vocabulary.
     They are written once and serve both the document frequencies and the scores.
+    Scores are added up and ranked where a document's postings are, so only the
+    best ``k`` of each task travel on; tasks hold a bounded number of scores.
     Term and document frequencies of the kept terms are exact.
     """
     d = docs.select("doc_id", tokens(F.col("text")).alias("toks")).withColumn("dl", F.size("toks"))
@@ -124,9 +127,11 @@ def bm25(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2, b: f
             .groupBy("doc_id", "dl", "term").agg(F.count(F.lit(1)).alias("f")))
     post = cut_lineage(post)
     df = post.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    tasks = 1 + n * queries.count() // SCORES_PER_TASK
     idf = F.log(1 + (F.lit(n) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     tf = F.col("f") * (k1 + 1) / (F.col("f") + k1 * (1 - b + b * F.col("dl") / F.lit(avgdl)))
-    hits = qt.join(df, "term").join(post, "term").withColumn("s", idf * tf)
+    # The terms of the queries are few beside the postings.
+    hits = post.repartition(tasks, "doc_id").join(F.broadcast(qt.join(df, "term")), "term").withColumn("s", idf * tf)
     total = F.sum("s") if digits is None else F.round(F.sum("s"), digits)
     scores = hits.groupBy("query_id", "doc_id").agg(total.alias("score")).filter(F.col("score") > 0)
     best = top_n_per_group(scores, ["query_id"], [F.col("score").desc(), F.col("doc_id").asc()], k)

@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
-from mercata.plans import network
+from mercata.plans import network, retrieval
 
-# Links and users here are made up for the tests.
+# Texts, links and users here are made up for the tests.
+TEXTS = ["red fox", "red red hen", "blue fox and hen", "grey owl", "hen"]
+
+
+def test_document_scores_are_dealt_by_their_number(spark, monkeypatch):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id BIGINT, text STRING")
+    queries = spark.createDataFrame([(1, "red hen"), (2, "fox")], "query_id BIGINT, text STRING")
+    whole = sorted(map(tuple, retrieval.bm25(docs, queries, digits=6).collect()))
+    monkeypatch.setattr(retrieval, "SCORES_PER_TASK", 3)
+    assert sorted(map(tuple, retrieval.bm25(docs, queries, digits=6).collect())) == whole
+    assert [(q, d) for q, _, d, _ in whole] == [(1, 1), (1, 0), (1, 4), (1, 2), (2, 0), (2, 2)]
 
 
 def test_friend_suggestions_are_dealt_by_their_number(spark, monkeypatch, scratch):
