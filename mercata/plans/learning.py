@@ -37,6 +37,7 @@ def seeded_split(df: DataFrame, key: str, train_share: float = 0.8, seed: int =
 
 # --------------------------------------------------------------------------- churn
 
+USERS_PER_TASK = 25_000
 CHURN_CATEGORICAL = ["vip_level", "gender_s"]
 CHURN_NUMERIC = ["age", "days_registered", "orders", "spend", "days_since_last_order", "has_order", "events",
                  "active_days"]
@@ -96,6 +97,8 @@ def train_churn(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     """Fit the three classifiers, score the held-out users, and compare them.
     With ``out_dir``, each fitted pipeline and its test predictions are saved."""
     data = cut_lineage(churn_features(Tables(spark, base_dir)))
+    # Every task of the hundreds of training steps reports to the Spark driver, so users are not spread thinner than needed.
+    data = data.coalesce(1 + data.count() // USERS_PER_TASK)
     train, test = seeded_split(data, "user_id")
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC")
     f1 = MulticlassClassificationEvaluator(metricName="f1")

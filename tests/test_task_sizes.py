@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from mercata.plans import network, retrieval
+import pytest
+
+from mercata.plans import learning, network, retrieval
 
 # Texts, links and users here are made up for the tests.
 TEXTS = ["red fox", "red red hen", "blue fox and hen", "grey owl", "hen"]
@@ -26,3 +28,17 @@ def test_friend_suggestions_are_dealt_by_their_number(spark, monkeypatch, scratc
     assert found.rdd.getNumPartitions() == 12  # 22 ways, two a task, and one more task
     assert {(r.user_id, r.candidate): r.mutual for r in found.collect()} == {
         (1, 3): 2, (3, 1): 2, (2, 5): 2, (5, 2): 2, (2, 4): 1, (4, 2): 1, (4, 5): 1, (5, 4): 1}
+
+
+def test_few_users_train_in_few_tasks(spark, monkeypatch, scratch):
+    spread = []
+
+    def split(data, key):
+        spread.append(data.rdd.getNumPartitions())
+        raise InterruptedError
+
+    monkeypatch.setattr(learning, "churn_features", lambda tables: spark.range(100).repartition(40))
+    monkeypatch.setattr(learning, "seeded_split", split)
+    with pytest.raises(InterruptedError):
+        learning.train_churn(spark, scratch)
+    assert spread == [1]
