@@ -51,16 +51,17 @@ def trace(edges: DataFrame, roots: DataFrame, direction: str = "down", max_depth
     e = cut_lineage(e)
     visited = roots.select("root", F.col("root").alias("node"), F.lit(0).alias("hops"))
     frontier = visited
-    hop = 0
+    hop, width = 0, int(e.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while max_depth is None or hop < max_depth:
         hop += 1
         nxt = (frontier.join(e.withColumnRenamed("a", "node"), "node").select("root", F.col("b").alias("node"))
                .distinct().join(visited.select("root", "node"), ["root", "node"], "left_anti")
                .withColumn("hops", F.lit(hop)))
         nxt = cut_lineage(nxt)
-        if nxt.limit(1).count() == 0:
+        if nxt.isEmpty():
             break
-        visited = cut_lineage(visited.unionByName(nxt))
+        # Every hop is stored already; without coalescing, each would add its own tasks to all later ones.
+        visited = visited.unionByName(nxt).coalesce(width)
         frontier = nxt
     return visited.filter(F.col("hops") > 0)
 

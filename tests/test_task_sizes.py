@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mercata.plans import learning, network, retrieval
+from mercata.plans import learning, lineage, network, retrieval
 
 # Texts, links and users here are made up for the tests.
 TEXTS = ["red fox", "red red hen", "blue fox and hen", "grey owl", "hen"]
@@ -42,3 +42,10 @@ def test_few_users_train_in_few_tasks(spark, monkeypatch, scratch):
     with pytest.raises(InterruptedError):
         learning.train_churn(spark, scratch)
     assert spread == [1]
+
+
+def test_long_traces_keep_their_number_of_tasks(spark):
+    edges = spark.createDataFrame([(n, n + 1) for n in range(6)], "src BIGINT, dst BIGINT")
+    found = lineage.trace(edges, spark.createDataFrame([(0,)], "root BIGINT"))
+    assert found.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {r.node: r.hops for r in found.collect()} == {n: n for n in range(1, 7)}
