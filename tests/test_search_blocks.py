@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercata.operators.vectors import blocked_top_k
+from mercata.plans.retrieval import quantized_search
 
 ROWS = 2500
 
@@ -37,3 +38,8 @@ def recall(found, vectors: np.ndarray) -> float:
 def test_blocks_of_both_sides_meet(spark, vectors, scratch):
     v = stored(spark, vectors, scratch).select(F.col("vec_id").alias("id"), F.col("embedding").alias("vec"), F.lit(1).cast("bigint").alias("key"))
     assert recall(blocked_top_k(v, v, 10, block_rows=1024), vectors) == 1
+
+
+def test_quantized_search_over_several_blocks(spark, vectors, scratch):
+    stored(spark, vectors, scratch)
+    assert recall(quantized_search(spark, scratch), vectors) >= 0.95
