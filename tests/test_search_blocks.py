@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercata.operators.vectors import blocked_top_k
-from mercata.plans.retrieval import quantized_search
+from mercata.plans.retrieval import ivf_search, quantized_search
 
 ROWS = 2500
 
@@ -40,6 +40,11 @@ def test_blocks_of_both_sides_meet(spark, vectors, scratch):
     assert recall(blocked_top_k(v, v, 10, block_rows=1024), vectors) == 1
 
 
+def test_clustered_search_over_several_blocks(spark, vectors, scratch):
+    stored(spark, vectors, scratch)
+    assert recall(ivf_search(spark, scratch), vectors) >= 0.9
+
+
 def test_quantized_search_over_several_blocks(spark, vectors, scratch):
     stored(spark, vectors, scratch)
     assert recall(quantized_search(spark, scratch), vectors) >= 0.95
