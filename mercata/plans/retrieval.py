@@ -98,6 +98,7 @@ def quantized_search(spark: SparkSession, base_dir: str, shortlist: int = 50, k:
 
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 SCORES_PER_TASK = 1_000_000
+SCORE_UNIT = 2.0**40
 
 
 def tokens(text: F.Column) -> F.Column:
@@ -132,7 +133,9 @@ def bm25(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2, b: f
     tf = F.col("f") * (k1 + 1) / (F.col("f") + k1 * (1 - b + b * F.col("dl") / F.lit(avgdl)))
     # The terms of the queries are few beside the postings.
     hits = post.repartition(tasks, "doc_id").join(F.broadcast(qt.join(df, "term")), "term").withColumn("s", idf * tf)
-    total = F.sum("s") if digits is None else F.round(F.sum("s"), digits)
+    # Whole numbers add up alike in any order, so documents with equal terms tie exactly.
+    total = F.sum(F.round(F.col("s") * SCORE_UNIT).cast("bigint")) / F.lit(SCORE_UNIT)
+    total = total if digits is None else F.round(total, digits)
     scores = hits.groupBy("query_id", "doc_id").agg(total.alias("score")).filter(F.col("score") > 0)
     best = top_n_per_group(scores, ["query_id"], [F.col("score").desc(), F.col("doc_id").asc()], k)
     return best.select("query_id", F.col("rank").cast("int"), "doc_id", "score")

@@ -19,6 +19,15 @@ def test_document_scores_are_dealt_by_their_number(spark, monkeypatch):
     assert [(q, d) for q, _, d, _ in whole] == [(1, 1), (1, 0), (1, 4), (1, 2), (2, 0), (2, 2)]
 
 
+def test_chunk_scores_are_dealt_by_their_number(spark, monkeypatch, scratch):
+    spark.createDataFrame(list(enumerate(TEXTS)), "doc_id BIGINT, text STRING").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, "red hen")], "item_id BIGINT, text STRING").write.parquet(f"{scratch}/benchmark.parquet")
+    monkeypatch.setattr(retrieval, "SCORES_PER_TASK", 1)
+    found = retrieval.answer_context(spark, scratch, size=2).orderBy("position").collect()
+    assert [(r.doc_id, r.chunk, r.source) for r in found][:2] == [(1, 0, 1), (1, 1, 1)]
+    assert {(r.doc_id, r.chunk) for r in found} == {(0, 0), (1, 0), (1, 1), (2, 0), (2, 1), (4, 0)}
+
+
 def test_friend_suggestions_are_dealt_by_their_number(spark, monkeypatch, scratch):
     links = [(1, 2), (2, 3), (3, 4), (1, 5), (5, 3)]
     spark.createDataFrame([(a, b, "friend") for a, b in links], "src_user BIGINT, dst_user BIGINT, relation STRING").write.parquet(
