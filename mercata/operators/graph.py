@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from mercata.session import cut_lineage, release_shuffles
 
+# Rounds over small tables spend their time on starting tasks, so tables get tasks by their rows.
+ROWS_PER_TASK = 200_000
+
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Distinct unordered pairs as both directions ``(a, b)``, without self-loops."""
@@ -151,9 +154,10 @@ def louvain_level(vertices: DataFrame, edges: DataFrame, rounds: int | None = No
     """
     k = edges.groupBy(F.col("a").alias("id")).agg(F.sum("w").alias("k"), F.sum(
         F.when(F.col("a") == F.col("b"), F.col("w")).otherwise(0.0)).alias("own"))
-    two_m = edges.agg(F.sum("w")).first()[0] or 1.0
+    links, two_m = edges.agg(F.count(F.lit(1)), F.sum("w")).first()
+    two_m, width = two_m or 1.0, 1 + links // ROWS_PER_TASK
     comm = best = cut_lineage(vertices.select("id").join(k, "id", "left").select(
-        "id", F.coalesce("k", F.lit(0.0)).alias("k"), F.coalesce("own", F.lit(0.0)).alias("own"), F.col("id").alias("community")))
+        "id", F.coalesce("k", F.lit(0.0)).alias("k"), F.coalesce("own", F.lit(0.0)).alias("own"), F.col("id").alias("community")).coalesce(width))
     highest, idle, done = float("-inf"), 0, 0
     while True:
         tot = comm.groupBy("community").agg(F.sum("k").alias("tot"))
@@ -167,7 +171,7 @@ def louvain_level(vertices: DataFrame, edges: DataFrame, rounds: int | None = No
         stay = F.coalesce("k_in", F.lit(0.0)) - F.col("k") * (F.col("tot") - F.col("k")) / two_m
         state = cut_lineage(comm.join(tot, "community").join(offers, "id", "left").select(
             "id", "k", "own", "community", (F.coalesce("k_in", F.lit(0.0)) + F.col("own")).alias("inside"),
-            F.when(F.col("best.gain") > stay + 1e-12, -F.col("best.neg_c")).alias("better")))
+            F.when(F.col("best.gain") > stay + 1e-12, -F.col("best.neg_c")).alias("better")).coalesce(width))
         wishes, inside = state.agg(F.count("better"), F.sum("inside")).first()
         squares = tot.agg(F.sum(F.col("tot") * F.col("tot"))).first()[0]
         reached = (inside or 0.0) / two_m - (squares or 0.0) / (two_m * two_m)
@@ -191,6 +195,8 @@ def communities(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     one.  ``vertices(id)``, ``edges(a, b, w)`` in both directions; returns
     ``(id, community)``, each community named after its smallest member."""
     found = nodes = None
+    edges = cut_lineage(edges)
+    edges = edges.coalesce(1 + edges.count() // ROWS_PER_TASK)
     while True:
         level = louvain_level(vertices if nodes is None else nodes, edges)
         before = found.select("community").distinct().count() if found is not None else -1
@@ -203,6 +209,7 @@ def communities(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         ends = [names.select(F.col("_node").alias(end), F.col("_up").alias(f"_{end}")) for end in "ab"]
         edges = cut_lineage(edges.join(ends[0], "a").join(ends[1], "b").groupBy(
             F.col("_a").alias("a"), F.col("_b").alias("b")).agg(F.sum("w").alias("w")))
+        edges = edges.coalesce(1 + edges.count() // ROWS_PER_TASK)
     least = found.groupBy("community").agg(F.min("id").alias("_least"))
     return found.join(least, "community").select("id", F.col("_least").alias("community"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from mercata.operators import graph
 from mercata.plans import learning, lineage, network, retrieval
 
 # Texts, links and users here are made up for the tests.
@@ -39,6 +40,14 @@ def test_friend_suggestions_are_dealt_by_their_number(spark, monkeypatch, scratc
         (1, 3): 2, (3, 1): 2, (2, 5): 2, (5, 2): 2, (2, 4): 1, (4, 2): 1, (4, 5): 1, (5, 4): 1}
 
 
+def test_small_communities_take_one_task(spark):
+    pairs = [(1, 2), (2, 3), (1, 3), (4, 5), (5, 6), (4, 6), (3, 4)]
+    edges = spark.createDataFrame([(*p, 1.0) for a, b in pairs for p in ((a, b), (b, a))], "a BIGINT, b BIGINT, w DOUBLE")
+    found = graph.louvain_level(edges.selectExpr("a AS id").distinct(), edges)
+    assert found.rdd.getNumPartitions() == 1
+    assert found.count() == 6
+
+
 def test_few_users_train_in_few_tasks(spark, monkeypatch, scratch):
     spread = []
 
