@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from mercata.operators.ranking import top_n_per_group
 from mercata.operators.timeline import running_sums_by_key
-from mercata.operators.vectors import blocked_top_k, exact_cosine, norm_of
+from mercata.operators.vectors import Quantizer, blocked_top_k, norm_of
 from mercata.session import cut_lineage
 from mercata.sources.tables import Tables
 
@@ -73,25 +73,20 @@ def ivf_search(spark: SparkSession, base_dir: str, nlist: int = 16, nprobe: int
 def quantized_search(spark: SparkSession, base_dir: str, shortlist: int = 50, k: int = 10,
                      levels: int = 256) -> DataFrame:
     """Neighbours from 8-bit scalar-quantized vectors: a shortlist by quantized
-    cosine, rescored exactly."""
+    cosine, rescored exactly in the tasks that find it."""
     v = _vectors(spark, base_dir).filter(norm_of("vec") > 0)
     dims = v.select(F.posexplode("vec").alias("d", "x")).groupBy("d").agg(F.min("x").alias("lo"),
                                                                           F.max("x").alias("hi"))
     # One row per dimension: a small table.
     ranges = sorted((r.d, r.lo, r.hi) for r in dims.collect())
-    lo = F.array(*[F.lit(float(r[1])) for r in ranges])
-    step = F.array(*[F.lit(float(r[2] - r[1]) / (levels - 1) if r[2] > r[1] else 1.0) for r in ranges])
-    codes = F.transform("vec", lambda x, i: F.round((x - F.get(lo, i)) / F.get(step, i)).cast("int"))
-    q = v.withColumn("code", codes)
-    deq = q.select("id", F.transform("code", lambda c, i: F.get(lo, i) + c * F.get(step, i)).alias("vec"),
-                   F.lit(0).cast("bigint").alias("key"))
-    short = blocked_top_k(deq, deq, shortlist)
-    exact = (short.select("query_id", "neighbor_id")
-             .join(v.select(F.col("id").alias("query_id"), F.col("vec").alias("qv")), "query_id")
-             .join(v.select(F.col("id").alias("neighbor_id"), F.col("vec").alias("nv")), "neighbor_id")
-             .withColumn("similarity", exact_cosine("qv", "nv")))
-    best = top_n_per_group(exact, ["query_id"], [F.col("similarity").desc(), F.col("neighbor_id").asc()], k)
-    return best.select("query_id", F.col("rank").cast("int"), "neighbor_id", "similarity")
+    low = np.array([r[1] for r in ranges], dtype=np.float64)
+    width = np.array([r[2] - r[1] for r in ranges], dtype=np.float64)
+    quantizer = Quantizer(low, np.where(width > 0, width / (levels - 1), 1.0), levels)
+    v = v.withColumn("key", F.lit(0).cast("bigint"))
+    short = blocked_top_k(v, v, shortlist, quantizer=quantizer)
+    w = Window.partitionBy("query_id").orderBy(F.col("exact").desc(), F.col("neighbor_id").asc())
+    best = short.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return best.select("query_id", F.col("rank").cast("int"), "neighbor_id", F.col("exact").alias("similarity"))
 
 
 # --------------------------------------------------------------------------- keyword search

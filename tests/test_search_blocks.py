@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mercata.operators.vectors import blocked_top_k
+from mercata.operators.vectors import block_sizes, blocked_top_k, blocks_of
 from mercata.plans.retrieval import ivf_search, quantized_search
 
 ROWS = 2500
@@ -48,3 +48,15 @@ def test_clustered_search_over_several_blocks(spark, vectors, scratch):
 def test_quantized_search_over_several_blocks(spark, vectors, scratch):
     stored(spark, vectors, scratch)
     assert recall(quantized_search(spark, scratch), vectors) >= 0.95
+
+
+def test_vectors_are_not_sent_more_often_in_larger_tables():
+    tasks, dim = 24, 64
+    sent = [sum(blocks_of(rows, rows, *block_sizes(dim), tasks)) for rows in (200_000, 1_200_000)]
+    assert sent[1] <= sent[0]
+
+
+def test_shortlisted_pairs_are_rescored_without_fetching_vectors_again(spark, vectors, scratch):
+    stored(spark, vectors, scratch)
+    plan = quantized_search(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "neighbor_id" in line]
