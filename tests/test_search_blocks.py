@@ -56,6 +56,12 @@ def test_vectors_are_not_sent_more_often_in_larger_tables():
     assert sent[1] <= sent[0]
 
 
+def test_clusters_are_not_sent_more_often_in_larger_tables():
+    # Two tasks per cluster; a cluster holds a quarter of the rows.
+    sent = [sum(blocks_of(rows // 4, rows // 4, *block_sizes(64), 2)) for rows in (200_000, 1_200_000)]
+    assert sent[1] <= sent[0] + 1
+
+
 def test_shortlisted_pairs_are_rescored_without_fetching_vectors_again(spark, vectors, scratch):
     stored(spark, vectors, scratch)
     plan = quantized_search(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
