@@ -94,6 +94,8 @@ def quantized_search(spark: SparkSession, base_dir: str, shortlist: int = 50, k:
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 SCORES_PER_TASK = 1_000_000
 SCORE_UNIT = 2.0**40
+#: Stands once in the postings of every document, to count documents; no term is empty.
+EVERY_TEXT = ""
 
 
 def tokens(text: F.Column) -> F.Column:
@@ -109,25 +111,35 @@ def bm25(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2, b: f
     Only postings of terms that occur in some query are kept (a semi-join
     against the distinct query terms, before any aggregation), so the shuffle
     carries the matching postings rather than the whole corpus vocabulary.
-    They are written once and serve both the document frequencies and the scores.
+    They are written once and serve the number and mean length of documents, the
+    document frequencies and the scores, so each text is read and split once.
     Scores are added up and ranked where a document's postings are, so only the
     best ``k`` of each task travel on; tasks hold a bounded number of scores.
     Term and document frequencies of the kept terms are exact.
     """
+
+    def with_mark(toks: F.Column) -> F.Column:
+        """The terms and ``EVERY_TEXT``, also for a null text."""
+        return F.array_append(F.coalesce(toks, F.array().cast("array<string>")), F.lit(EVERY_TEXT))
+
     d = docs.select("doc_id", tokens(F.col("text")).alias("toks")).withColumn("dl", F.size("toks"))
-    stats = d.agg(F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl")).first()
-    n, avgdl = stats["n"], stats["avgdl"] or 1.0
     qt = queries.select("query_id", F.explode(F.array_distinct(tokens(F.col("text")))).alias("term"))
-    wanted = qt.select("term").distinct()
-    post = (d.select("doc_id", "dl", F.explode("toks").alias("term")).join(wanted, "term", "left_semi")
-            .groupBy("doc_id", "dl", "term").agg(F.count(F.lit(1)).alias("f")))
+    wanted = queries.select(F.explode(with_mark(tokens(F.col("text")))).alias("term")).distinct()
+    terms = d.select("doc_id", "dl", F.explode(with_mark(F.col("toks"))).alias("term"))
+    post = terms.join(wanted, "term", "left_semi").groupBy("doc_id", "dl", "term").agg(F.count(F.lit(1)).alias("f"))
     post = cut_lineage(post)
-    df = post.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    # One row per term of the queries; the row of the mark has the number and mean length of documents.
+    df = cut_lineage(post.groupBy("term").agg(
+        F.count(F.lit(1)).alias("df"), F.sum("f").alias("n"),
+        (F.sum(F.col("dl") * F.col("f")) / F.sum(F.when(F.col("dl").isNotNull(), F.col("f")))).alias("avgdl")))
+    stats = df.filter(F.col("term") == EVERY_TEXT).first()
+    n, avgdl = (stats["n"], stats["avgdl"] or 1.0) if stats else (0, 1.0)
     tasks = 1 + n * queries.count() // SCORES_PER_TASK
     idf = F.log(1 + (F.lit(n) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     tf = F.col("f") * (k1 + 1) / (F.col("f") + k1 * (1 - b + b * F.col("dl") / F.lit(avgdl)))
     # The terms of the queries are few beside the postings.
-    hits = post.repartition(tasks, "doc_id").join(F.broadcast(qt.join(df, "term")), "term").withColumn("s", idf * tf)
+    hits = post.filter(F.col("term") != EVERY_TEXT).repartition(tasks, "doc_id").join(
+        F.broadcast(qt.join(df.select("term", "df"), "term")), "term").withColumn("s", idf * tf)
     # Whole numbers add up alike in any order, so documents with equal terms tie exactly.
     total = F.sum(F.round(F.col("s") * SCORE_UNIT).cast("bigint")) / F.lit(SCORE_UNIT)
     total = total if digits is None else F.round(total, digits)

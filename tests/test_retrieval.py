@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from mercata.plans import retrieval as rt
 from tests.conftest import assert_same_rows
@@ -78,6 +79,33 @@ def test_quantized_recall_and_exact_scores(spark, mid_dir, truth):
             assert abs(s - a @ b / (np.linalg.norm(a) * np.linalg.norm(b))) < 1e-5
 
 
+def test_bm25_reads_each_text_once_and_counts_all(spark):
+    # Texts here are made up for the test: one repeats, one is null, one is empty, one has no query's term.
+    texts = [(1, "red fox"), (2, "red red hen"), (2, "red red hen"), (3, None), (4, ""), (5, "grey owl sleeps here"), (6, "hen")]
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    docs = spark.createDataFrame(texts, "doc_id BIGINT, text STRING").withColumn("text", counted("text"))
+    queries = spark.createDataFrame([(1, "Red hen!"), (2, None), (3, "")], "query_id BIGINT, text STRING")
+    found = {r.doc_id: r.score for r in rt.bm25(docs, queries, digits=6).collect()}
+    assert read.value == len(texts)
+
+    lengths = [len(text.split()) for _, text in texts if text is not None]
+    mean = sum(lengths) / len(lengths)
+
+    def score(length, **terms):
+        held = {"red": 2, "hen": 2}  # Rows with equal ids and lengths are one document.
+        return sum(math.log(1 + (len(texts) - held[t] + 0.5) / (held[t] + 0.5)) * f * 2.2 / (
+            f + 1.2 * (0.25 + 0.75 * length / mean)) for t, f in terms.items())
+
+    assert found == pytest.approx({1: score(2, red=1), 2: score(3, red=4, hen=2), 6: score(1, hen=1)}, abs=1e-6)
+    assert rt.bm25(docs, queries.limit(0)).count() == rt.bm25(docs.limit(0), queries).count() == 0
+
+
 def test_bm25_matches_direct_formula(spark, small_dir):
     docs = pd.read_parquet(f"{small_dir}/documents.parquet")
     qs = pd.read_parquet(f"{small_dir}/benchmark.parquet")
