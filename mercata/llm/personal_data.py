Search personal data with patterns that fail fast in op9_personal_data

Symptom: Finding personal data took far more CPU time than reading the texts, nearly all of it in one stage of regex searches.
Evidence: On a tenth of the small documents table the pattern for numbered words took 2.3 s, the same matches with fixed steps 0.6 s.
Fix: That pattern no longer loops or steps back, network addresses start at digits only, and emails are sought only in texts with an @.
Effect: at 0.6 GB of input CPU 1256 -> 524 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 79 -> 16 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 9276 -> 2341 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 6.44 GB, longest task 194 -> 45 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 550 -> 374 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 32 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercata.llm.spans import MARKS, digest, listing, marks, match_spans
+from mercata.llm.spans import MARKS, SPANS, digest, listing, marks, match_spans
 from mercata.session import cut_lineage
 from mercata.sources.tables import read_table
 
@@ -23,12 +23,14 @@ KINDS = ("email", "ip", "card", "phone")
 #: the last match ended, keep the time in proportion to a text's length.
 FORMATS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "ip": r"(?=[0-9])(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9]){11,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: The next digit of a word.  Steps that never go back, written out instead of looped, are several times faster.
+DIGIT = r"[^\s\d]{0,12}+\d"
 #: A word with four digits or more, without punctuation around it.
-NUMBERED = r"(?<![^\x20\x09-\x0D(\"'])(?=(?:[^\x20\x09-\x0D0-9]{0,12}[0-9]){4})[A-Za-z0-9](?:[A-Za-z0-9]|[-_./](?=[A-Za-z0-9]))*+"
+NUMBERED = rf"(?<![^\s(\"'])(?={DIGIT * 4})[A-Za-z0-9](?:[A-Za-z0-9]|[-_./](?=[A-Za-z0-9]))*+"
 BEFORE = r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$"
 
 
@@ -55,7 +57,11 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _format_spans(text: Column, kind: str) -> Column:
-    return F.filter(match_spans(text, FORMATS[kind]), lambda s: _valid(kind, s["value"]))
+    found = match_spans(text, FORMATS[kind])
+    if kind == "email":
+        # The sign alone is found much faster than the format, which nearly every character could start.
+        found = F.when(text.contains("@"), found).otherwise(F.array().cast(SPANS))
+    return F.filter(found, lambda s: _valid(kind, s["value"]))
 
 
 def _count(found: str, kind: int) -> Column:
